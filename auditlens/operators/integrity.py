@@ -84,7 +84,7 @@ def validate_envelopes(files: DataFrame) -> DataFrame:
 
 
 def _missing_keys(record: Column) -> Column:
-    required = F.array(*[F.lit(k) for k in REQUIRED_FIELDS])
+    required = F.array(*[F.lit(k) for k in sorted(REQUIRED_FIELDS)])
     return F.when(
         record.startswith("{"), F.array_sort(F.array_except(required, F.json_object_keys(record)))
     ).otherwise(required)

@@ -63,9 +63,10 @@ def _escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
 
 
-def log_key_parts(key=F.col("key")):
+def log_key_parts(key=None):
     """``account, region, folder_day`` of a log key; NULL parts when the key
     does not have the delivery layout or its folder is not a real date."""
+    key = F.col("key") if key is None else key
     y = F.regexp_extract(key, LOG_KEY_PATTERN, 3)
     m = F.regexp_extract(key, LOG_KEY_PATTERN, 4)
     d = F.regexp_extract(key, LOG_KEY_PATTERN, 5)
