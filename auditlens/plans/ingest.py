@@ -186,3 +186,46 @@ def write_report_from_status(status: DataFrame, report_path: str) -> None:
     failures.write.mode("overwrite").parquet(report_path.rstrip("/") + "_failed_files")
     report_document(status).coalesce(1).write.mode("overwrite").json(report_path)
 
+
+
+def upsert_events(new_events: DataFrame, handled_keys: DataFrame, dest: str, index: str,
+                  batch_id: int) -> None:
+    """Idempotent upsert by source file, cheap when nothing is replaced.
+
+    ``index`` is a small table of ``(source_file, event_date, batch_id)``
+    recording where each file's rows may live.  Index rows are written
+    *before* the events, so after any stop the index covers every row in the
+    table.  A batch whose files are all unknown to the index is appended as
+    is; a batch that repeats a file (a replay after a crash, or a file
+    delivered again) rewrites only the partitions the index names for those
+    files plus the new rows' partitions.
+    """
+    spark = new_events.sparkSession
+    new_events = new_events.select(*EVENT_COLUMNS)
+    keys = handled_keys.select(F.col("key").alias("source_file")).distinct()
+    prior = None
+    if _path_exists(spark, index):
+        prior = spark.read.parquet(index).join(keys, "source_file", "left_semi")
+        prior_days = [r["event_date"] for r in prior.select("event_date").distinct().collect()]
+        replace = not prior.isEmpty()
+    else:
+        prior_days, replace = [], False
+    # Intent first: the dates this batch may write, for every handled file.
+    intents = new_events.select("source_file", "event_date").distinct().unionByName(
+        keys.select("source_file", F.lit(None).cast("date").alias("event_date"))
+    ).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    intents.write.mode("append").parquet(index)
+    if not replace or not _path_exists(spark, dest):
+        _write_events(new_events, dest, mode="append")
+        return
+    existing = spark.read.parquet(dest).select(*EVENT_COLUMNS)
+    new_days = new_events.select("event_date").distinct()
+    days = new_days.unionByName(
+        spark.createDataFrame([(d,) for d in prior_days if d is not None], "event_date date")
+    ).distinct()
+    kept = existing.join(days, "event_date", "left_semi").join(keys, "source_file", "left_anti")
+    staging = scratch_path(spark, "upsert-stage")
+    _write_events(kept.unionByName(new_events), staging, mode="overwrite")
+    staged = spark.read.parquet(staging).select(*EVENT_COLUMNS)
+    _write_events(staged, dest, mode="overwrite", dynamic=True)
+    _remove_own(spark, staging)

@@ -171,6 +171,8 @@ def spread_files(files: DataFrame) -> DataFrame:
     (still compressed) files are spread round-robin; a large table keeps its
     scan partitioning and adds no shuffle.
     """
+    if files.isStreaming:
+        return files
     spark = files.sparkSession
     target = spark.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < target:
