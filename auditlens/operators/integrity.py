@@ -320,3 +320,81 @@ def scrub_text(df: DataFrame, columns=("userAgent", "sourceIPAddress")) -> DataF
     for name in columns:
         out = out.withColumn(name, scrub(name))
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB SQL stating the same answers over tables registered under their own
+# names, for tests.
+
+_MANIFEST_SQL = r"""
+WITH m AS (
+  SELECT key, any_value(size) AS size FROM log_objects
+  WHERE regexp_matches(key, '^AWSLogs/[^/]+/CloudTrail/') AND ends_with(key, '.gz')
+  GROUP BY key
+),
+raw_copies AS (SELECT DISTINCT substr(key, 5) AS key FROM zone_inventory WHERE starts_with(key, 'raw/')),
+proc_copies AS (
+  SELECT k AS key, bool_or(size > 0) AS nonempty FROM (
+    SELECT CASE WHEN ends_with(r, '.json.json') THEN substr(r, 1, length(r) - 10) || '.json.gz'
+                WHEN ends_with(r, '.json') THEN substr(r, 1, length(r) - 5) || '.gz'
+                ELSE r END AS k, size
+    FROM (SELECT substr(key, 11) AS r, size FROM zone_inventory WHERE starts_with(key, 'processed/'))
+  ) GROUP BY k
+),
+reached AS (
+  SELECT m.key, rc.key IS NOT NULL AS downloaded, pc.key IS NOT NULL AS processed,
+         coalesce(pc.nonempty, false) AS nonempty
+  FROM m LEFT JOIN raw_copies rc ON rc.key = m.key LEFT JOIN proc_copies pc ON pc.key = m.key
+)
+"""
+
+STAGE_COUNTS_SQL = _MANIFEST_SQL + (
+    "SELECT CAST(count(*) AS BIGINT) AS s3_files, CAST(count(*) FILTER (WHERE downloaded) AS BIGINT) AS downloaded_files, "
+    "CAST(count(*) FILTER (WHERE processed) AS BIGINT) AS processed_files FROM reached"
+)
+
+INTEGRITY_SUMMARY_SQL = _MANIFEST_SQL + r"""
+, c AS (
+  SELECT CAST(count(*) AS BIGINT) AS total_s3_files,
+         CAST(count(*) FILTER (WHERE downloaded) AS BIGINT) AS downloaded_files,
+         CAST(count(*) FILTER (WHERE nonempty) AS BIGINT) AS processed_files
+  FROM reached
+), r AS (
+  SELECT *, CASE WHEN total_s3_files = 0 THEN 0.0 ELSE processed_files * 100.0 / total_s3_files END AS success_rate FROM c
+)
+SELECT total_s3_files, downloaded_files, processed_files, CAST(success_rate AS DOUBLE) AS success_rate,
+       CASE WHEN success_rate >= 100 THEN 'SUCCESS' WHEN success_rate > 0 THEN 'PARTIAL_SUCCESS' ELSE 'FAILURE' END AS status,
+       total_s3_files - processed_files AS issues_found
+FROM r
+"""
+
+VERIFY_LANDED_SIZES_SQL = _MANIFEST_SQL + r"""
+SELECT m.key, m.size AS manifest_size, f.size AS landed_size,
+       CASE WHEN f.size IS NULL THEN 'missing' WHEN f.size <> m.size THEN 'size_mismatch' ELSE 'ok' END AS verdict
+FROM m LEFT JOIN log_files f ON f.key = m.key
+"""
+
+FILE_CHECKSUMS_SQL = "SELECT key, 'sha256' AS algorithm, sha256(content) AS digest FROM log_files"
+
+SCREEN_OBJECT_KEYS_SQL = r"""
+SELECT key, reason IS NULL AS accepted, reason FROM (
+  SELECT key, CASE WHEN length(key) = 0 THEN 'empty'
+                   WHEN length(key) > 1024 THEN 'too_long'
+                   WHEN contains(key, '..') THEN 'dot_dot'
+                   WHEN starts_with(key, '/') THEN 'leading_slash'
+                   WHEN regexp_matches(key, '[\x00-\x1f]') THEN 'control_char' END AS reason
+  FROM (SELECT DISTINCT key FROM log_objects)
+)
+"""
+
+SCREEN_FILE_NAMES_SQL = r"""
+SELECT key, name, reason IS NULL AS accepted, reason FROM (
+  SELECT key, name, CASE WHEN length(name) = 0 THEN 'empty'
+                         WHEN length(name) > 255 THEN 'too_long'
+                         WHEN contains(name, '..') THEN 'dot_dot'
+                         WHEN starts_with(name, '.') THEN 'leading_dot'
+                         WHEN NOT regexp_full_match(name, '[A-Za-z0-9._-]+') THEN 'bad_char' END AS reason
+  FROM (SELECT key, regexp_extract(key, '([^/]*)$', 1) AS name FROM (SELECT DISTINCT key FROM log_objects))
+)
+"""

@@ -263,3 +263,90 @@ def sampled_source_frequency(files: DataFrame, sample_files: int | None = 5, per
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "eventSource", "records",
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB SQL stating the same answers over tables registered under their own
+# names, for tests.  Parameters are the standard ranges of the jobs.
+
+_ZONE_FILES_SQL = r"""
+WITH parsed AS (
+  SELECT key, size,
+    regexp_extract(key, '(?s)^(raw|processed)/AWSLogs/([^/]+)/CloudTrail/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/(.+)$', 1) AS zone,
+    regexp_extract(key, '(?s)^(raw|processed)/AWSLogs/([^/]+)/CloudTrail/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/(.+)$', 2) AS account,
+    regexp_extract(key, '(?s)^(raw|processed)/AWSLogs/([^/]+)/CloudTrail/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/(.+)$', 3) AS region,
+    CAST(try_strptime(
+      regexp_extract(key, '(?s)^(raw|processed)/AWSLogs/([^/]+)/CloudTrail/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/(.+)$', 4) || '-' ||
+      regexp_extract(key, '(?s)^(raw|processed)/AWSLogs/([^/]+)/CloudTrail/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/(.+)$', 5) || '-' ||
+      regexp_extract(key, '(?s)^(raw|processed)/AWSLogs/([^/]+)/CloudTrail/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/(.+)$', 6),
+      '%Y-%m-%d') AS DATE) AS day,
+    regexp_extract(key, '(?s)^(raw|processed)/AWSLogs/([^/]+)/CloudTrail/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/(.+)$', 7) AS name
+  FROM zone_inventory
+  WHERE regexp_matches(key, '(?s)^(raw|processed)/AWSLogs/([^/]+)/CloudTrail/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/(.+)$')
+),
+zf AS (SELECT * FROM parsed WHERE day IS NOT NULL),
+processed AS (SELECT * FROM zf WHERE zone = 'processed' AND ends_with(name, '.json')),
+raw AS (SELECT * FROM zf WHERE zone = 'raw' AND ends_with(name, '.gz'))
+"""
+
+AVAILABLE_DATES_SQL = _ZONE_FILES_SQL + "SELECT DISTINCT day FROM processed ORDER BY day"
+
+FILE_COUNT_IN_RANGE_SQL = _ZONE_FILES_SQL + (
+    "SELECT CAST(count(*) AS BIGINT) AS files FROM processed "
+    "WHERE day BETWEEN DATE '2026-03-01' AND DATE '2026-03-07'"
+)
+
+DAILY_VOLUME_SQL = _ZONE_FILES_SQL + (
+    "SELECT day, CAST(count(*) AS BIGINT) AS files, CAST(sum(size) AS DOUBLE) / 1048576.0 AS size_mb "
+    "FROM processed GROUP BY day ORDER BY day"
+)
+
+ARCHIVE_PROFILE_SQL = _ZONE_FILES_SQL + r"""
+, a AS (
+  SELECT CAST(count(*) AS BIGINT) AS total_files, CAST(coalesce(sum(size), 0) AS DOUBLE) AS bytes,
+         avg(size) AS avg_size, min(day) AS first_day, max(day) AS last_day,
+         CAST(count(DISTINCT day) AS BIGINT) AS total_days
+  FROM processed
+)
+SELECT total_files, bytes / 1048576.0 AS total_size_mb, bytes / 1073741824.0 AS total_size_gb,
+       avg_size / 1024.0 AS avg_file_size_kb, first_day, last_day, total_days,
+       CASE WHEN total_days = 0 THEN NULL ELSE total_files / total_days END AS files_per_day,
+       CASE WHEN total_days = 0 THEN NULL ELSE bytes / 1048576.0 / total_days END AS mb_per_day,
+       CASE WHEN bytes / 1073741824.0 < 0.1 THEN 'SMALL' WHEN bytes / 1073741824.0 < 1 THEN 'MEDIUM' ELSE 'LARGE' END AS size_class
+FROM a
+"""
+
+DATE_COVERAGE_SQL = _ZONE_FILES_SQL + r"""
+, days AS (SELECT CAST(range AS DATE) AS day FROM range(DATE '2026-03-01', DATE '2026-03-29', INTERVAL 1 DAY)),
+flags AS (
+  SELECT d.day,
+         EXISTS (SELECT 1 FROM processed p WHERE p.day = d.day) AS p,
+         EXISTS (SELECT 1 FROM raw r WHERE r.day = d.day) AS r
+  FROM days d
+),
+s AS (
+  SELECT day, CASE WHEN p THEN 'processed' WHEN r THEN 'raw_only' ELSE 'missing' END AS status FROM flags
+)
+SELECT day, status, status <> 'missing' AS available, bool_and(status <> 'missing') OVER () AS all_available
+FROM s ORDER BY day
+"""
+
+COVERAGE_BY_ACCOUNT_REGION_SQL = _ZONE_FILES_SQL + r"""
+, days AS (SELECT CAST(range AS DATE) AS day FROM range(DATE '2026-03-01', DATE '2026-03-29', INTERVAL 1 DAY)),
+pairs AS (SELECT DISTINCT account, region FROM zf),
+counts AS (
+  SELECT account, region, day,
+         count(*) FILTER (WHERE zone = 'raw') AS raw_files,
+         count(*) FILTER (WHERE zone = 'processed') AS processed_files
+  FROM zf GROUP BY account, region, day
+)
+SELECT p.account, p.region, d.day,
+       CASE WHEN coalesce(c.processed_files, 0) > 0 THEN 'processed'
+            WHEN coalesce(c.raw_files, 0) > 0 THEN 'raw_only' ELSE 'missing' END AS status,
+       CAST(coalesce(c.raw_files, 0) AS BIGINT) AS raw_files,
+       CAST(coalesce(c.processed_files, 0) AS BIGINT) AS processed_files
+FROM pairs p JOIN days d ON TRUE
+LEFT JOIN counts c ON c.account = p.account AND c.region = p.region AND c.day = d.day
+ORDER BY p.account, p.region, d.day
+"""

@@ -109,3 +109,13 @@ def list_log_objects(
         F.col("key").startswith(base) & F.col("key").endswith(".gz") & folder.isin(days)
     )
     return rows.select("key", "size", "etag", "last_modified").dropDuplicates(["key"])
+
+
+# DuckDB SQL stating the standard manifest listing (one account and region,
+# 2026-03-01 through 2026-03-07), for tests.
+LIST_LOG_OBJECTS_SQL = r"""
+SELECT DISTINCT key, size, etag, last_modified FROM log_objects
+WHERE starts_with(key, 'AWSLogs/004417285930/CloudTrail/us-east-1/') AND ends_with(key, '.gz')
+  AND substr(key, 43, 11) IN ('2026/03/01/', '2026/03/02/', '2026/03/03/', '2026/03/04/',
+                              '2026/03/05/', '2026/03/06/', '2026/03/07/')
+"""
