@@ -149,10 +149,22 @@ def resume_ingest(objects: DataFrame, files: DataFrame, dest: str, start, end=No
 
 
 def already_processed(files: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Log keys with a processed copy in the working-bucket inventory."""
+    """Log keys with a processed copy in the working-bucket inventory.
+
+    A log key ``k`` ending ``.json.gz`` has been processed when the inventory
+    holds ``processed/`` + ``k`` with that final ``.json.gz`` written as
+    ``.json.json`` or as ``.json``.  Each processed key therefore names at
+    most two candidate log keys, which are matched by a semi-join.
+    """
+    rest = F.substring(F.col("key"), len("processed/") + 1, 1 << 30)
+    candidates = F.array(
+        F.when(rest.endswith(".json.json"),
+               F.concat(F.expr("substring(key, 11, length(key) - 15)"), F.lit(".gz"))),
+        F.when(rest.endswith(".json"), F.concat(rest, F.lit(".gz"))),
+    )
     proc = inventory.where(F.col("key").startswith("processed/"))
-    mapped = proc.select(processed_source_key(F.col("key")).alias("key"))
-    return files.select("key").join(mapped.distinct(), "key", "left_semi")
+    mapped = proc.select(F.explode(candidates).alias("key")).where(F.col("key").isNotNull()).distinct()
+    return files.select("key").join(mapped, "key", "left_semi")
 
 
 def ingest_new_files(files: DataFrame, inventory: DataFrame, dest: str,
