@@ -90,3 +90,49 @@ def new_actions_per_principal(ev: DataFrame, recent_start, recent_end=None) -> D
         .drop("__history")
         .orderBy("principal", "eventName")
     )
+
+
+# Actions that stop, delete or narrow audit logging.
+LOGGING_TAMPER_EVENTS = (
+    "StopLogging",
+    "DeleteTrail",
+    "UpdateTrail",
+    "PutEventSelectors",
+    "PutInsightSelectors",
+    "DeleteEventDataStore",
+    "UpdateEventDataStore",
+)
+
+
+def logging_tampering(ev: DataFrame, event_names=LOGGING_TAMPER_EVENTS) -> DataFrame:
+    """Defense evasion: events that stop, delete or narrow audit logging.
+
+    Every attempt is kept, successful or not; ``errorCode`` tells which
+    failed (top-level or in the response).
+    """
+    from auditlens.functions.identity import record_error_code, response_error_code
+
+    rows = identity(ev).where(F.col("eventName").isin(*event_names))
+    return inv.newest_first(
+        rows.withColumn("errorCode", F.coalesce(record_error_code(), response_error_code()))
+    ).select(
+        "eventTime", "eventName", "eventSource", "userType", "userName", "userArn",
+        "sourceIPAddress", "awsRegion", "errorCode", "eventID", "source_file", "record_index",
+    )
+
+
+def root_account_activity(ev: DataFrame) -> DataFrame:
+    """Per account and day: actions taken by the account's root identity.
+
+    Root use should be rare; each row counts the events, distinct actions and
+    addresses, and the first and last time for one account-day.
+    """
+    rows = identity(ev).where((F.col("userType") == "Root") & F.col("event_ts").isNotNull())
+    grouped = rows.groupBy("recipientAccountId", "event_date").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("eventName").alias("actions"),
+        F.count_distinct("sourceIPAddress").alias("addresses"),
+        F.min("event_ts").alias("first_event"),
+        F.max("event_ts").alias("last_event"),
+    )
+    return grouped.orderBy(F.col("recipientAccountId").asc_nulls_last(), "event_date")
