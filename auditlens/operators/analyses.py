@@ -206,8 +206,9 @@ def _sectioned(matched: DataFrame, in_range: Column, breakdowns: dict[str, str],
     ``matched`` holds the drill-down's events; ``in_range`` marks those in the
     analysed range.  The empty grouping set yields the summary (and, when
     asked, the all-dates presence); one grouping set per breakdown column
-    yields its per-item counts.  One scan, one shuffle, no matter how many
-    sections.
+    yields its per-item counts.  Each aggregated row is then exploded into
+    its section rows, so the archive is scanned once and shuffled once, and
+    the top-action cut is a window over aggregated rows only.
     """
     rows = matched.withColumn("__in", in_range)
     ts_in = F.when(F.col("__in"), F.col("event_ts"))
@@ -225,55 +226,31 @@ def _sectioned(matched: DataFrame, in_range: Column, breakdowns: dict[str, str],
         F.count_distinct(F.when(F.col("__in"), F.col("eventName"))).alias("__actions"),
         F.count_distinct(F.when(F.col("__in"), F.col("sourceIPAddress"))).alias("__addresses"),
     )
+
+    def entry(section, item, value, first, last):
+        return F.struct(
+            F.lit(section).alias("section"), item.cast("string").alias("item"),
+            value.cast("bigint").alias("value"), first.alias("first_seen"), last.alias("last_seen"),
+        )
+
     full_gid = (1 << len(cols)) - 1
-    total = agg.where(F.col("__gid") == full_gid)
-    parts = []
+    total_entries = []
     if presence:
-        parts.append(
-            total.select(
-                F.lit("presence").alias("section"), F.lit(None).cast("string").alias("item"),
-                F.col("__all").alias("value"), F.col("__all_first").alias("first_seen"),
-                F.col("__all_last").alias("last_seen"),
-            )
-        )
-    summary = total.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("item"), F.col(src).alias("value"))
-                    for name, src in [
-                        ("events", "__n"), ("services", "__services"),
-                        ("actions", "__actions"), ("addresses", "__addresses"),
-                    ]
-                ]
-            )
-        ).alias("s"),
-        "__first", "__last",
-    )
-    parts.append(
-        summary.select(
-            F.lit("summary").alias("section"), F.col("s.item").alias("item"),
-            F.col("s.value").alias("value"), F.col("__first").alias("first_seen"),
-            F.col("__last").alias("last_seen"),
-        )
-    )
+        total_entries.append(entry("presence", F.lit(None), F.col("__all"), F.col("__all_first"), F.col("__all_last")))
+    for name, src in [("events", "__n"), ("services", "__services"),
+                      ("actions", "__actions"), ("addresses", "__addresses")]:
+        total_entries.append(entry("summary", F.lit(name), F.col(src), F.col("__first"), F.col("__last")))
+    choice = F.when(F.col("__gid") == full_gid, F.array(*total_entries))
     for pos, (section, col) in enumerate(breakdowns.items()):
         # grouping_id has a 0 bit for the column grouped on, 1 bits elsewhere.
         gid = full_gid & ~(1 << (len(cols) - 1 - pos))
-        items = agg.where(
-            (F.col("__gid") == gid) & F.col(col).isNotNull() & (F.col("__n") > 0)
-        ).select(
-            F.lit(section).alias("section"), F.col(col).alias("item"),
-            F.col("__n").alias("value"), F.col("__first").alias("first_seen"),
-            F.col("__last").alias("last_seen"),
-        )
-        if section == "top_action":
-            items = items.orderBy(F.col("value").desc(), F.col("item").asc()).limit(top_n)
-        parts.append(items)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(*_SECTION_SCHEMA)
+        keep = F.col(col).isNotNull() & (F.col("__n") > 0)
+        item = entry(section, F.col(col), F.col("__n"), F.col("__first"), F.col("__last"))
+        choice = choice.when((F.col("__gid") == gid) & keep, F.array(item))
+    out = agg.select(F.explode(choice).alias("e")).select("e.*")
+    by_count = Window.partitionBy("section").orderBy(F.col("value").desc(), F.col("item").asc())
+    ranked = out.withColumn("__rank", F.when(F.col("section") == "top_action", F.row_number().over(by_count)))
+    return ranked.where(F.col("__rank").isNull() | (F.col("__rank") <= top_n)).select(*_SECTION_SCHEMA)
 
 
 def access_key_investigation(ev: DataFrame, access_key_id: str, start, end=None,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from auditlens.functions.identity import identity
 from auditlens.functions.times import epoch_seconds_ntz
+from auditlens.session import cut_lineage
 
 # log2 of the HLL register count: 2^14 registers give ~0.8% standard error.
 HLL_LG_K = 14
@@ -94,7 +95,10 @@ def approx_top_addresses(ev: DataFrame, share: float = 0.01, error: float = 0.00
     counters = int(1.0 / error) + 1
     items = ev.select(F.col("sourceIPAddress").alias("item"))
     summaries = items.mapInArrow(_misra_gries(counters), "item string, count bigint, is_total boolean")
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
+    # The merged summary is small (at most the counters of each partition);
+    # materialising it lets the total and the cut read it without a second
+    # pass over the archive.
+    merged = cut_lineage(summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count")))
     total = merged.where(F.col("is_total")).select(F.sum("count")).scalar()
     floor = total * F.lit(share * 0.75)
     return (

@@ -12,6 +12,7 @@ and aggregating - is plain Spark.
 
 from __future__ import annotations
 
+import functools
 import gzip
 import json
 import zlib
@@ -19,6 +20,7 @@ import zlib
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from auditlens.schema import ENVELOPE_SCHEMA, TEXT_SCHEMA
 
@@ -104,25 +106,32 @@ def _records_array(rows: list) -> pa.Array:
         return pa.array(fixed, type=pa.list_(pa.string()))
 
 
-def _envelope_batches(batches, keep_records: bool = True):
+def _envelope_batches(batches, keep_records: bool = True, carry: tuple[str, ...] = ()):
     keys: list = []
     statuses: list = []
     counts: list = []
     records: list = []
+    carried: dict[str, list] = {name: [] for name in carry}
+    carried_types: dict[str, pa.DataType] = {}
     buffered = 0
 
     def flush():
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(keys, type=pa.string()),
-                pa.array(statuses, type=pa.string()),
-                pa.array(counts, type=pa.int32()),
-                _records_array(records),
-            ],
-            schema=_ENVELOPE_ARROW,
-        )
+        arrays = [
+            pa.array(keys, type=pa.string()),
+            pa.array(statuses, type=pa.string()),
+            pa.array(counts, type=pa.int32()),
+            _records_array(records),
+        ]
+        fields = list(_ENVELOPE_ARROW)
+        for name in carry:
+            arrays.append(pa.array(carried[name], type=carried_types[name]))
+            fields.append(pa.field(name, carried_types[name]))
+        return pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
 
     for batch in batches:
+        for name in carry:
+            carried_types[name] = batch.schema.field(name).type
+            carried[name].extend(batch.column(name).to_pylist())
         for key, content in zip(
             batch.column("key").to_pylist(), batch.column("content").to_pylist()
         ):
@@ -141,8 +150,11 @@ def _envelope_batches(batches, keep_records: bool = True):
                 counts.append(len(recs))
                 records.append(None)
             if buffered >= _FLUSH_CHARS:
+                done = len(keys)
                 yield flush()
                 keys, statuses, counts, records = [], [], [], []
+                for name in carry:
+                    carried[name] = carried[name][done:]
                 buffered = 0
     if keys:
         yield flush()
@@ -180,16 +192,23 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files
 
 
-def decode_envelopes(files: DataFrame) -> DataFrame:
+def decode_envelopes(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per log file: ``key, status, record_count, records``.
 
     ``files`` needs ``key`` and ``content`` columns.  ``status`` is the first
     failing envelope check (``unreadable``, ``invalid_json``, ``not_object``,
     ``missing_records``, ``records_not_list``) or ``ok``; ``records`` holds
-    each element of a valid ``Records`` list as compact JSON text.
+    each element of a valid ``Records`` list as compact JSON text.  Columns
+    named in ``carry`` (such as ``last_modified``) pass through unchanged, so
+    file-level facts reach the records without a join.
     """
-    pairs = spread_files(files.select("key", "content"))
-    return pairs.mapInArrow(_envelope_batches, ENVELOPE_SCHEMA)
+    pairs = spread_files(files.select("key", "content", *carry))
+    schema = T.StructType(
+        list(ENVELOPE_SCHEMA.fields) + [files.schema[name] for name in carry]
+    )
+    if not carry:
+        return pairs.mapInArrow(_envelope_batches, schema)
+    return pairs.mapInArrow(functools.partial(_envelope_batches, carry=tuple(carry)), schema)
 
 
 def decode_texts(files: DataFrame) -> DataFrame:

@@ -88,12 +88,9 @@ def events(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The audit event frame of a log file frame (decode, explode, project).
 
     ``keep`` names columns of ``files`` (such as ``last_modified``) to carry
-    onto every event; they are re-attached to the decoded envelopes by a
-    join on the file key, one row per file, before records are exploded.
+    onto every event; they pass through the decode with their file.
     """
-    env = decode_envelopes(files)
-    if keep:
-        env = env.join(files.select("key", *keep), "key")
+    env = decode_envelopes(files, carry=tuple(keep))
     return events_from_records(explode_records(env, keep), keep)
 
 
