@@ -120,7 +120,7 @@ def principal_anomaly_scores(ev: DataFrame, min_history_days: int = 3) -> DataFr
     return out.withColumn("score", score).select(
         "principal", "event_date", "events", "actions", "addresses", "errors",
         "history_days", "score",
-    ).orderBy("principal", "event_date")
+    )
 
 
 def hourly_volume_forecast(ev: DataFrame, lookback_days: int = 7, burst_sigmas: float = 3.0,
@@ -136,7 +136,9 @@ def hourly_volume_forecast(ev: DataFrame, lookback_days: int = 7, burst_sigmas:
     """
     rows = ev.where(F.col("event_ts").isNotNull())
     hour = F.date_trunc("hour", F.col("event_ts"))
-    counts = rows.groupBy("eventSource", hour.alias("hour")).agg(F.count(F.lit(1)).alias("events"))
+    # Service-hours are few next to events; materialise them once so the span
+    # and the fill both read the aggregate, not the archive.
+    counts = cut_lineage(rows.groupBy("eventSource", hour.alias("hour")).agg(F.count(F.lit(1)).alias("events")))
     spans = counts.groupBy("eventSource").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
     grid = spans.select(
         "eventSource",
@@ -160,4 +162,4 @@ def hourly_volume_forecast(ev: DataFrame, lookback_days: int = 7, burst_sigmas:
     )
     return out.select(
         "eventSource", "hour", F.col("events").cast("bigint"), "forecast", "history", flag.alias("flag")
-    ).orderBy("eventSource", "hour")
+    )

@@ -27,9 +27,7 @@ def late_filed_events(ev: DataFrame) -> DataFrame:
         "source_file", "record_index", "eventID", "event_date", folder_day.alias("folder_day")
     )
     late = rows.where(F.col("folder_day").isNotNull() & (F.col("folder_day") != F.col("event_date")))
-    return late.withColumn(
-        "days_late", F.datediff("folder_day", "event_date").cast("int")
-    ).orderBy("source_file", "record_index")
+    return late.withColumn("days_late", F.datediff("folder_day", "event_date").cast("int"))
 
 
 def duplicate_event_ids(records: DataFrame) -> DataFrame:
@@ -45,10 +43,16 @@ def duplicate_event_ids(records: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("source_file").alias("files"),
-            (F.min("record") == F.max("record")).alias("identical"),
+            # Canonical text compared through a 64-bit hash plus length, so
+            # the shuffle carries two numbers per copy instead of the record.
+            (F.min(_fingerprint()) == F.max(_fingerprint())).alias("identical"),
         )
     )
-    return grouped.where(F.col("copies") > 1).orderBy("eventID")
+    return grouped.where(F.col("copies") > 1)
+
+
+def _fingerprint():
+    return F.struct(F.xxhash64("record").alias("h"), F.length("record").alias("n"))
 
 
 def security_digest_daily(ev: DataFrame) -> DataFrame:
@@ -85,11 +89,7 @@ def new_actions_per_principal(ev: DataFrame, recent_start, recent_end=None) -> D
         F.min(F.when(recent, F.col("event_ts"))).alias("first_seen"),
         F.count_if(history).alias("__history"),
     )
-    return (
-        grouped.where((F.col("recent_calls") > 0) & (F.col("__history") == 0))
-        .drop("__history")
-        .orderBy("principal", "eventName")
-    )
+    return grouped.where((F.col("recent_calls") > 0) & (F.col("__history") == 0)).drop("__history")
 
 
 # Actions that stop, delete or narrow audit logging.
@@ -135,4 +135,4 @@ def root_account_activity(ev: DataFrame) -> DataFrame:
         F.min("event_ts").alias("first_event"),
         F.max("event_ts").alias("last_event"),
     )
-    return grouped.orderBy(F.col("recipientAccountId").asc_nulls_last(), "event_date")
+    return grouped

@@ -81,7 +81,7 @@ def principal_address_components(ev: DataFrame, max_rounds: int = 1000) -> DataF
         F.col("label").alias("component"),
         "principals_in_component",
         F.col("addresses_in_component").cast("bigint"),
-    ).orderBy("principal")
+    )
 
 
 def role_assumption_edges(ev: DataFrame) -> DataFrame:
@@ -128,4 +128,4 @@ def role_assumption_reach(ev: DataFrame, max_hops: int = 1000) -> DataFrame:
         frontier = fresh
     return reached.select(
         F.col("src").alias("principal"), F.col("dst").alias("role_arn"), F.col("hops").cast("int")
-    ).orderBy("principal", "role_arn")
+    )

@@ -212,7 +212,7 @@ def file_outcomes(objects: DataFrame, files: DataFrame) -> DataFrame:
 def failed_files(objects: DataFrame, files: DataFrame) -> DataFrame:
     """Real manifest keys lost at download, decompression or validation."""
     out = file_outcomes(objects, files)
-    return out.where(F.col("stage").isNotNull()).select("key", "stage").orderBy("key")
+    return out.where(F.col("stage").isNotNull()).select("key", "stage")
 
 
 def integrity_report(objects: DataFrame, files: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.functions.times import date_bounds
+from auditlens.session import cut_lineage
 from auditlens.sources.decode import decode_envelopes
 
 # <zone>/AWSLogs/<account>/CloudTrail/<region>/YYYY/MM/DD/<name>
@@ -187,7 +188,7 @@ def coverage_by_account_region(inventory: DataFrame, start, end=None) -> DataFra
     return joined.select(
         "account", "region", "day", status.alias("status"),
         F.col("raw_files").cast("bigint"), F.col("processed_files").cast("bigint"),
-    ).orderBy("account", "region", "day")
+    )
 
 
 # ---------------------------------------------------------------- sampling
@@ -231,7 +232,8 @@ def _sampled_records(files: DataFrame, sample_files: int | None, per_file: int)
 def field_frequency(files: DataFrame, sample_files: int | None = 5, per_file: int = 10,
                     n: int = 10) -> DataFrame:
     """How many sampled records carry each top-level key (null values count)."""
-    recs = _sampled_records(files, sample_files, per_file)
+    # The sample is a handful of records; materialise it once for both counts.
+    recs = cut_lineage(_sampled_records(files, sample_files, per_file))
     sampled = recs.select(F.count(F.lit(1))).scalar()
     counts = (
         recs.select(F.explode(F.json_object_keys("record")).alias("field"))
