@@ -50,6 +50,16 @@ def archive_files(spark: SparkSession, root: str, pattern: str = "*.gz") -> Data
     )
 
 
+def list_archive(spark: SparkSession, root: str, pattern: str = "*.gz") -> DataFrame:
+    """Listing of an archive folder: ``key, size, etag, last_modified``.
+
+    Only the file index is read (``content`` is pruned away), so this lists
+    without fetching bytes.  ``etag`` is NULL: file systems have none.
+    """
+    files = archive_files(spark, root, pattern)
+    return files.select("key", "size", F.lit(None).cast("string").alias("etag"), "last_modified")
+
+
 def _strip_scheme(uri: str) -> str:
     if "://" in uri:
         uri = uri.split("://", 1)[1]
