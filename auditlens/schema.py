@@ -28,12 +28,6 @@ DECLARED_FIELDS = [
 # Keys a record must carry to count as a well-formed audit record.
 REQUIRED_FIELDS = ["eventVersion", "eventTime", "eventSource", "eventName"]
 
-# Every top-level field is read as text: strings as themselves, nested values
-# as compact JSON, null or absent as NULL.  No schema inference pass is made.
-RECORD_TEXT_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name in DECLARED_FIELDS]
-)
-
 # The identity paths the investigations read out of userIdentity.
 IDENTITY_SCHEMA = T.StructType(
     [
