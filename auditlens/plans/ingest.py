@@ -68,16 +68,22 @@ def merge_by_source_file(new_events: DataFrame, handled_keys: DataFrame, dest: s
     if not _path_exists(spark, dest):
         _write_events(new_events, dest, mode="append")
         return
+    # The new rows are decoded once and staged: both the set of touched days
+    # and the merged partitions read the staged copy.
+    incoming = scratch_path(spark, "ingest-new")
+    _write_events(new_events, incoming, mode="overwrite")
+    new_rows = spark.read.parquet(incoming).select(*EVENT_COLUMNS)
     existing = spark.read.parquet(dest).select(*EVENT_COLUMNS)
     handled = handled_keys.select(F.col("key").alias("source_file")).distinct()
     stale_days = existing.join(handled, "source_file", "left_semi").select("event_date")
-    touched = new_events.select("event_date").union(stale_days).distinct()
+    touched = new_rows.select("event_date").union(stale_days).distinct()
     kept = existing.join(touched, "event_date", "left_semi").join(handled, "source_file", "left_anti")
     staging = scratch_path(spark, "ingest-stage")
-    _write_events(kept.unionByName(new_events), staging, mode="overwrite")
+    _write_events(kept.unionByName(new_rows), staging, mode="overwrite")
     staged = spark.read.parquet(staging).select(*EVENT_COLUMNS)
     _write_events(staged, dest, mode="overwrite", dynamic=True)
     _remove_own(spark, staging)
+    _remove_own(spark, incoming)
 
 
 def _write_events(ev: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
