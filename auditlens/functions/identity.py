@@ -23,15 +23,15 @@ def identity(ev: DataFrame) -> DataFrame:
     and ``issuerArn`` (``ui.sessionContext.sessionIssuer.arn``).
     """
     ui = F.from_json(F.col("userIdentity"), IDENTITY_SCHEMA)
-    return (
-        ev.withColumn(_UI, ui)
-        .withColumn("userType", F.col(f"{_UI}.type"))
-        .withColumn("userName", F.col(f"{_UI}.userName"))
-        .withColumn("accessKeyId", F.col(f"{_UI}.accessKeyId"))
-        .withColumn("userArn", F.col(f"{_UI}.arn"))
-        .withColumn("roleName", F.col(f"{_UI}.sessionContext.sessionIssuer.userName"))
-        .withColumn("issuerArn", F.col(f"{_UI}.sessionContext.sessionIssuer.arn"))
-        .drop(_UI)
+    with_ui = ev.withColumn(_UI, ui)
+    return with_ui.select(
+        *[F.col(c) for c in ev.columns],
+        F.col(f"{_UI}.type").alias("userType"),
+        F.col(f"{_UI}.userName").alias("userName"),
+        F.col(f"{_UI}.accessKeyId").alias("accessKeyId"),
+        F.col(f"{_UI}.arn").alias("userArn"),
+        F.col(f"{_UI}.sessionContext.sessionIssuer.userName").alias("roleName"),
+        F.col(f"{_UI}.sessionContext.sessionIssuer.arn").alias("issuerArn"),
     )
 
 

@@ -21,9 +21,24 @@ LOG_KEY_PATTERN = (
 )
 
 
+# Schemas of the archive tables; reading with them skips footer inference.
+TABLE_SCHEMAS = {
+    "log_files": "key string, size bigint, last_modified timestamp, content binary",
+    "log_objects": "key string, size bigint, etag string, last_modified timestamp",
+    "zone_inventory": "key string, size bigint, last_modified timestamp, storage_class string",
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A Parquet table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """A Parquet table stored as ``<folder>/<name>.parquet``.
+
+    The archive tables are read with their known schema, so no job is spent
+    inferring it from file footers.
+    """
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def archive_files(spark: SparkSession, root: str, pattern: str = "*.gz") -> DataFrame:

@@ -75,8 +75,11 @@ def events_from_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataF
         "record_index",
         *keep,
     )
-    ev = parsed.withColumn("event_ts", parse_event_time(F.col("eventTime")))
-    return ev.withColumn("event_date", F.to_date("event_ts")).select(*EVENT_COLUMNS, *keep)
+    ts = parse_event_time(F.col("eventTime"))
+    return parsed.select(
+        *DECLARED_FIELDS, "raw_record", ts.alias("event_ts"), F.to_date(ts).alias("event_date"),
+        "source_file", "record_index", *keep,
+    )
 
 
 def events(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
