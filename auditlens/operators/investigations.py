@@ -49,8 +49,16 @@ def _contains_any(col: Column, fragments) -> Column:
     return cond
 
 
+def _sortable(ev: DataFrame) -> DataFrame:
+    # A global sort samples its input to pick range boundaries.  Hashing the
+    # selected rows first means the sampler reads that shuffle's output
+    # instead of running the archive decode a second time.
+    return ev.repartition("source_file", "record_index")
+
+
 def newest_first(ev: DataFrame) -> DataFrame:
-    return ev.orderBy(
+    """Newest event time first, NULL times last, ties by event id and position."""
+    return _sortable(ev).orderBy(
         F.col("event_ts").desc_nulls_last(),
         F.col("eventID").asc_nulls_last(),
         F.col("source_file").asc(),
@@ -59,7 +67,8 @@ def newest_first(ev: DataFrame) -> DataFrame:
 
 
 def oldest_first(ev: DataFrame) -> DataFrame:
-    return ev.orderBy(
+    """Oldest event time first, NULL times last, ties by event id and position."""
+    return _sortable(ev).orderBy(
         F.col("event_ts").asc_nulls_last(),
         F.col("eventID").asc_nulls_last(),
         F.col("source_file").asc(),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.times import date_bounds, parse_event_time
-from auditlens.schema import DECLARED_FIELDS, EVENT_COLUMNS
+from auditlens.schema import DECLARED_FIELDS, EVENT_COLUMNS, RECORD_TEXT_SCHEMA
 from auditlens.sources.decode import decode_envelopes, decode_texts
 
 DEFAULT_VIEW = "cloudtrail"
@@ -60,24 +60,24 @@ def explode_records(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 def events_from_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project object records into the audit event frame.
 
-    The 17 declared fields are read as text in one ``json_tuple`` pass
-    (strings as themselves, nested values as JSON text, null as NULL), with
-    no schema inference; ``raw_record`` keeps the whole record, so unknown
-    fields survive there.  ``event_ts`` is the UTC time of an exact-form
-    ``eventTime`` (else NULL) and ``event_date`` its day.  Non-object
-    elements of ``Records`` give no row.
+    The 17 declared fields are read as text in one ``from_json`` pass with an
+    explicit schema (strings as themselves, nested values as compact JSON,
+    null as NULL), so no inference pass is made; ``raw_record`` keeps the
+    whole record, so unknown fields survive there.  ``event_ts`` is the UTC
+    time of an exact-form ``eventTime`` (else NULL) and ``event_date`` its
+    day.  Non-object elements of ``Records`` give no row.
     """
-    objects = records.where(F.col("record").startswith("{"))
-    parsed = objects.select(
-        F.json_tuple("record", *DECLARED_FIELDS).alias(*DECLARED_FIELDS),
+    parsed = records.where(F.col("record").startswith("{")).select(
+        F.from_json("record", RECORD_TEXT_SCHEMA).alias("__r"),
         F.col("record").alias("raw_record"),
         "source_file",
         "record_index",
         *keep,
     )
-    ts = parse_event_time(F.col("eventTime"))
+    ts = parse_event_time(F.col("__r.eventTime"))
     return parsed.select(
-        *DECLARED_FIELDS, "raw_record", ts.alias("event_ts"), F.to_date(ts).alias("event_date"),
+        *[F.col(f"__r.{name}").alias(name) for name in DECLARED_FIELDS],
+        "raw_record", ts.alias("event_ts"), F.to_date(ts).alias("event_date"),
         "source_file", "record_index", *keep,
     )
 
