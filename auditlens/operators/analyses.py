@@ -210,13 +210,21 @@ def _sectioned(matched: DataFrame, in_range: Column, breakdowns: dict[str, str],
     its section rows, so the archive is scanned once and shuffled once, and
     the top-action cut is a window over aggregated rows only.
     """
-    rows = matched.withColumn("__in", in_range)
-    ts_in = F.when(F.col("__in"), F.col("event_ts"))
     cols = list(breakdowns.values())
+    needed = sorted(set(cols) | {"event_ts", "eventSource", "eventName", "sourceIPAddress"})
+    rows = matched.select(*needed, in_range.alias("__in"), F.lit(False).alias("__anchor"))
+    # One all-NULL anchor row guarantees the summary (and presence) rows even
+    # when nothing matches; it is excluded from every count.
+    anchor = rows.sparkSession.range(1).select(
+        *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in needed],
+        F.lit(False).alias("__in"), F.lit(True).alias("__anchor"),
+    )
+    rows = rows.unionByName(anchor)
+    ts_in = F.when(F.col("__in"), F.col("event_ts"))
     sets = [[]] + [[c] for c in cols]
     agg = rows.groupingSets(sets, *cols).agg(
         F.grouping_id().alias("__gid"),
-        F.count(F.lit(1)).alias("__all"),
+        F.count_if(~F.col("__anchor")).alias("__all"),
         F.min("event_ts").alias("__all_first"),
         F.max("event_ts").alias("__all_last"),
         F.count_if(F.col("__in")).alias("__n"),
