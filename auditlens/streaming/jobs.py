@@ -10,7 +10,9 @@ left off:
   or merged by source file, so a replayed batch changes nothing;
 * usage, timeline and address totals are streaming aggregations whose state
   lives in the state store, written out as a snapshot each trigger;
-* sign-in alerts use the file sink, which commits each batch exactly once.
+* sign-in alerts use the file sink, which commits each batch exactly once;
+* totals and alerts drop later deliveries of a file key they have already
+  counted (one state row per key).
 
 No watermark is set: late events, even days late, still update their own
 hour or service, so state grows with distinct keys, not with events.
@@ -39,6 +41,12 @@ def arriving_files(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
+def first_deliveries(files: DataFrame) -> DataFrame:
+    """Drop later deliveries of a key already seen, so totals and alerts
+    count each file once.  The state holds one row per file key."""
+    return files.dropDuplicates(["key"])
+
+
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -133,7 +141,7 @@ def stream_service_usage(spark: SparkSession, landing: str, state_table: str, ch
     and time span; distinct counts per service are exact sums over it (see
     :func:`service_usage_from_state`).
     """
-    ev = identity(events(arriving_files(spark, landing, max_files_per_trigger)))
+    ev = identity(events(first_deliveries(arriving_files(spark, landing, max_files_per_trigger))))
     state = ev.groupBy("eventSource", "eventName", "userName").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("event_ts").alias("first_event"),
@@ -158,7 +166,8 @@ def service_usage_from_state(spark: SparkSession, state_table: str) -> DataFrame
 def stream_hourly_timeline(spark: SparkSession, landing: str, state_table: str, checkpoint: str,
                            max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Per-hour event counts kept current; late events update their own hour."""
-    ev = events(arriving_files(spark, landing, max_files_per_trigger)).where(F.col("event_ts").isNotNull())
+    files = first_deliveries(arriving_files(spark, landing, max_files_per_trigger))
+    ev = events(files).where(F.col("event_ts").isNotNull())
     state = ev.groupBy(
         "event_date", F.hour("event_ts").cast("int").alias("event_hour"), "eventSource"
     ).agg(F.count(F.lit(1)).alias("events"))
@@ -185,7 +194,7 @@ def stream_failed_login_alerts(spark: SparkSession, landing: str, alerts: str, c
     A stateless filter into the Parquet file sink: the sink's commit log
     makes each event alert exactly once across restarts.
     """
-    ev = identity(events(arriving_files(spark, landing, max_files_per_trigger)))
+    ev = identity(events(first_deliveries(arriving_files(spark, landing, max_files_per_trigger))))
     out = ev.where(F.coalesce(login_or_error(), F.lit(False))).select(
         "source_file", "record_index", "eventTime", "eventName", "sourceIPAddress", "userName",
         response_error_code().alias("errorCode"), "eventID",
@@ -204,7 +213,7 @@ def stream_address_alerts(spark: SparkSession, landing: str, state_table: str, a
     addresses over a threshold that have not alerted yet are appended to
     ``alerts`` (one folder per batch id, so a replay rewrites, never repeats).
     """
-    ev = events(arriving_files(spark, landing, max_files_per_trigger))
+    ev = events(first_deliveries(arriving_files(spark, landing, max_files_per_trigger)))
     state = ev.groupBy("sourceIPAddress", "awsRegion").agg(F.count(F.lit(1)).alias("events"))
 
     def handle(snapshot: DataFrame, batch_id: int) -> None:

@@ -72,14 +72,14 @@ def test_stream_validation(spark, scratch):
 def test_stream_totals(spark, scratch, model):
     usage = os.path.join(scratch, "usage")
     two_starts(spark, os.path.join(scratch, "u"), lambda landing: S.stream_service_usage(
-        spark, landing, usage, os.path.join(scratch, "cp-u"), max_files_per_trigger=1))
+        spark, landing, usage, os.path.join(scratch, "cp-u"), max_files_per_trigger=1), redeliver=True)
     got = sorted((tuple(r) for r in S.service_usage_from_state(spark, usage).collect()), key=repr)
     want = sorted((tuple(r) for r in jobs.service_usage(spark, data_dir(FOLDER)).collect()), key=repr)
     assert got == want
 
     hourly = os.path.join(scratch, "hourly")
     two_starts(spark, os.path.join(scratch, "h"), lambda landing: S.stream_hourly_timeline(
-        spark, landing, hourly, os.path.join(scratch, "cp-h"), max_files_per_trigger=1))
+        spark, landing, hourly, os.path.join(scratch, "cp-h"), max_files_per_trigger=1), redeliver=True)
     _, ev = model
     g = brute.group([e for e in ev if e["event_ts"]], lambda e: (e["event_date"], e["event_ts"].hour))
     want = sorted((k[0], k[1], len(v), brute.distinct_nonnull(v, "eventSource")) for k, v in g.items())
@@ -89,7 +89,7 @@ def test_stream_totals(spark, scratch, model):
 def test_stream_alerts(spark, scratch):
     alerts = os.path.join(scratch, "alerts")
     two_starts(spark, os.path.join(scratch, "a"), lambda landing: S.stream_failed_login_alerts(
-        spark, landing, alerts, os.path.join(scratch, "cp-a"), max_files_per_trigger=1))
+        spark, landing, alerts, os.path.join(scratch, "cp-a"), max_files_per_trigger=1), redeliver=True)
     got = spark.read.parquet(alerts)
     keys = [(r[0], r[1]) for r in got.select("source_file", "record_index").collect()]
     assert len(keys) == len(set(keys))
@@ -99,7 +99,7 @@ def test_stream_alerts(spark, scratch):
     state = os.path.join(scratch, "addr-state")
     addr_alerts = os.path.join(scratch, "addr-alerts")
     two_starts(spark, os.path.join(scratch, "b"), lambda landing: S.stream_address_alerts(
-        spark, landing, state, addr_alerts, os.path.join(scratch, "cp-b"), max_files_per_trigger=1))
+        spark, landing, state, addr_alerts, os.path.join(scratch, "cp-b"), max_files_per_trigger=1), redeliver=True)
     raised = collections.Counter(r["sourceIPAddress"] for r in spark.read.parquet(addr_alerts).collect())
     assert all(n == 1 for n in raised.values())
     got = sorted(((r[0], r[1], r[2]) for r in S.alerted_addresses(spark, state, addr_alerts).collect()), key=repr)
