@@ -112,23 +112,29 @@ def _role_match(role_name: str) -> Column:
     return hit
 
 
+def key_rows(ev: DataFrame, access_key_id: str) -> DataFrame:
+    """Drill-down rows of one access key: events it signed, with identity columns."""
+    return identity(ev).where(_key_match(access_key_id))
+
+
+def role_rows(ev: DataFrame, role_name: str) -> DataFrame:
+    """Drill-down rows of one role: its name is a literal substring of the
+    user name, the issuing role's name or the ARN."""
+    return identity(ev).where(_role_match(role_name))
+
+
 def access_key_presence(ev: DataFrame, access_key_id: str) -> DataFrame:
     """Over all dates: events signed with the key, first and last time (0, NULL, NULL if none)."""
-    return (
-        identity(ev)
-        .where(_key_match(access_key_id))
-        .agg(
-            F.count(F.lit(1)).alias("total_events"),
-            F.min("event_ts").alias("earliest_event"),
-            F.max("event_ts").alias("latest_event"),
-        )
+    return key_rows(ev, access_key_id).agg(
+        F.count(F.lit(1)).alias("total_events"),
+        F.min("event_ts").alias("earliest_event"),
+        F.max("event_ts").alias("latest_event"),
     )
 
 
 def access_key_activity(ev: DataFrame, access_key_id: str) -> DataFrame:
     """Every event signed with one access key, newest first."""
-    rows = identity(ev).where(_key_match(access_key_id))
-    return newest_first(rows).select(
+    return newest_first(key_rows(ev, access_key_id)).select(
         "eventTime", "eventName", "eventSource", "sourceIPAddress", "userAgent",
         "accessKeyId", "userType", "userName", "awsRegion", "requestParameters",
         "eventID", "source_file", "record_index",
@@ -137,8 +143,7 @@ def access_key_activity(ev: DataFrame, access_key_id: str) -> DataFrame:
 
 def role_activity(ev: DataFrame, role_name: str) -> DataFrame:
     """Every event of a role, matched in the user name, issuing role or ARN, newest first."""
-    rows = identity(ev).where(_role_match(role_name))
-    return newest_first(rows).select(
+    return newest_first(role_rows(ev, role_name)).select(
         "eventTime", "eventName", "eventSource", "sourceIPAddress", "userAgent",
         "userType", "userName", "roleName", "userArn", "awsRegion",
         "requestParameters", "eventID", "source_file", "record_index",
@@ -264,7 +269,7 @@ def _sectioned(matched: DataFrame, in_range: Column, breakdowns: dict[str, str],
 def access_key_investigation(ev: DataFrame, access_key_id: str, start, end=None,
                              top_n: int = 10) -> DataFrame:
     """Presence over all dates, plus summary, top actions and addresses in range."""
-    matched = identity(ev).where(_key_match(access_key_id))
+    matched = key_rows(ev, access_key_id)
     return _sectioned(
         matched, _in_range(start, end),
         {"top_action": "eventName", "source_ip": "sourceIPAddress"},
@@ -277,7 +282,7 @@ def role_investigation(ev: DataFrame, role_name: str, start, end=None,
     """Summary, top actions, addresses and identity types of a role's events in range."""
     from auditlens.sources.events import date_range_filter
 
-    matched = date_range_filter(identity(ev).where(_role_match(role_name)), start, end)
+    matched = date_range_filter(role_rows(ev, role_name), start, end)
     return _sectioned(
         matched, F.lit(True),
         {"top_action": "eventName", "source_ip": "sourceIPAddress", "user_type": "userType"},
