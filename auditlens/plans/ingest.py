@@ -18,9 +18,9 @@ from auditlens.functions.times import date_bounds
 from auditlens.operators.integrity import file_outcomes, processed_source_key
 from auditlens.schema import EVENT_COLUMNS
 from auditlens.session import scratch_path
-from auditlens.sources.archive import log_key_parts, manifest
-from auditlens.sources.decode import decode_envelopes
-from auditlens.sources.events import events_from_records, explode_records
+from auditlens.sources.archive import log_key_parts
+from auditlens.sources.decode import decode_envelopes, envelope_status
+from auditlens.sources.events import RECORDS_PER_ROW, events_from_records, explode_records
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -50,7 +50,7 @@ def events_of_valid_files(files: DataFrame, keys: DataFrame | None = None) -> Da
     """
     if keys is not None:
         files = files.join(keys.select("key").distinct(), "key", "left_semi")
-    env = decode_envelopes(files).where(F.col("status") == "ok")
+    env = decode_envelopes(files, chunk=RECORDS_PER_ROW).where(F.col("status") == "ok")
     return events_from_records(explode_records(env))
 
 
@@ -185,9 +185,8 @@ def ingest_new_files(files: DataFrame, inventory: DataFrame, dest: str,
     spark = files.sparkSession
     new_keys = files.select("key").join(already_processed(files, inventory), "key", "left_anti")
     new_files = files.join(new_keys, "key", "left_semi")
-    env = decode_envelopes(new_files)
     stage_path = scratch_path(spark, "incremental-status")
-    env.select("key", "status", "record_count").write.mode("overwrite").parquet(stage_path)
+    envelope_status(new_files).write.mode("overwrite").parquet(stage_path)
     status = spark.read.parquet(stage_path)
     ok_keys = status.where(F.col("status") == "ok").select("key")
     merge_by_source_file(events_of_valid_files(new_files, ok_keys), status.select("key"), dest)

@@ -83,13 +83,15 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
-# One row per log file after decoding: its key, the first envelope check it
-# fails (or "ok"), and the records of a valid envelope as compact JSON text.
+# One row per log file after decoding (or per run of records of a large file):
+# its key, the first envelope check it fails (or "ok"), the record count, the
+# position of the row's first record, and the records as compact JSON text.
 ENVELOPE_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType(), True),
         T.StructField("status", T.StringType(), True),
         T.StructField("record_count", T.IntegerType(), True),
+        T.StructField("first_index", T.IntegerType(), True),
         T.StructField("records", T.ArrayType(T.StringType(), True), True),
     ]
 )

@@ -33,6 +33,7 @@ _ENVELOPE_ARROW = pa.schema(
         ("key", pa.string()),
         ("status", pa.string()),
         ("record_count", pa.int32()),
+        ("first_index", pa.int32()),
         ("records", pa.list_(pa.string())),
     ]
 )
@@ -106,57 +107,63 @@ def _records_array(rows: list) -> pa.Array:
         return pa.array(fixed, type=pa.list_(pa.string()))
 
 
-def _envelope_batches(batches, keep_records: bool = True, carry: tuple[str, ...] = ()):
-    keys: list = []
-    statuses: list = []
-    counts: list = []
-    records: list = []
+def _envelope_batches(batches, keep_records: bool = True, carry: tuple[str, ...] = (),
+                      chunk: int | None = None):
+    """Decode Arrow batches of ``key, content`` (plus carried columns).
+
+    One output row per file, or - with ``chunk`` - one row per run of at most
+    ``chunk`` records, whose ``first_index`` is the position of its first
+    record in ``Records``.  Output batches are flushed once they hold about
+    ``_FLUSH_CHARS`` characters of records.
+    """
+    rows: dict[str, list] = {n: [] for n in ("key", "status", "record_count", "first_index", "records")}
     carried: dict[str, list] = {name: [] for name in carry}
-    carried_types: dict[str, pa.DataType] = {}
+    types: dict[str, pa.DataType] = {}
     buffered = 0
 
     def flush():
         arrays = [
-            pa.array(keys, type=pa.string()),
-            pa.array(statuses, type=pa.string()),
-            pa.array(counts, type=pa.int32()),
-            _records_array(records),
+            pa.array(rows["key"], type=pa.string()),
+            pa.array(rows["status"], type=pa.string()),
+            pa.array(rows["record_count"], type=pa.int32()),
+            pa.array(rows["first_index"], type=pa.int32()),
+            _records_array(rows["records"]),
         ]
         fields = list(_ENVELOPE_ARROW)
         for name in carry:
-            arrays.append(pa.array(carried[name], type=carried_types[name]))
-            fields.append(pa.field(name, carried_types[name]))
+            arrays.append(pa.array(carried[name], type=types[name]))
+            fields.append(pa.field(name, types[name]))
+        for values in list(rows.values()) + list(carried.values()):
+            values.clear()
         return pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
 
     for batch in batches:
+        extra = {name: batch.column(name).to_pylist() for name in carry}
         for name in carry:
-            carried_types[name] = batch.schema.field(name).type
-            carried[name].extend(batch.column(name).to_pylist())
-        for key, content in zip(
-            batch.column("key").to_pylist(), batch.column("content").to_pylist()
-        ):
+            types[name] = batch.schema.field(name).type
+        contents = zip(batch.column("key").to_pylist(), batch.column("content").to_pylist())
+        for i, (key, content) in enumerate(contents):
             status, recs = parse_envelope(content)
-            keys.append(key)
-            statuses.append(status)
-            if recs is None:
-                counts.append(None)
-                records.append(None)
-            elif keep_records:
-                texts = [_compact(r) for r in recs]
-                counts.append(len(texts))
-                records.append(texts)
-                buffered += sum(len(t) for t in texts)
+            count = None if recs is None else len(recs)
+            if recs is None or not keep_records:
+                pieces = [(None, None)]
             else:
-                counts.append(len(recs))
-                records.append(None)
-            if buffered >= _FLUSH_CHARS:
-                done = len(keys)
-                yield flush()
-                keys, statuses, counts, records = [], [], [], []
+                texts = [_compact(r) for r in recs]
+                step = chunk or max(len(texts), 1)
+                pieces = [(start, texts[start:start + step]) for start in range(0, max(len(texts), 1), step)]
+            for first, texts in pieces:
+                rows["key"].append(key)
+                rows["status"].append(status)
+                rows["record_count"].append(count)
+                rows["first_index"].append(first)
+                rows["records"].append(texts)
                 for name in carry:
-                    carried[name] = carried[name][done:]
-                buffered = 0
-    if keys:
+                    carried[name].append(extra[name][i])
+                buffered += sum(len(t) for t in texts) if texts else 0
+                if buffered >= _FLUSH_CHARS:
+                    yield flush()
+                    buffered = 0
+    if rows["key"]:
         yield flush()
 
 
@@ -192,7 +199,7 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files
 
 
-def decode_envelopes(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def decode_envelopes(files: DataFrame, carry: tuple[str, ...] = (), chunk: int | None = None) -> DataFrame:
     """One row per log file: ``key, status, record_count, records``.
 
     ``files`` needs ``key`` and ``content`` columns.  ``status`` is the first
@@ -200,15 +207,20 @@ def decode_envelopes(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
     ``missing_records``, ``records_not_list``) or ``ok``; ``records`` holds
     each element of a valid ``Records`` list as compact JSON text.  Columns
     named in ``carry`` (such as ``last_modified``) pass through unchanged, so
-    file-level facts reach the records without a join.
+    file-level facts reach the records without a join.  With ``chunk``, a
+    file's records come as several rows of at most ``chunk`` records each,
+    ``first_index`` giving each row's offset, so no single row grows with the
+    size of one file.
     """
     pairs = spread_files(files.select("key", "content", *carry))
     schema = T.StructType(
         list(ENVELOPE_SCHEMA.fields) + [files.schema[name] for name in carry]
     )
-    if not carry:
+    if not carry and chunk is None:
         return pairs.mapInArrow(_envelope_batches, schema)
-    return pairs.mapInArrow(functools.partial(_envelope_batches, carry=tuple(carry)), schema)
+    return pairs.mapInArrow(
+        functools.partial(_envelope_batches, carry=tuple(carry), chunk=chunk), schema
+    )
 
 
 def decode_texts(files: DataFrame) -> DataFrame:
@@ -224,7 +236,7 @@ def _status_batches(batches):
 def envelope_status(files: DataFrame) -> DataFrame:
     """``key, status, record_count`` per file; records are not serialised."""
     pairs = spread_files(files.select("key", "content"))
-    return pairs.mapInArrow(_status_batches, ENVELOPE_SCHEMA).drop("records")
+    return pairs.mapInArrow(_status_batches, ENVELOPE_SCHEMA).drop("records", "first_index")
 
 
 def is_valid(status_col="status"):

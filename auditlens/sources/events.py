@@ -17,6 +17,9 @@ from auditlens.schema import DECLARED_FIELDS, EVENT_COLUMNS, RECORD_TEXT_SCHEMA
 from auditlens.sources.decode import decode_envelopes, decode_texts
 
 DEFAULT_VIEW = "cloudtrail"
+# Records per decoded row on the way to events: bounds a row's size however
+# large one log file is.
+RECORDS_PER_ROW = 2000
 
 
 def read_gzip_logs(files: DataFrame) -> DataFrame:
@@ -42,15 +45,17 @@ def explode_records(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     Empty and invalid envelopes give no rows; repeated records stay separate.
     ``keep`` names file-level columns to carry onto every record.
     """
+    offset = F.coalesce(F.col("first_index"), F.lit(0)) if "first_index" in envelopes.columns else F.lit(0)
     rows = envelopes.select(
         F.col("key").alias("source_file"),
         *keep,
-        F.posexplode("records").alias("record_index", "record"),
+        offset.alias("__offset"),
+        F.posexplode("records").alias("__pos", "record"),
     )
     is_object = F.col("record").startswith("{")
     return rows.select(
         "source_file",
-        F.col("record_index").cast("int").alias("record_index"),
+        (F.col("__offset") + F.col("__pos")).cast("int").alias("record_index"),
         F.when(is_object, F.get_json_object("record", "$.eventID")).alias("eventID"),
         "record",
         *keep,
@@ -88,7 +93,7 @@ def events(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``keep`` names columns of ``files`` (such as ``last_modified``) to carry
     onto every event; they pass through the decode with their file.
     """
-    env = decode_envelopes(files, carry=tuple(keep))
+    env = decode_envelopes(files, carry=tuple(keep), chunk=RECORDS_PER_ROW)
     return events_from_records(explode_records(env, keep), keep)
 
 

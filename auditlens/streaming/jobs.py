@@ -28,7 +28,7 @@ from auditlens.functions.identity import identity, response_error_code
 from auditlens.operators.investigations import login_or_error
 from auditlens.plans.ingest import upsert_events
 from auditlens.sources.decode import decode_envelopes
-from auditlens.sources.events import events, events_from_records, explode_records
+from auditlens.sources.events import RECORDS_PER_ROW, events, events_from_records, explode_records
 
 LOG_FILE_SCHEMA = "key string, size bigint, last_modified timestamp, content binary"
 
@@ -75,7 +75,7 @@ def stream_ingest(spark: SparkSession, landing: str, dest: str, quarantine: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = latest_delivery(batch)
-        env = decode_envelopes(files).persist()
+        env = decode_envelopes(files, chunk=RECORDS_PER_ROW).persist()
         try:
             (
                 env.where(F.col("status") != "ok")
