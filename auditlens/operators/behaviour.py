@@ -48,16 +48,23 @@ def address_features(ev: DataFrame) -> DataFrame:
 
 
 def address_behavior_clusters(ev: DataFrame, k: int = 4, outlier_sigmas: float = 3.0,
-                              seed: int = 7) -> DataFrame:
-    """Cluster addresses by behaviour and flag those far from their centre.
+                              minority_share: float = 0.1, seed: int = 7) -> DataFrame:
+    """Cluster addresses by behaviour and flag the unusual ones.
 
     Features are log-scaled counts and the error share, standardised; k-means
     (Spark ML, distributed) assigns clusters.  ``distance`` is the Euclidean
-    distance to the assigned centre; ``outlier`` marks distances beyond the
-    mean plus ``outlier_sigmas`` standard deviations of all distances.
+    distance to the assigned centre and ``cluster_size`` the number of
+    addresses in the cluster.  ``outlier`` marks an address that is far from
+    its centre (beyond the mean plus ``outlier_sigmas`` standard deviations
+    of all distances) or that belongs to a minority cluster: taking clusters
+    from the smallest up, those that together hold at most
+    ``minority_share`` of all addresses (the large/small cluster split of
+    cluster-based outlier scoring).  Extreme addresses can pull a centre onto
+    themselves; they are then few rather than far.
     """
-    # Materialised once: k-means makes several passes over the features.
-    feats = cut_lineage(address_features(ev))
+    # Materialised once: k-means makes several passes over the features.  A
+    # fixed row order keeps the seeded initialisation reproducible.
+    feats = cut_lineage(address_features(ev)).sortWithinPartitions("sourceIPAddress")
     n = feats.count()
     vec = VectorAssembler(inputCols=ADDRESS_FEATURES, outputCol="__raw").transform(feats)
     scaled = StandardScaler(inputCol="__raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
@@ -78,12 +85,20 @@ def address_behavior_clusters(ev: DataFrame, k: int = 4, outlier_sigmas: float =
         )
     )
     scored = with_centre.withColumn("distance", dist)
-    stats = Window.partitionBy(F.lit(0))
-    threshold = F.avg("distance").over(stats) + outlier_sigmas * F.coalesce(F.stddev_pop("distance").over(stats), F.lit(0.0))
+    # Mean and spread of all distances: a global aggregate over the
+    # (materialised) features, read back as one scalar.
+    cut = scored.select(
+        F.avg("distance") + outlier_sigmas * F.coalesce(F.stddev_pop("distance"), F.lit(0.0))
+    ).scalar()
+    # Cluster sizes: k rows, so the window and the broadcast are bounded by k.
+    sizes = scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    smallest_first = Window.orderBy("cluster_size", "cluster").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = sizes.withColumn("__minority", F.sum("cluster_size").over(smallest_first) <= F.lit(minority_share * n))
+    scored = scored.join(F.broadcast(sizes), "cluster")
+    outlier = (F.col("distance") > cut) | F.col("__minority")
     return scored.select(
         "sourceIPAddress", "event_count", "unique_events", "unique_users", "regions_accessed",
-        "error_share", F.col("cluster").cast("int"), "distance",
-        (F.col("distance") > threshold).alias("outlier"),
+        "error_share", F.col("cluster").cast("int"), "cluster_size", "distance", outlier.alias("outlier"),
     ).orderBy(F.col("distance").desc(), "sourceIPAddress")
 
 

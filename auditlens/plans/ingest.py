@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.times import date_bounds
-from auditlens.operators.integrity import file_outcomes, processed_source_key
+from auditlens.operators.integrity import file_outcomes
 from auditlens.schema import EVENT_COLUMNS
 from auditlens.session import scratch_path
 from auditlens.sources.archive import log_key_parts
