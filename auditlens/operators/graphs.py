@@ -18,16 +18,6 @@ from auditlens.session import cut_lineage
 ASSUME_ROLE_EVENTS = ("AssumeRole", "AssumeRoleWithSAML", "AssumeRoleWithWebIdentity")
 
 
-def principal_address_edges(ev: DataFrame) -> DataFrame:
-    """Distinct (principal, address) pairs; events without either are ignored."""
-    rows = identity(ev).withColumn("principal", principal())
-    return (
-        rows.where(F.col("principal").isNotNull() & F.col("sourceIPAddress").isNotNull())
-        .select("principal", F.col("sourceIPAddress").alias("address"))
-        .distinct()
-    )
-
-
 def principal_address_components(ev: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Connected components of the principal-address graph.
 

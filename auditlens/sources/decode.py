@@ -19,7 +19,6 @@ import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditlens.schema import ENVELOPE_SCHEMA, TEXT_SCHEMA
@@ -238,6 +237,3 @@ def envelope_status(files: DataFrame) -> DataFrame:
     pairs = spread_files(files.select("key", "content"))
     return pairs.mapInArrow(_status_batches, ENVELOPE_SCHEMA).drop("records", "first_index")
 
-
-def is_valid(status_col="status"):
-    return F.col(status_col) == F.lit("ok")
