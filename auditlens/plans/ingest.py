@@ -18,7 +18,7 @@ from auditlens.functions.times import date_bounds
 from auditlens.operators.integrity import file_outcomes
 from auditlens.schema import EVENT_COLUMNS
 from auditlens.session import scratch_path
-from auditlens.sources.archive import log_key_parts
+from auditlens.sources.archive import log_key_parts, manifest
 from auditlens.sources.decode import decode_envelopes, envelope_status
 from auditlens.sources.events import RECORDS_PER_ROW, events_from_records, explode_records
 
@@ -42,14 +42,19 @@ def _in_folder_range(start, end):
     return day.between(F.lit(lo), F.lit(hi))
 
 
-def events_of_valid_files(files: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """Event frame of the valid files among ``files`` (optionally only ``keys``).
+def events_of_valid_files(files: DataFrame, keys: DataFrame | None = None,
+                          excluded: DataFrame | None = None) -> DataFrame:
+    """Event frame of the valid files among ``files``.
 
-    The key restriction is a semi-join on the still-compressed files, which
-    is the cheapest place to move data.
+    ``keys`` keeps only the named files (a semi-join, for a small selection);
+    ``excluded`` drops the named files (an anti-join, for a small rejection
+    list).  Either way the small side is the one that can be broadcast after
+    AQE has measured it, and the compressed contents stay where they are.
     """
     if keys is not None:
         files = files.join(keys.select("key").distinct(), "key", "left_semi")
+    if excluded is not None:
+        files = files.join(excluded.select("key").distinct(), "key", "left_anti")
     env = decode_envelopes(files, chunk=RECORDS_PER_ROW).where(F.col("status") == "ok")
     return events_from_records(explode_records(env))
 
@@ -96,8 +101,13 @@ def _write_events(ev: DataFrame, path: str, mode: str, dynamic: bool = False) ->
 
 
 def ingest_status(objects: DataFrame, files: DataFrame, start, end=None) -> DataFrame:
-    """One status row per distinct manifest key whose folder day is in range."""
-    out = file_outcomes(objects.where(_in_folder_range(start, end)), files)
+    """One status row per distinct manifest key whose folder day is in range.
+
+    Both sides are limited to the range first (a key names its folder day),
+    so only the range's files are decoded.
+    """
+    in_range = _in_folder_range(start, end)
+    out = file_outcomes(objects.where(in_range), files.where(in_range))
     _, _, day = log_key_parts(F.col("key"))
     return out.select(
         "key", day.alias("folder_day"), "landed", "size_ok", "decompressed", "json_valid", "stage"
@@ -127,8 +137,13 @@ def ingest_archive(
     stage_path = scratch_path(spark, "ingest-status")
     status.write.mode("overwrite").parquet(stage_path)
     status = spark.read.parquet(stage_path)
-    ok_keys = status.where(F.col("json_valid")).select("key")
-    new_events = events_of_valid_files(files.where(_in_folder_range(start, end)), ok_keys)
+    # Landed files of the range that are unlisted or differ in size are few;
+    # dropping them by key (and invalid envelopes in the decode) selects the
+    # same files as "listed, same size, valid" without moving file contents.
+    in_range = files.where(_in_folder_range(start, end))
+    listed = manifest(objects).select("key", "size")
+    rejected = in_range.select("key", "size").join(listed, ["key", "size"], "left_anti")
+    new_events = events_of_valid_files(in_range, excluded=rejected)
     merge_by_source_file(new_events, status.select("key"), dest)
     if status_path is not None:
         (
