@@ -22,16 +22,17 @@ def identity(ev: DataFrame) -> DataFrame:
     (``ui.arn``), ``roleName`` (``ui.sessionContext.sessionIssuer.userName``)
     and ``issuerArn`` (``ui.sessionContext.sessionIssuer.arn``).
     """
-    ui = F.from_json(F.col("userIdentity"), IDENTITY_SCHEMA)
-    with_ui = ev.withColumn(_UI, ui)
-    return with_ui.select(
-        *[F.col(c) for c in ev.columns],
-        F.col(f"{_UI}.type").alias("userType"),
-        F.col(f"{_UI}.userName").alias("userName"),
-        F.col(f"{_UI}.accessKeyId").alias("accessKeyId"),
-        F.col(f"{_UI}.arn").alias("userArn"),
-        F.col(f"{_UI}.sessionContext.sessionIssuer.userName").alias("roleName"),
-        F.col(f"{_UI}.sessionContext.sessionIssuer.arn").alias("issuerArn"),
+    schema = IDENTITY_SCHEMA.simpleString()
+    return ev.selectExpr(
+        *[f"`{c}`" for c in ev.columns], f"from_json(userIdentity, '{schema}') AS {_UI}"
+    ).selectExpr(
+        *[f"`{c}`" for c in ev.columns],
+        f"{_UI}.type AS userType",
+        f"{_UI}.userName AS userName",
+        f"{_UI}.accessKeyId AS accessKeyId",
+        f"{_UI}.arn AS userArn",
+        f"{_UI}.sessionContext.sessionIssuer.userName AS roleName",
+        f"{_UI}.sessionContext.sessionIssuer.arn AS issuerArn",
     )
 
 

@@ -12,11 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.functions.times import date_bounds, parse_event_time
+from auditlens.functions.times import EVENT_TIME_PATTERN, date_bounds
 from auditlens.schema import DECLARED_FIELDS, EVENT_COLUMNS, RECORD_TEXT_SCHEMA
 from auditlens.sources.decode import decode_envelopes, decode_texts
 
 DEFAULT_VIEW = "cloudtrail"
+# event_ts: the exact-form event time as UTC wall time, else NULL.
+# (SQL string literals unescape backslashes, hence the doubling.)
+EVENT_TS_SQL = (
+    "CASE WHEN __r.eventTime RLIKE '" + EVENT_TIME_PATTERN.replace("\\", "\\\\") + "' "
+    "THEN try_cast(__r.eventTime AS TIMESTAMP_NTZ) END"
+)
 # Records per decoded row on the way to events: bounds a row's size however
 # large one log file is.
 RECORDS_PER_ROW = 2000
@@ -79,12 +85,12 @@ def events_from_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataF
         "record_index",
         *keep,
     )
-    ts = parse_event_time(F.col("__r.eventTime"))
-    return parsed.select(
-        *[F.col(f"__r.{name}").alias(name) for name in DECLARED_FIELDS],
-        "raw_record", ts.alias("event_ts"), F.to_date(ts).alias("event_date"),
-        "source_file", "record_index", *keep,
-    )
+    # One projection, sent as a single expression list.
+    fields = [f"__r.{name} AS {name}" for name in DECLARED_FIELDS]
+    with_ts = parsed.selectExpr(*fields, "raw_record", f"{EVENT_TS_SQL} AS event_ts", "source_file",
+                                "record_index", *keep)
+    return with_ts.selectExpr(*DECLARED_FIELDS, "raw_record", "event_ts", "to_date(event_ts) AS event_date",
+                              "source_file", "record_index", *keep)
 
 
 def events(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
