@@ -33,9 +33,9 @@ def late_filed_events(ev: DataFrame) -> DataFrame:
 def duplicate_event_ids(records: DataFrame) -> DataFrame:
     """Event ids carried by more than one record, with copies and files.
 
-    ``identical`` is true when every copy is the same JSON value.  Records
-    arrive from the decoder in a canonical form (sorted keys, compact), so
-    equal values have equal text.
+    ``identical`` is true when every copy is the same JSON value, whatever
+    the key order or spacing: copies are compared through their canonical
+    variant form (keys sorted at every level, numbers normalised).
     """
     grouped = (
         records.where(F.col("eventID").isNotNull())
@@ -52,7 +52,8 @@ def duplicate_event_ids(records: DataFrame) -> DataFrame:
 
 
 def _fingerprint():
-    return F.struct(F.xxhash64("record").alias("h"), F.length("record").alias("n"))
+    canonical = F.to_json(F.try_parse_json("record"))
+    return F.struct(F.xxhash64(canonical).alias("h"), F.length(canonical).alias("n"))
 
 
 def security_digest_daily(ev: DataFrame) -> DataFrame:

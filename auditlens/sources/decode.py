@@ -87,8 +87,8 @@ def parse_envelope(content: bytes | None) -> tuple[str, list | None]:
 
 
 def _compact(value) -> str:
-    # Canonical text: compact, keys sorted, so equal JSON values have equal text.
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False, sort_keys=True)
+    # Compact text in the record's own key order; a repeated key appears once.
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
 def _records_array(rows: list) -> pa.Array:
@@ -100,7 +100,7 @@ def _records_array(rows: list) -> pa.Array:
         fixed = [
             None
             if recs is None
-            else [json.dumps(json.loads(r), separators=(",", ":"), sort_keys=True) for r in recs]
+            else [json.dumps(json.loads(r), separators=(",", ":")) for r in recs]
             for recs in rows
         ]
         return pa.array(fixed, type=pa.list_(pa.string()))
