@@ -185,14 +185,18 @@ def spread_files(files: DataFrame) -> DataFrame:
 
     A table of log files stored as one large row group scans as a single
     partition, which would serialise all decoding onto one core.  When the
-    scan yields fewer partitions than the cluster's default parallelism, the
-    (still compressed) files are spread round-robin; a large table keeps its
-    scan partitioning and adds no shuffle.
+    scan yields fewer partitions than the target - the cluster's cores, but
+    no more than ``spark.sql.shuffle.partitions`` - the (still compressed)
+    files are spread round-robin; a large table keeps its scan partitioning
+    and adds no shuffle.
     """
     if files.isStreaming:
         return files
     spark = files.sparkSession
-    target = spark.sparkContext.defaultParallelism
+    target = min(
+        spark.sparkContext.defaultParallelism,
+        int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
+    )
     if files.rdd.getNumPartitions() < target:
         return files.repartition(target)
     return files
