@@ -155,3 +155,22 @@ def test_load_events_from_processed_table(spark, scratch, folder):
     assert ev.where(~F.col("event_date").between("2026-03-02", "2026-03-03")).count() == 0
     with pytest.raises(FileNotFoundError):
         E.load_events(spark, "2026-03-02", processed=os.path.join(scratch, "absent"))
+
+
+def test_jobs_read_ingested_table_when_configured(spark, scratch):
+    from auditlens.plans import jobs
+
+    objects, files = tables(spark, "sf0.001")
+    dest = os.path.join(scratch, "events")
+    I.ingest_archive(objects, files, dest, START, END)
+    raw = sorted(map(tuple, jobs.top_services(spark, data_dir("sf0.001")).collect()))
+    spark.conf.set(jobs.EVENTS_TABLE_SETTING, dest)
+    try:
+        df = jobs.top_services(spark, data_dir("sf0.001"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "MapInArrow" not in plan and "PartitionFilters" in plan
+        # The ingested table holds the listed, same-size, valid files, which
+        # here are all the valid files of the week.
+        assert sorted(map(tuple, df.collect())) == raw
+    finally:
+        spark.conf.unset(jobs.EVENTS_TABLE_SETTING)
