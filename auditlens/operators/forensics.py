@@ -137,3 +137,59 @@ def root_account_activity(ev: DataFrame) -> DataFrame:
         F.max("event_ts").alias("last_event"),
     )
     return grouped
+
+
+def cross_account_role_assumptions(ev: DataFrame) -> DataFrame:
+    """Successful role assumptions whose role lives in another account.
+
+    The caller's account is the identity's ``accountId`` (else the
+    recipient account); the role's account is the fifth field of the
+    requested role ARN.  One row per (caller account, principal, role ARN)
+    with the number of assumptions and the first and last time.
+    """
+    from auditlens.functions.identity import record_error_code
+    from auditlens.operators.graphs import ASSUME_ROLE_EVENTS
+
+    rows = identity(ev).withColumn("principal", principal())
+    role = F.get_json_object(F.col("requestParameters"), "$.roleArn")
+    caller = F.coalesce(F.get_json_object(F.col("userIdentity"), "$.accountId"), F.col("recipientAccountId"))
+    picked = rows.where(F.col("eventName").isin(*ASSUME_ROLE_EVENTS) & record_error_code().isNull()).select(
+        caller.alias("caller_account"),
+        "principal",
+        role.alias("role_arn"),
+        F.split_part(role, F.lit(":"), F.lit(5)).alias("role_account"),
+        "event_ts",
+    )
+    crossing = picked.where(
+        F.col("role_arn").isNotNull()
+        & (F.col("role_account") != F.lit(""))
+        & (F.col("caller_account").isNull() | (F.col("caller_account") != F.col("role_account")))
+    )
+    return crossing.groupBy("caller_account", "principal", "role_arn", "role_account").agg(
+        F.count(F.lit(1)).alias("assumptions"),
+        F.min("event_ts").alias("first_seen"),
+        F.max("event_ts").alias("last_seen"),
+    )
+
+
+def error_hotspots(ev: DataFrame, min_errors: int = 5) -> DataFrame:
+    """Per principal and action: how often calls fail, and with which codes.
+
+    An error is a top-level ``errorCode`` or one in the response.  Keeps
+    pairs with at least ``min_errors`` failures; ``error_share`` is failures
+    over calls, and ``access_denied`` counts the AccessDenied family, the
+    usual sign of permission probing.
+    """
+    from auditlens.functions.identity import record_error_code, response_error_code
+
+    code = F.coalesce(record_error_code(), response_error_code())
+    rows = identity(ev).withColumn("principal", principal()).withColumn("__code", code)
+    grouped = rows.groupBy("principal", "eventName").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count("__code").alias("errors"),
+        F.count_if(F.col("__code").contains("AccessDenied") | F.col("__code").contains("UnauthorizedOperation")).alias("access_denied"),
+        F.count_distinct("__code").alias("distinct_codes"),
+    )
+    return grouped.where(F.col("errors") >= min_errors).withColumn(
+        "error_share", F.col("errors") / F.col("calls")
+    )
