@@ -40,12 +40,13 @@ def table_keys(spark, dest):
     return sorted((r[0], r[1]) for r in rows)
 
 
-def test_ingest_is_idempotent(spark, scratch):
-    objects, files = tables(spark)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_is_idempotent(spark, scratch, folder):
+    objects, files = tables(spark, folder)
     dest = os.path.join(scratch, "events")
     status = I.ingest_archive(objects, files, dest, START, END, status_path=os.path.join(scratch, "status"),
                               report_path=os.path.join(scratch, "report"))
-    want = expected_keys()
+    want = expected_keys(folder)
     assert table_keys(spark, dest) == want
     I.ingest_archive(objects, files, dest, START, END)
     assert table_keys(spark, dest) == want
