@@ -35,18 +35,17 @@ def zone_files(inventory: DataFrame) -> DataFrame:
     4/2/2-digit date, are dropped.
     """
     k = F.col("key")
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(k, ZONE_KEY_PATTERN, i)
-
-    day = F.try_to_date(F.concat_ws("-", part(4), part(5), part(6)), "yyyy-MM-dd")
+    # One regex checks the layout; one split (at most 9 parts, so a name
+    # keeps any further slashes) takes it apart.
+    parts = F.split(k, "/", 9)
+    day = F.try_to_date(F.concat_ws("-", parts[5], parts[6], parts[7]), "yyyy-MM-dd")
     parsed = inventory.where(k.rlike(ZONE_KEY_PATTERN)).select(
         k.alias("key"),
-        part(1).alias("zone"),
-        part(2).alias("account"),
-        part(3).alias("region"),
+        parts[0].alias("zone"),
+        parts[2].alias("account"),
+        parts[4].alias("region"),
         day.alias("day"),
-        part(7).alias("name"),
+        parts[8].alias("name"),
         F.col("size"),
     )
     return parsed.where(F.col("day").isNotNull())

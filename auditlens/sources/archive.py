@@ -17,7 +17,7 @@ from auditlens.functions.times import date_bounds
 
 # Keys of delivered audit logs: AWSLogs/<account>/CloudTrail/<region>/YYYY/MM/DD/<name>
 LOG_KEY_PATTERN = (
-    r"^AWSLogs/([^/]+)/CloudTrail/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/(.+)\z"
+    r"(?s)^AWSLogs/([^/]+)/CloudTrail/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/(.+)\z"
 )
 
 
@@ -92,14 +92,13 @@ def log_key_parts(key=None):
     """``account, region, folder_day`` of a log key; NULL parts when the key
     does not have the delivery layout or its folder is not a real date."""
     key = F.col("key") if key is None else key
-    y = F.regexp_extract(key, LOG_KEY_PATTERN, 3)
-    m = F.regexp_extract(key, LOG_KEY_PATTERN, 4)
-    d = F.regexp_extract(key, LOG_KEY_PATTERN, 5)
+    # One regex checks the layout; one split takes it apart.
+    parts = F.split(key, "/", 8)
     matches = key.rlike(LOG_KEY_PATTERN)
-    day = F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd")
+    day = F.try_to_date(F.concat_ws("-", parts[4], parts[5], parts[6]), "yyyy-MM-dd")
     return (
-        F.when(matches, F.regexp_extract(key, LOG_KEY_PATTERN, 1)).alias("account"),
-        F.when(matches, F.regexp_extract(key, LOG_KEY_PATTERN, 2)).alias("region"),
+        F.when(matches, parts[1]).alias("account"),
+        F.when(matches, parts[3]).alias("region"),
         F.when(matches, day).alias("folder_day"),
     )
 
