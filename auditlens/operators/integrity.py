@@ -179,16 +179,20 @@ def integrity_summary(objects: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def file_outcomes(objects: DataFrame, files: DataFrame) -> DataFrame:
+def file_outcomes(objects: DataFrame, files: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Per manifest key: ``landed, size_ok, decompressed, json_valid`` and ``stage``.
 
     Landed files are decoded where they lie (status only, nothing shuffled
-    but keys), then joined to the manifest.  ``stage`` is the first stage the
-    file fails - ``download``, ``decompression`` or ``validation`` - or NULL.
+    but keys), then joined to the manifest; a caller that has decoded the
+    files already passes their ``key, status`` instead.  ``stage`` is the
+    first stage the file fails - ``download``, ``decompression`` or
+    ``validation`` - or NULL.
     """
     m = manifest(objects).select("key", F.col("size").alias("__msize"))
     landed = files.select("key", F.col("size").alias("__lsize"))
-    status = envelope_status(files).select("key", "status")
+    if status is None:
+        status = envelope_status(files)
+    status = status.select("key", "status")
     joined = m.join(landed, "key", "left").join(status, "key", "left")
     landed_flag = F.col("__lsize").isNotNull()
     size_ok = landed_flag & (F.col("__lsize") == F.col("__msize"))

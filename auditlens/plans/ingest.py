@@ -11,6 +11,7 @@ would, and running twice changes nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,14 +101,17 @@ def _write_events(ev: DataFrame, path: str, mode: str, dynamic: bool = False) ->
     writer.partitionBy("event_date").parquet(path)
 
 
-def ingest_status(objects: DataFrame, files: DataFrame, start, end=None) -> DataFrame:
+def ingest_status(objects: DataFrame, files: DataFrame, start, end=None,
+                  decoded: DataFrame | None = None) -> DataFrame:
     """One status row per distinct manifest key whose folder day is in range.
 
     Both sides are limited to the range first (a key names its folder day),
-    so only the range's files are decoded.
+    so only the range's files are decoded - or none, when ``decoded``
+    envelopes of those files are passed in.
     """
     in_range = _in_folder_range(start, end)
-    out = file_outcomes(objects.where(in_range), files.where(in_range))
+    status = None if decoded is None else decoded.select("key", "status").distinct()
+    out = file_outcomes(objects.where(in_range), files.where(in_range), status)
     _, _, day = log_key_parts(F.col("key"))
     return out.select(
         "key", day.alias("folder_day"), "landed", "size_ok", "decompressed", "json_valid", "stage"
@@ -133,18 +137,26 @@ def ingest_archive(
     table.  Returns the status frame of the run (materialised once).
     """
     spark = files.sparkSession
-    status = ingest_status(objects, files, start, end)
-    stage_path = scratch_path(spark, "ingest-status")
-    status.write.mode("overwrite").parquet(stage_path)
-    status = spark.read.parquet(stage_path)
-    # Landed files of the range that are unlisted or differ in size are few;
-    # dropping them by key (and invalid envelopes in the decode) selects the
-    # same files as "listed, same size, valid" without moving file contents.
     in_range = files.where(_in_folder_range(start, end))
-    listed = manifest(objects).select("key", "size")
-    rejected = in_range.select("key", "size").join(listed, ["key", "size"], "left_anti")
-    new_events = events_of_valid_files(in_range, excluded=rejected)
-    merge_by_source_file(new_events, status.select("key"), dest)
+    # Decode the range once; the status table and the events both read the
+    # decoded envelopes, kept on executor disk for this run (an executor
+    # lost meanwhile only means its part is decoded again).
+    decoded = decode_envelopes(in_range, chunk=RECORDS_PER_ROW).persist(StorageLevel.DISK_ONLY)
+    try:
+        status = ingest_status(objects, files, start, end, decoded=decoded)
+        stage_path = scratch_path(spark, "ingest-status")
+        status.write.mode("overwrite").parquet(stage_path)
+        status = spark.read.parquet(stage_path)
+        # Landed files of the range that are unlisted or differ in size are
+        # few; dropping them by key (and invalid envelopes by status) selects
+        # the same files as "listed, same size, valid" with a small join side.
+        listed = manifest(objects).select("key", "size")
+        rejected = in_range.select("key", "size").join(listed, ["key", "size"], "left_anti")
+        valid = decoded.where(F.col("status") == "ok").join(rejected.select("key"), "key", "left_anti")
+        new_events = events_from_records(explode_records(valid))
+        merge_by_source_file(new_events, status.select("key"), dest)
+    finally:
+        decoded.unpersist()
     if status_path is not None:
         (
             status.withColumn("run_time", F.current_timestamp())
