@@ -20,7 +20,7 @@ from auditlens.operators.integrity import file_outcomes
 from auditlens.schema import EVENT_COLUMNS
 from auditlens.session import scratch_path
 from auditlens.sources.archive import log_key_parts, manifest
-from auditlens.sources.decode import decode_envelopes, envelope_status
+from auditlens.sources.decode import decode_envelopes
 from auditlens.sources.events import RECORDS_PER_ROW, events_from_records, explode_records
 
 
@@ -212,11 +212,17 @@ def ingest_new_files(files: DataFrame, inventory: DataFrame, dest: str,
     spark = files.sparkSession
     new_keys = files.select("key").join(already_processed(files, inventory), "key", "left_anti")
     new_files = files.join(new_keys, "key", "left_semi")
-    stage_path = scratch_path(spark, "incremental-status")
-    envelope_status(new_files).write.mode("overwrite").parquet(stage_path)
-    status = spark.read.parquet(stage_path)
-    ok_keys = status.where(F.col("status") == "ok").select("key")
-    merge_by_source_file(events_of_valid_files(new_files, ok_keys), status.select("key"), dest)
+    # One decode serves both the status rows and the events.
+    decoded = decode_envelopes(new_files, chunk=RECORDS_PER_ROW).persist(StorageLevel.DISK_ONLY)
+    try:
+        stage_path = scratch_path(spark, "incremental-status")
+        statuses = decoded.groupBy("key").agg(F.first("status").alias("status"), F.first("record_count").alias("record_count"))
+        statuses.write.mode("overwrite").parquet(stage_path)
+        status = spark.read.parquet(stage_path)
+        new_events = events_from_records(explode_records(decoded.where(F.col("status") == "ok")))
+        merge_by_source_file(new_events, status.select("key"), dest)
+    finally:
+        decoded.unpersist()
     if status_path is not None:
         status.withColumn("run_time", F.current_timestamp()).write.mode("append").parquet(status_path)
     return status
