@@ -18,18 +18,12 @@ from pyspark.sql import functions as F
 from auditlens.functions.times import date_bounds
 from auditlens.operators.integrity import file_outcomes
 from auditlens.schema import EVENT_COLUMNS
-from auditlens.session import scratch_path
+from auditlens.session import path_exists, scratch_path
 from auditlens.sources.archive import log_key_parts, manifest
 from auditlens.sources.decode import decode_envelopes
 from auditlens.sources.events import RECORDS_PER_ROW, events_from_records, explode_records
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this run created."""
     jvm = spark.sparkContext._jvm
@@ -71,7 +65,7 @@ def merge_by_source_file(new_events: DataFrame, handled_keys: DataFrame, dest: s
     """
     spark = new_events.sparkSession
     new_events = new_events.select(*EVENT_COLUMNS)
-    if not _path_exists(spark, dest):
+    if not path_exists(spark, dest):
         _write_events(new_events, dest, mode="append")
         return
     # The new rows are decoded once and staged: both the set of touched days
@@ -254,7 +248,7 @@ def upsert_events(new_events: DataFrame, handled_keys: DataFrame, dest: str, ind
     new_events = new_events.select(*EVENT_COLUMNS)
     keys = handled_keys.select(F.col("key").alias("source_file")).distinct()
     prior = None
-    if _path_exists(spark, index):
+    if path_exists(spark, index):
         prior = spark.read.parquet(index).join(keys, "source_file", "left_semi")
         prior_days = [r["event_date"] for r in prior.select("event_date").distinct().collect()]
         replace = not prior.isEmpty()
@@ -265,7 +259,7 @@ def upsert_events(new_events: DataFrame, handled_keys: DataFrame, dest: str, ind
         keys.select("source_file", F.lit(None).cast("date").alias("event_date"))
     ).withColumn("batch_id", F.lit(batch_id).cast("long"))
     intents.write.mode("append").parquet(index)
-    if not replace or not _path_exists(spark, dest):
+    if not replace or not path_exists(spark, dest):
         _write_events(new_events, dest, mode="append")
         return
     existing = spark.read.parquet(dest).select(*EVENT_COLUMNS)

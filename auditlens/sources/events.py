@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from auditlens.functions.times import EVENT_TIME_PATTERN, date_bounds
 from auditlens.schema import DECLARED_FIELDS, EVENT_COLUMNS, RECORD_TEXT_SCHEMA
+from auditlens.session import path_exists
 from auditlens.sources.decode import decode_envelopes, decode_texts
 
 DEFAULT_VIEW = "cloudtrail"
@@ -181,7 +182,7 @@ def load_events(
     means all events with a parseable time.  No source at all raises
     ``FileNotFoundError``.
     """
-    if processed is not None and _exists(spark, processed):
+    if processed is not None and path_exists(spark, processed):
         ev = spark.read.parquet(processed).select(*EVENT_COLUMNS)
     elif files is not None:
         if files.select("key").isEmpty():
@@ -193,9 +194,3 @@ def load_events(
         return ev.where(F.col("event_ts").isNotNull())
     return date_range_filter(ev, start, end)
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from auditlens.functions.identity import identity, response_error_code
 from auditlens.operators.investigations import login_or_error
 from auditlens.plans.ingest import upsert_events
+from auditlens.session import path_exists
 from auditlens.sources.decode import decode_envelopes
 from auditlens.sources.events import RECORDS_PER_ROW, events, events_from_records, explode_records
 
@@ -221,16 +222,13 @@ def stream_address_alerts(spark: SparkSession, landing: str, state_table: str, a
         totals = address_totals(spark.read.parquet(state_table))
         over = totals.where((F.col("event_count") > events_over) | (F.col("regions_accessed") > regions_over))
         fresh = over
-        try:
+        if path_exists(spark, alerts):
             earlier = spark.read.parquet(alerts).where(F.col("batch_id") != batch_id)
             fresh = over.join(
                 earlier.select("sourceIPAddress"),
                 over["sourceIPAddress"].eqNullSafe(earlier["sourceIPAddress"]),
                 "left_anti",
             )
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
         fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             f"{alerts.rstrip('/')}/batch_id={batch_id}"
         )
