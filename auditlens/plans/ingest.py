@@ -54,30 +54,52 @@ def events_of_valid_files(files: DataFrame, keys: DataFrame | None = None,
     return events_from_records(explode_records(env))
 
 
+def file_index_path(dest: str) -> str:
+    """Beside an event table: which days each source file's rows were written to."""
+    return dest.rstrip("/") + "_file_index"
+
+
+def _record_files(rows: DataFrame, index: str) -> None:
+    rows.select("source_file", "event_date").distinct().write.mode("append").parquet(index)
+
+
 def merge_by_source_file(new_events: DataFrame, handled_keys: DataFrame, dest: str) -> None:
     """Replace the rows of ``handled_keys`` files in ``dest`` with ``new_events``.
 
     Partitions touched by the new rows, or holding old rows of the handled
     files, are rewritten as (old rows of other files) + (new rows); other
-    partitions are not read or written.  The merged partitions are staged in
-    the shared folder first, so the table is never both read and overwritten
-    by the same write.
+    partitions are not read or written.  Where old rows live is read from the
+    table's file index (``<dest>_file_index``), which records each file's
+    days before its rows are written, so a stopped run never leaves rows the
+    index does not know; a table without an index gets one from a single
+    scan.  The merged partitions are staged in the shared folder first, so
+    the table is never both read and overwritten by the same write.
     """
     spark = new_events.sparkSession
     new_events = new_events.select(*EVENT_COLUMNS)
+    index = file_index_path(dest)
     if not path_exists(spark, dest):
+        _record_files(new_events, index)
         _write_events(new_events, dest, mode="append")
         return
-    # The new rows are decoded once and staged: both the set of touched days
-    # and the merged partitions read the staged copy.
+    # The new rows are decoded once and staged: the index, the set of touched
+    # days and the merged partitions all read the staged copy.
     incoming = scratch_path(spark, "ingest-new")
     _write_events(new_events, incoming, mode="overwrite")
     new_rows = spark.read.parquet(incoming).select(*EVENT_COLUMNS)
     existing = spark.read.parquet(dest).select(*EVENT_COLUMNS)
+    if not path_exists(spark, index):
+        _record_files(existing, index)
     handled = handled_keys.select(F.col("key").alias("source_file")).distinct()
-    stale_days = existing.join(handled, "source_file", "left_semi").select("event_date")
+    stale_days = (
+        spark.read.parquet(index).join(handled, "source_file", "left_semi")
+        .select("event_date").distinct()
+    )
+    _record_files(new_rows, index)
     touched = new_rows.select("event_date").union(stale_days).distinct()
-    kept = existing.join(touched, "event_date", "left_semi").join(handled, "source_file", "left_anti")
+    # Null-safe: events without a time live in their own (NULL) partition.
+    in_touched = existing["event_date"].eqNullSafe(touched["event_date"])
+    kept = existing.join(touched, in_touched, "left_semi").join(handled, "source_file", "left_anti")
     staging = scratch_path(spark, "ingest-stage")
     _write_events(kept.unionByName(new_rows), staging, mode="overwrite")
     staged = spark.read.parquet(staging).select(*EVENT_COLUMNS)
@@ -267,7 +289,8 @@ def upsert_events(new_events: DataFrame, handled_keys: DataFrame, dest: str, ind
     days = new_days.unionByName(
         spark.createDataFrame([(d,) for d in prior_days if d is not None], "event_date date")
     ).distinct()
-    kept = existing.join(days, "event_date", "left_semi").join(keys, "source_file", "left_anti")
+    in_days = existing["event_date"].eqNullSafe(days["event_date"])
+    kept = existing.join(days, in_days, "left_semi").join(keys, "source_file", "left_anti")
     staging = scratch_path(spark, "upsert-stage")
     _write_events(kept.unionByName(new_events), staging, mode="overwrite")
     staged = spark.read.parquet(staging).select(*EVENT_COLUMNS)

@@ -62,12 +62,16 @@ def test_ingest_is_idempotent(spark, scratch, folder):
     assert failed.count() == status.where(F.col("stage").isNotNull()).count()
 
 
-def test_split_runs_equal_one_run(spark, scratch):
+@pytest.mark.parametrize("middle", ["2026-03-14", "2026-03-21"])
+def test_split_runs_equal_one_run(spark, scratch, middle):
+    # Splitting at the 21st puts events without a parseable time (the NULL
+    # partition) on both sides of the split.
     objects, files = tables(spark)
     dest = os.path.join(scratch, "events")
-    I.ingest_archive(objects, files, dest, START, MIDDLE)
-    assert table_keys(spark, dest) == expected_keys(hi=dt.date(2026, 3, 14))
-    I.ingest_archive(objects, files, dest, "2026-03-15", END)
+    I.ingest_archive(objects, files, dest, START, middle)
+    assert table_keys(spark, dest) == expected_keys(hi=dt.date.fromisoformat(middle))
+    nxt = (dt.date.fromisoformat(middle) + dt.timedelta(days=1)).isoformat()
+    I.ingest_archive(objects, files, dest, nxt, END)
     assert table_keys(spark, dest) == expected_keys()
 
 
