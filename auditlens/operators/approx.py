@@ -22,7 +22,8 @@ HLL_LG_K = 14
 
 
 def _approx_distinct(col: str) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), HLL_LG_K)).cast("bigint")
+    # The sketch skips empty strings, so every value gets a prefix.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col)), HLL_LG_K)).cast("bigint")
 
 
 def approx_service_usage(ev: DataFrame) -> DataFrame:

@@ -159,7 +159,10 @@ def hourly_volume_forecast(ev: DataFrame, lookback_days: int = 7, burst_sigmas:
         "eventSource",
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"),
     )
-    filled = grid.join(counts, ["eventSource", "hour"], "left").fillna(0, subset=["events"])
+    # Null-safe: events without a service have a forecast of their own.
+    seen = counts.select(F.col("eventSource").alias("service"), F.col("hour").alias("at"), "events")
+    match = grid["eventSource"].eqNullSafe(seen["service"]) & (grid["hour"] == seen["at"])
+    filled = grid.join(seen, match, "left").drop("service", "at").fillna(0, subset=["events"])
     filled = filled.withColumn("hour_of_day", F.hour("hour")).withColumn("day", F.to_date("hour"))
     same_hour = (
         Window.partitionBy("eventSource", "hour_of_day").orderBy("day").rowsBetween(-lookback_days, -1)

@@ -9,6 +9,8 @@ checksum per round.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(hubs).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of an undirected edge list ``src, dst``.
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected
@@ -60,7 +62,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """
     current = cut_lineage(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     before = _signature(current)
-    for _ in range(max_rounds):
+    while True:
         current = cut_lineage(_small_star(_large_star(current)))
         after = _signature(current)
         if after == before:
@@ -72,7 +74,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     ).distinct()
 
 
-def principal_address_components(ev: DataFrame, max_rounds: int = 200) -> DataFrame:
+def principal_address_components(ev: DataFrame) -> DataFrame:
     """Connected components of the principal-address graph.
 
     Principals and addresses become nodes of one graph, principals tagged so
@@ -90,7 +92,7 @@ def principal_address_components(ev: DataFrame, max_rounds: int = 200) -> DataFr
     edges = pairs.where(F.col("address").isNotNull()).select(
         F.concat(F.lit("0"), "principal").alias("src"), F.concat(F.lit("1"), "address").alias("dst")
     )
-    nodes = connected_components(edges, max_rounds)
+    nodes = connected_components(edges)
     labelled = nodes.select(
         F.when(F.col("node").startswith("0"), "principal").otherwise("address").alias("kind"),
         F.expr("substring(node, 2)").alias("name"),
@@ -137,7 +139,7 @@ def role_assumption_edges(ev: DataFrame) -> DataFrame:
     )
 
 
-def role_assumption_reach(ev: DataFrame, max_hops: int = 1000) -> DataFrame:
+def role_assumption_reach(ev: DataFrame) -> DataFrame:
     """Every role reachable from each principal, with the shortest hop count.
 
     Breadth-first expansion: the frontier holds pairs first reached in the
@@ -147,7 +149,7 @@ def role_assumption_reach(ev: DataFrame, max_hops: int = 1000) -> DataFrame:
     edges = cut_lineage(role_assumption_edges(ev))
     reached = cut_lineage(edges.select("src", "dst", F.lit(1).alias("hops")))
     frontier = reached
-    for hop in range(2, max_hops + 1):
+    for hop in itertools.count(2):
         step = (
             frontier.select("src", F.col("dst").alias("mid"))
             .join(edges.select(F.col("src").alias("mid"), "dst"), "mid")

@@ -196,12 +196,14 @@ def coverage_by_account_region(inventory: DataFrame, start, end=None) -> DataFra
 def sample_envelopes(files: DataFrame, sample_files: int | None = 5) -> DataFrame:
     """Decoded envelopes of the first ``sample_files`` log files by key.
 
-    The choice is a top-k on the key, so only the sample is decoded; ``None``
-    profiles every file.
+    The keys are chosen first, from the key column alone, and pushed down as a
+    filter, so only the sample's contents are read; ``None`` profiles every
+    file.
     """
     chosen = files.select("key", "content")
     if sample_files is not None:
-        chosen = chosen.orderBy("key").limit(sample_files)
+        first = [row["key"] for row in files.select("key").orderBy("key").limit(sample_files).collect()]
+        chosen = chosen.where(F.col("key").isin(first))
     return decode_envelopes(chosen)
 
 
@@ -215,10 +217,11 @@ def event_count_estimate(files: DataFrame, sample_files: int | None = 5) -> Data
         F.count(F.lit(1)).alias("sampled_files"),
         F.coalesce(F.sum(F.coalesce("record_count", F.lit(0))), F.lit(0)).cast("bigint").alias("sampled_records"),
     )
-    total_files = files.select(F.count(F.lit(1))).scalar()
-    est = F.floor(F.col("sampled_records") / F.col("sampled_files") * total_files).cast("bigint")
-    return sample.where(F.col("sampled_records") > 0).select(
-        "sampled_files", "sampled_records", est.alias("estimated_events")
+    # Whole numbers only: a product of doubles can fall just short of the exact value.
+    counted = sample.withColumn("total_files", files.select(F.count(F.lit(1))).scalar())
+    return counted.where(F.col("sampled_records") > 0).select(
+        "sampled_files", "sampled_records",
+        F.expr("sampled_records * total_files DIV sampled_files").alias("estimated_events"),
     )
 
 

@@ -11,13 +11,12 @@ would, and running twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.times import date_bounds
 from auditlens.operators.integrity import file_outcomes
-from auditlens.schema import EVENT_COLUMNS
+from auditlens.schema import ENVELOPE_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA
 from auditlens.session import path_exists, scratch_path
 from auditlens.sources.archive import log_key_parts, manifest
 from auditlens.sources.decode import decode_envelopes
@@ -63,49 +62,110 @@ def _record_files(rows: DataFrame, index: str) -> None:
     rows.select("source_file", "event_date").distinct().write.mode("append").parquet(index)
 
 
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """The event table at ``path``; a table that a stopped first write left without files is empty."""
+    return spark.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
+
+
+def _days(rows: DataFrame, column: str = "event_date") -> set:
+    # Bounded by the calendar, whatever the number of rows.
+    return {row[0] for row in rows.select(column).distinct().collect()}
+
+
+def _in_days(days: set, column: str = "event_date") -> Column:
+    # A static filter, so that only these partitions are read; None is the partition of undated rows.
+    dated = F.col(column).isin([day for day in days if day is not None])
+    return dated | F.col(column).isNull() if None in days else dated
+
+
 def merge_by_source_file(new_events: DataFrame, handled_keys: DataFrame, dest: str) -> None:
     """Replace the rows of ``handled_keys`` files in ``dest`` with ``new_events``.
 
-    Partitions touched by the new rows, or holding old rows of the handled
-    files, are rewritten as (old rows of other files) + (new rows); other
-    partitions are not read or written.  Where old rows live is read from the
-    table's file index (``<dest>_file_index``), which records each file's
-    days before its rows are written, so a stopped run never leaves rows the
-    index does not know; a table without an index gets one from a single
-    scan.  The merged partitions are staged in the shared folder first, so
-    the table is never both read and overwritten by the same write.
+    A small file index beside the table (``<dest>_file_index``) records each
+    file's days before its rows are written, so after any stop it covers every
+    row; a table without one gets it from a single scan.  When no handled file
+    has rows yet, the new rows are appended and no existing file is touched.
+    Otherwise the days of the old and the new rows are rewritten: merged in the
+    shared folder, recorded as a pending swap, then swapped in.  A swap that a
+    stop interrupted is finished by the next merge, so other files' rows are
+    never lost.  A day left without rows is emptied.
     """
     spark = new_events.sparkSession
-    new_events = new_events.select(*EVENT_COLUMNS)
     index = file_index_path(dest)
-    if not path_exists(spark, dest):
-        _record_files(new_events, index)
-        _write_events(new_events, dest, mode="append")
-        return
-    # The new rows are decoded once and staged: the index, the set of touched
-    # days and the merged partitions all read the staged copy.
+    _finish_swaps(spark, dest)
     incoming = scratch_path(spark, "ingest-new")
-    _write_events(new_events, incoming, mode="overwrite")
-    new_rows = spark.read.parquet(incoming).select(*EVENT_COLUMNS)
-    existing = spark.read.parquet(dest).select(*EVENT_COLUMNS)
-    if not path_exists(spark, index):
-        _record_files(existing, index)
+    _write_events(new_events.select(*EVENT_COLUMNS), incoming, mode="overwrite")
+    new_rows = read_events(spark, incoming)
     handled = handled_keys.select(F.col("key").alias("source_file")).distinct()
-    stale_days = (
-        spark.read.parquet(index).join(handled, "source_file", "left_semi")
-        .select("event_date").distinct()
-    )
+    old_days: set = set()
+    if path_exists(spark, dest):
+        if not path_exists(spark, index):
+            _record_files(read_events(spark, dest), index)
+        known = spark.read.schema("source_file string, event_date date").parquet(index)
+        old_days = _days(known.join(handled, "source_file", "left_semi"))
     _record_files(new_rows, index)
-    touched = new_rows.select("event_date").union(stale_days).distinct()
-    # Null-safe: events without a time live in their own (NULL) partition.
-    in_touched = existing["event_date"].eqNullSafe(touched["event_date"])
-    kept = existing.join(touched, in_touched, "left_semi").join(handled, "source_file", "left_anti")
-    staging = scratch_path(spark, "ingest-stage")
-    _write_events(kept.unionByName(new_rows), staging, mode="overwrite")
-    staged = spark.read.parquet(staging).select(*EVENT_COLUMNS)
+    if not old_days:
+        _write_events(new_rows, dest, mode="append")
+    else:
+        days = old_days | _days(new_rows)
+        kept = read_events(spark, dest).where(_in_days(days)).join(handled, "source_file", "left_anti")
+        staging = scratch_path(spark, "ingest-stage")
+        _write_events(kept.unionByName(new_rows), staging, mode="overwrite")
+        _swap_in(spark, staging, days, dest)
+        _remove_own(spark, staging)
+    _remove_own(spark, incoming)
+
+
+SWAP_SCHEMA = "staging string, days array<date>, done boolean"
+
+
+def _record_swap(spark: SparkSession, staging: str, days: set, done: bool, dest: str) -> None:
+    row = spark.createDataFrame([(staging, list(days), done)], SWAP_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(dest.rstrip("/") + "_swaps")
+
+
+def _swap_in(spark: SparkSession, staging: str, days: set, dest: str) -> None:
+    """Replace ``days`` of the table with their staged rows, leaving a record that a later run can finish."""
+    _record_swap(spark, staging, days, False, dest)
+    _apply_swap(spark, staging, days, dest)
+    _record_swap(spark, staging, days, True, dest)
+
+
+def _apply_swap(spark: SparkSession, staging: str, days: set, dest: str) -> None:
+    staged = read_events(spark, staging)
     _write_events(staged, dest, mode="overwrite", dynamic=True)
+    nothing = spark.createDataFrame([], EVENT_SCHEMA).drop("event_date")
+    for day in days - _days(staged):
+        # A dynamic overwrite leaves days without new rows alone.
+        folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+        nothing.write.mode("overwrite").parquet(f"{dest.rstrip('/')}/event_date={folder}")
+
+
+def _finish_swaps(spark: SparkSession, dest: str) -> None:
+    log = dest.rstrip("/") + "_swaps"
+    if not path_exists(spark, log):
+        return
+    swaps = spark.read.schema(SWAP_SCHEMA).parquet(log).groupBy("staging").agg(
+        F.first("days").alias("days"), F.max("done").alias("done")
+    )
+    for swap in swaps.where("NOT done").collect():
+        _apply_swap(spark, swap["staging"], set(swap["days"]), dest)
+        _record_swap(spark, swap["staging"], set(swap["days"]), True, dest)
+
+
+def merge_status(status: DataFrame, status_path: str) -> None:
+    """Write per-file status rows, replacing earlier rows of the same keys and keeping all others."""
+    spark = status.sparkSession
+    new = status.withColumn("run_time", F.current_timestamp())
+    if path_exists(spark, status_path):
+        old = spark.read.schema(new.schema).parquet(status_path).where(_in_days(_days(status, "folder_day"), "folder_day"))
+        new = old.select(new.columns).join(status.select("key"), "key", "left_anti").select(new.columns).unionByName(new)
+    staging = scratch_path(spark, "status-stage")
+    new.write.mode("overwrite").parquet(staging)
+    spark.read.schema(new.schema).parquet(staging).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("folder_day").parquet(status_path)
     _remove_own(spark, staging)
-    _remove_own(spark, incoming)
 
 
 def _write_events(ev: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
@@ -155,9 +215,10 @@ def ingest_archive(
     spark = files.sparkSession
     in_range = files.where(_in_folder_range(start, end))
     # Decode the range once; the status table and the events both read the
-    # decoded envelopes, kept on executor disk for this run (an executor
-    # lost meanwhile only means its part is decoded again).
-    decoded = decode_envelopes(in_range, chunk=RECORDS_PER_ROW).persist(StorageLevel.DISK_ONLY)
+    # decoded envelopes, staged in the shared folder for this run.
+    decoded_path = scratch_path(spark, "ingest-decoded")
+    decode_envelopes(in_range, chunk=RECORDS_PER_ROW).write.parquet(decoded_path)
+    decoded = spark.read.schema(ENVELOPE_SCHEMA).parquet(decoded_path)
     try:
         status = ingest_status(objects, files, start, end, decoded=decoded)
         stage_path = scratch_path(spark, "ingest-status")
@@ -172,15 +233,9 @@ def ingest_archive(
         new_events = events_from_records(explode_records(valid))
         merge_by_source_file(new_events, status.select("key"), dest)
     finally:
-        decoded.unpersist()
+        _remove_own(spark, decoded_path)
     if status_path is not None:
-        (
-            status.withColumn("run_time", F.current_timestamp())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("folder_day")
-            .parquet(status_path)
-        )
+        merge_status(status, status_path)
     if report_path is not None:
         write_report_from_status(status, report_path)
     return status
@@ -229,18 +284,21 @@ def ingest_new_files(files: DataFrame, inventory: DataFrame, dest: str,
     new_keys = files.select("key").join(already_processed(files, inventory), "key", "left_anti")
     new_files = files.join(new_keys, "key", "left_semi")
     # One decode serves both the status rows and the events.
-    decoded = decode_envelopes(new_files, chunk=RECORDS_PER_ROW).persist(StorageLevel.DISK_ONLY)
+    decoded_path = scratch_path(spark, "ingest-decoded")
+    decode_envelopes(new_files, chunk=RECORDS_PER_ROW).write.parquet(decoded_path)
+    decoded = spark.read.schema(ENVELOPE_SCHEMA).parquet(decoded_path)
     try:
         stage_path = scratch_path(spark, "incremental-status")
         statuses = decoded.groupBy("key").agg(F.first("status").alias("status"), F.first("record_count").alias("record_count"))
+        statuses = statuses.withColumn("folder_day", log_key_parts(F.col("key"))[2])
         statuses.write.mode("overwrite").parquet(stage_path)
         status = spark.read.parquet(stage_path)
         new_events = events_from_records(explode_records(decoded.where(F.col("status") == "ok")))
         merge_by_source_file(new_events, status.select("key"), dest)
     finally:
-        decoded.unpersist()
+        _remove_own(spark, decoded_path)
     if status_path is not None:
-        status.withColumn("run_time", F.current_timestamp()).write.mode("append").parquet(status_path)
+        merge_status(status, status_path)
     return status
 
 
@@ -251,48 +309,3 @@ def write_report_from_status(status: DataFrame, report_path: str) -> None:
     failures = status.where(F.col("stage").isNotNull()).select("key", "stage")
     failures.write.mode("overwrite").parquet(report_path.rstrip("/") + "_failed_files")
     report_document(status).coalesce(1).write.mode("overwrite").json(report_path)
-
-
-
-def upsert_events(new_events: DataFrame, handled_keys: DataFrame, dest: str, index: str,
-                  batch_id: int) -> None:
-    """Idempotent upsert by source file, cheap when nothing is replaced.
-
-    ``index`` is a small table of ``(source_file, event_date, batch_id)``
-    recording where each file's rows may live.  Index rows are written
-    *before* the events, so after any stop the index covers every row in the
-    table.  A batch whose files are all unknown to the index is appended as
-    is; a batch that repeats a file (a replay after a crash, or a file
-    delivered again) rewrites only the partitions the index names for those
-    files plus the new rows' partitions.
-    """
-    spark = new_events.sparkSession
-    new_events = new_events.select(*EVENT_COLUMNS)
-    keys = handled_keys.select(F.col("key").alias("source_file")).distinct()
-    prior = None
-    if path_exists(spark, index):
-        prior = spark.read.parquet(index).join(keys, "source_file", "left_semi")
-        prior_days = [r["event_date"] for r in prior.select("event_date").distinct().collect()]
-        replace = not prior.isEmpty()
-    else:
-        prior_days, replace = [], False
-    # Intent first: the dates this batch may write, for every handled file.
-    intents = new_events.select("source_file", "event_date").distinct().unionByName(
-        keys.select("source_file", F.lit(None).cast("date").alias("event_date"))
-    ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    intents.write.mode("append").parquet(index)
-    if not replace or not path_exists(spark, dest):
-        _write_events(new_events, dest, mode="append")
-        return
-    existing = spark.read.parquet(dest).select(*EVENT_COLUMNS)
-    new_days = new_events.select("event_date").distinct()
-    days = new_days.unionByName(
-        spark.createDataFrame([(d,) for d in prior_days if d is not None], "event_date date")
-    ).distinct()
-    in_days = existing["event_date"].eqNullSafe(days["event_date"])
-    kept = existing.join(days, in_days, "left_semi").join(keys, "source_file", "left_anti")
-    staging = scratch_path(spark, "upsert-stage")
-    _write_events(kept.unionByName(new_events), staging, mode="overwrite")
-    staged = spark.read.parquet(staging).select(*EVENT_COLUMNS)
-    _write_events(staged, dest, mode="overwrite", dynamic=True)
-    _remove_own(spark, staging)

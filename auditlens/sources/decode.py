@@ -180,26 +180,21 @@ def _text_batches(batches):
         )
 
 
+# Session setting: how many tasks decode a batch of log files.  Unset, files are decoded where they are scanned.
+DECODE_TASKS_SETTING = "spark.auditlens.decode.tasks"
+
+
 def spread_files(files: DataFrame) -> DataFrame:
-    """Give the per-file decode enough tasks.
-
-    A table of log files stored as one large row group scans as a single
-    partition, which would serialise all decoding onto one core.  When the
-    scan yields fewer partitions than the target - the cluster's cores, but
-    no more than ``spark.sql.shuffle.partitions`` - the (still compressed)
-    files are spread round-robin; a large table keeps its scan partitioning
-    and adds no shuffle.
+    """Deal the (still compressed) files to as many tasks as the session asks for.
+
+    A table stored as one large row group scans as a single partition, which
+    would leave all decoding to one core; setting ``DECODE_TASKS_SETTING``
+    spreads it.  Large tables scan in parallel anyway and need no setting.
     """
-    if files.isStreaming:
+    tasks = files.sparkSession.conf.get(DECODE_TASKS_SETTING, None)
+    if tasks is None or files.isStreaming:
         return files
-    spark = files.sparkSession
-    target = min(
-        spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
-    )
-    if files.rdd.getNumPartitions() < target:
-        return files.repartition(target)
-    return files
+    return files.repartition(int(tasks))
 
 
 def decode_envelopes(files: DataFrame, carry: tuple[str, ...] = (), chunk: int | None = None) -> DataFrame:

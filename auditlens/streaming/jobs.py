@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from auditlens.functions.identity import identity, response_error_code
 from auditlens.operators.investigations import login_or_error
-from auditlens.plans.ingest import upsert_events
+from auditlens.plans.ingest import merge_by_source_file
 from auditlens.session import path_exists
 from auditlens.sources.decode import decode_envelopes
 from auditlens.sources.events import RECORDS_PER_ROW, events, events_from_records, explode_records
@@ -72,8 +72,6 @@ def stream_ingest(spark: SparkSession, landing: str, dest: str, quarantine: str,
     replay) and the events of valid files are upserted by source file, so a
     restart or a file delivered again leaves the same table.
     """
-    index = dest.rstrip("/") + "_file_index"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = latest_delivery(batch)
         env = decode_envelopes(files, chunk=RECORDS_PER_ROW).persist()
@@ -85,7 +83,7 @@ def stream_ingest(spark: SparkSession, landing: str, dest: str, quarantine: str,
                 .parquet(f"{quarantine.rstrip('/')}/batch_id={batch_id}")
             )
             new_events = events_from_records(explode_records(env.where(F.col("status") == "ok")))
-            upsert_events(new_events, env.select("key"), dest, index, batch_id)
+            merge_by_source_file(new_events, env.select("key"), dest)
         finally:
             env.unpersist()
 

@@ -179,3 +179,77 @@ def test_jobs_read_ingested_table_when_configured(spark, scratch):
         assert sorted(map(tuple, df.collect())) == raw
     finally:
         spark.conf.unset(jobs.EVENTS_TABLE_SETTING)
+
+
+def _event_file(records):
+    return gzip.compress(json.dumps({"Records": records}).encode())
+
+
+def _log_key(account, day, name):
+    # Made-up accounts and files.
+    return f"AWSLogs/{account}/CloudTrail/us-east-1/{day.replace('-', '/')}/{account}_CloudTrail_us-east-1_{name}.json.gz"
+
+
+def _landed(spark, rows):
+    now = dt.datetime(2026, 3, 9)
+    files = spark.createDataFrame([(k, len(c), now, c) for k, c in rows], "key string, size long, last_modified timestamp, content binary")
+    return files, files.select("key", "size", F.lit('"x"').alias("etag"), "last_modified")
+
+
+def _ids(spark, dest):
+    return sorted(r["eventID"] for r in I.read_events(spark, dest).collect())
+
+
+def test_ingest_restarts_after_any_stop_and_keeps_other_files(spark, scratch, monkeypatch):
+    first = _log_key("111111111111", "2026-03-01", "a")
+    other = _log_key("222222222222", "2026-03-01", "b")
+    event = {"eventTime": "2026-03-01T10:00:00Z", "eventName": "ListThings"}
+    dest, status = os.path.join(scratch, "events"), os.path.join(scratch, "status")
+    os.makedirs(os.path.join(dest, "_temporary", "0"))  # what a stopped first write leaves
+    both, listing = _landed(spark, [(first, _event_file([event | {"eventID": "a1"}])), (other, _event_file([event | {"eventID": "b1"}]))])
+    I.ingest_archive(listing.where(F.col("key") == first), both, dest, "2026-03-01", status_path=status)
+    before = set(glob.glob(f"{dest}/event_date=*/*.parquet"))
+    I.ingest_archive(listing.where(F.col("key") == other), both, dest, "2026-03-01", status_path=status)
+    assert _ids(spark, dest) == ["a1", "b1"]
+    assert before <= set(glob.glob(f"{dest}/event_date=*/*.parquet"))  # new files are appended
+    assert spark.read.parquet(status).count() == 2
+
+    # Stopped in the middle of the swap: the day is gone, and the next run brings it back.
+    again, _ = _landed(spark, [(first, _event_file([event | {"eventID": "a2"}]))])
+    write = I._write_events
+
+    def stopped(rows, path, mode, dynamic=False):
+        if dynamic:
+            for file in glob.glob(f"{dest}/event_date=2026-03-01/*.parquet"):
+                os.remove(file)
+            raise RuntimeError("stopped")
+        write(rows, path, mode, dynamic)
+
+    monkeypatch.setattr(I, "_write_events", stopped)
+    events = I.events_of_valid_files(again)
+    with pytest.raises(RuntimeError):
+        I.merge_by_source_file(events, again.select("key"), dest)
+    monkeypatch.undo()
+    I.merge_by_source_file(events, again.select("key"), dest)
+    assert _ids(spark, dest) == ["a2", "b1"]
+
+    # A file that became invalid loses its rows, also when it was alone on its day.
+    I.merge_by_source_file(events.limit(0), both.select("key"), dest)
+    assert _ids(spark, dest) == []
+
+
+def test_empty_range_gives_an_empty_table(spark, scratch):
+    files, listing = _landed(spark, [(_log_key("111111111111", "2026-03-01", "a"), _event_file([]))])
+    dest = os.path.join(scratch, "events")
+    I.ingest_archive(listing, files, dest, "2027-01-01")
+    assert _ids(spark, dest) == []
+
+
+def test_merge_reads_only_the_touched_days(spark, scratch):
+    event = {"eventTime": "2026-03-01T10:00:00Z", "eventID": "a1"}
+    files, listing = _landed(spark, [(_log_key("111111111111", "2026-03-01", "a"), _event_file([event]))])
+    dest = os.path.join(scratch, "events")
+    I.ingest_archive(listing, files, dest, "2026-03-01")
+    plan = I.read_events(spark, dest).where(I._in_days({dt.date(2026, 3, 2), None}))
+    filters = plan._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1]
+    assert "event_date" in filters.split("]")[0]
