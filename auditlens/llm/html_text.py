@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from auditlens.llm.frames import whole_text
 from auditlens.session import cut_lineage
 
+SALTS = 64
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th figcaption caption summary".split())
 BLOCKS = PROSE | frozenset(
@@ -222,6 +224,9 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
                 texts.append(main_text(root, known))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    joined = rows.withColumn("host", host).join(templates, "host", "left").select("page_id", "url", "html", "template")
+    # One host may hold a third of all pages, so its pages are dealt to SALTS tasks and its template to each.
+    salted = templates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = rows.withColumns({"host": host, "salt": F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int")})
+    joined = dealt.join(salted, ["host", "salt"], "left").select("page_id", "url", "html", "template")
     texts = joined.mapInArrow(extract, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
