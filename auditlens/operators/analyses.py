@@ -261,7 +261,9 @@ def _sectioned(matched: DataFrame, in_range: Column, breakdowns: dict[str, str],
         item = entry(section, F.col(col), F.col("__n"), F.col("__first"), F.col("__last"))
         choice = choice.when((F.col("__gid") == gid) & keep, F.array(item))
     out = agg.select(F.explode(choice).alias("e")).select("e.*")
-    by_count = Window.partitionBy("section").orderBy(F.col("value").desc(), F.col("item").asc())
+    # Only actions are ranked; every other row is a window of its own, however many addresses there are.
+    own = F.when(F.col("section") != "top_action", F.col("item"))
+    by_count = Window.partitionBy("section", own).orderBy(F.col("value").desc(), F.col("item").asc())
     ranked = out.withColumn("__rank", F.when(F.col("section") == "top_action", F.row_number().over(by_count)))
     return ranked.where(F.col("__rank").isNull() | (F.col("__rank") <= top_n)).select(*_SECTION_SCHEMA)
 

@@ -2,20 +2,19 @@
 
 Distinct counts use mergeable HLL sketches (exact while a sketch is still in
 its small list mode), quantiles use Spark's approximate percentile with a
-fixed accuracy, and heavy hitters use Misra-Gries summaries built per
-partition and merged by a small aggregation.  Exact event counts stay exact.
+fixed accuracy, and heavy hitters use its frequent-items sketch.  Exact event
+counts stay exact.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-import pyarrow as pa
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.functions.identity import identity
 from auditlens.functions.times import epoch_seconds_ntz
-from auditlens.session import cut_lineage
 
 # log2 of the HLL register count: 2^14 registers give ~0.8% standard error.
 HLL_LG_K = 14
@@ -48,63 +47,26 @@ def approx_overview(ev: DataFrame) -> DataFrame:
     )
 
 
-_SUMMARY_ARROW = pa.schema([("item", pa.string()), ("count", pa.int64()), ("is_total", pa.bool_())])
-
-
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary over Arrow batches.
-
-    Each batch is counted with a vectorised ``value_counts`` and merged into
-    at most ``counters`` counters; when more survive, the (counters+1)-th
-    largest count is subtracted from all and non-positive ones are dropped.
-    Every estimate undercounts by at most n/(counters+1).  A final row
-    carries the partition's item total.
-    """
-
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch.column(0).to_pandas().dropna()
-            total += len(values)
-            if values.empty:
-                continue
-            summary = summary.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        items = [str(i) for i in summary.index] + [None]
-        counts = [int(c) for c in summary.values] + [total]
-        flags = [False] * len(summary) + [True]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(items, pa.string()), pa.array(counts, pa.int64()), pa.array(flags, pa.bool_())],
-            schema=_SUMMARY_ARROW,
-        )
-
-    return run
-
-
 def approx_top_addresses(ev: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
     """Addresses holding more than ``share`` of all addressed events.
 
-    One pass builds a Misra-Gries summary per partition with enough counters
-    that the merged undercount stays below ``error`` times the number of
-    events; merging is a small sum by address.  Reported addresses have an
-    estimate of at least ``share`` minus a quarter-share margin, so every
-    true heavy hitter appears and none below half the share can.
+    One aggregation builds frequent-item sketches on the map side and merges
+    them.  They track enough items that an estimate is off by less than
+    ``error`` times the number of events.  Reported addresses have an estimate
+    of at least three quarters of ``share``, so every true heavy hitter
+    appears and none below half the share can.
     """
-    counters = int(1.0 / error) + 1
-    items = ev.select(F.col("sourceIPAddress").alias("item"))
-    summaries = items.mapInArrow(_misra_gries(counters), "item string, count bigint, is_total boolean")
-    # The merged summary is small (at most the counters of each partition);
-    # materialising it lets the total and the cut read it without a second
-    # pass over the archive.
-    merged = cut_lineage(summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count")))
-    total = merged.where(F.col("is_total")).select(F.sum("count")).scalar()
-    floor = total * F.lit(share * 0.75)
+    # The sketch is off by at most 3.5 events in as many as it tracks; fewer
+    # than 2 / share addresses can reach the cut.
+    tracked, most = math.ceil(3.5 / error), math.ceil(2 / share)
+    found = ev.where(F.col("sourceIPAddress").isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(sourceIPAddress, {most}, {tracked})").alias("top"),
+    )
     return (
-        merged.where(~F.col("is_total") & (F.col("count") >= floor))
-        .select(F.col("item").alias("sourceIPAddress"), F.col("count").alias("event_count"))
+        found.select("total", F.inline("top").alias("sourceIPAddress", "event_count"))
+        .where(F.col("event_count") >= F.col("total") * F.lit(share * 0.75))
+        .select("sourceIPAddress", "event_count")
         .orderBy(F.col("event_count").desc(), "sourceIPAddress")
     )
 

@@ -142,8 +142,9 @@ def hourly_volume_forecast(ev: DataFrame, lookback_days: int = 7, burst_sigmas:
                            min_expected: float = 1.0) -> DataFrame:
     """Expected events per service and UTC hour, with gaps and bursts flagged.
 
-    Each service's hours are filled from its first to its last active hour
-    (a generator per service, so silent hours are explicit zeros).  The
+    Each service's hours are filled from its first to its last active hour, so
+    silent hours are explicit zeros; they are made month by month, so no row
+    grows with a span that one absurd event time stretches.  The
     forecast for an hour is the mean of the same hour of day over the
     previous ``lookback_days`` days; a gap is a silent hour whose forecast is
     at least ``min_expected``; a burst exceeds the forecast by more than
@@ -155,10 +156,11 @@ def hourly_volume_forecast(ev: DataFrame, lookback_days: int = 7, burst_sigmas:
     # and the fill both read the aggregate, not the archive.
     counts = cut_lineage(rows.groupBy("eventSource", hour.alias("hour")).agg(F.count(F.lit(1)).alias("events")))
     spans = counts.groupBy("eventSource").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    grid = spans.select(
-        "eventSource",
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"),
-    )
+    first_month, last_month = F.date_trunc("month", "lo"), F.date_trunc("month", "hi")
+    months = spans.withColumn("month", F.explode(F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))))
+    month_end = F.col("month") + F.expr("INTERVAL 1 MONTH") - F.expr("INTERVAL 1 HOUR")
+    hours = F.sequence(F.greatest("lo", "month"), F.least(F.col("hi"), month_end), F.expr("INTERVAL 1 HOUR"))
+    grid = months.select("eventSource", F.explode(hours).alias("hour"))
     # Null-safe: events without a service have a forecast of their own.
     seen = counts.select(F.col("eventSource").alias("service"), F.col("hour").alias("at"), "events")
     match = grid["eventSource"].eqNullSafe(seen["service"]) & (grid["hour"] == seen["at"])

@@ -240,18 +240,21 @@ def integrity_report_from_outcomes(out: DataFrame) -> DataFrame:
     )
 
 
-def integrity_document(objects: DataFrame, files: DataFrame) -> DataFrame:
-    """The report row with the sorted failed keys of each stage embedded.
+# The failed-key lists of a report, by the stage whose failures they hold.
+FAILURE_LISTS = {
+    "failed_downloads": "download",
+    "failed_decompressions": "decompression",
+    "failed_validations": "validation",
+}
 
-    The lists are built by one aggregation; the full failure table
-    (:func:`failed_files`) is the scalable form and is written beside the
-    report by the ingest job.
-    """
-    return document_from_outcomes(file_outcomes(objects, files))
 
+def document_from_outcomes(out: DataFrame, list_keys: bool = False) -> DataFrame:
+    """The integrity report row from per-file outcomes (see :func:`file_outcomes`).
 
-def document_from_outcomes(out: DataFrame) -> DataFrame:
-    """The integrity report row from per-file outcomes (see :func:`file_outcomes`)."""
+    ``list_keys`` embeds the sorted failed keys of each stage.  One row then
+    holds them all, so for large archives read the failure table instead
+    (:func:`failed_files`), which is written beside every report.
+    """
 
     def keys_at(stage: str) -> Column:
         return F.array_sort(
@@ -266,18 +269,15 @@ def document_from_outcomes(out: DataFrame) -> DataFrame:
         F.count_if("size_ok").alias("downloaded_files"),
         F.count_if("decompressed").alias("decompressed_files"),
         F.count_if("json_valid").alias("validated_json_files"),
-        keys_at("download").alias("failed_downloads"),
-        keys_at("decompression").alias("failed_decompressions"),
-        keys_at("validation").alias("failed_validations"),
+        *[keys_at(stage).alias(name) for name, stage in FAILURE_LISTS.items() if list_keys],
     )
     rate = _rate(F.col("validated_json_files"), F.col("total_s3_files"))
     return agg.select(
         F.current_timestamp().alias("report_time"),
         "total_s3_files", "downloaded_files", "decompressed_files", "validated_json_files",
-        "failed_downloads", "failed_decompressions", "failed_validations",
+        *[name for name in FAILURE_LISTS if list_keys],
         rate.alias("success_rate"), _status_word(rate).alias("status"),
-        (F.size("failed_downloads") + F.size("failed_decompressions")
-         + F.size("failed_validations")).cast("bigint").alias("issues_found"),
+        (F.col("total_s3_files") - F.col("validated_json_files")).alias("issues_found"),
     )
 
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 import functools
 import gzip
 import json
+import re
+import uuid
 import zlib
 
 import pyarrow as pa
@@ -41,10 +43,26 @@ _TEXT_ARROW = pa.schema(
 )
 
 
+# Begins the text of a number until its record is written again.  It is random,
+# so no log text holds it.
+_NUMBER_MARK = uuid.uuid4().hex
+_MARKED_NUMBER = re.compile(f'"{_NUMBER_MARK}([^"]*)"')
+
+
 def _reject_constant(name: str):
     raise ValueError(f"non-standard JSON constant {name}")
 
 
+def _whole_number(text: str) -> int | str:
+    return int(text) if len(text) < 19 and text != "-0" else _NUMBER_MARK + text
+
+
+def _parse(text: str):
+    # Numbers that Python would round or rewrite stay marked text, for _compact.
+    return json.loads(text, parse_constant=_reject_constant, parse_float=_NUMBER_MARK.__add__,
+                      parse_int=_whole_number)
+
+
 def decompress_text(content: bytes | None) -> str | None:
     """Decode one or more complete gzip members as UTF-8; None when that fails.
 
@@ -66,14 +84,14 @@ def parse_envelope(content: bytes | None) -> tuple[str, list | None]:
     """Classify one log file by the first envelope check it fails.
 
     Returns ``(status, records)``; ``records`` is the ``Records`` list when
-    the status is ``ok``.  A repeated key inside an object keeps its last
-    occurrence, as the standard parser does.
+    the status is ``ok``, to be written by ``_compact``.  A repeated key inside
+    an object keeps its last occurrence, as the standard parser does.
     """
     text = decompress_text(content)
     if text is None:
         return "unreadable", None
     try:
-        doc = json.loads(text, parse_constant=_reject_constant)
+        doc = _parse(text)
     except (ValueError, RecursionError):
         return "invalid_json", None
     if not isinstance(doc, dict):
@@ -86,9 +104,11 @@ def parse_envelope(content: bytes | None) -> tuple[str, list | None]:
     return "ok", records
 
 
-def _compact(value) -> str:
-    # Compact text in the record's own key order; a repeated key appears once.
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+def _compact(value, ensure_ascii: bool = False) -> str:
+    # Compact text in the record's own key order, numbers as they were read; a
+    # repeated key appears once.
+    text = json.dumps(value, separators=(",", ":"), ensure_ascii=ensure_ascii)
+    return _MARKED_NUMBER.sub(r"\1", text) if _NUMBER_MARK in text else text
 
 
 def _records_array(rows: list) -> pa.Array:
@@ -100,7 +120,7 @@ def _records_array(rows: list) -> pa.Array:
         fixed = [
             None
             if recs is None
-            else [json.dumps(json.loads(r), separators=(",", ":")) for r in recs]
+            else [_compact(_parse(r), ensure_ascii=True) for r in recs]
             for recs in rows
         ]
         return pa.array(fixed, type=pa.list_(pa.string()))
@@ -167,17 +187,19 @@ def _envelope_batches(batches, keep_records: bool = True, carry: tuple[str, ...]
 
 
 def _text_batches(batches):
+    """Decompress Arrow batches of ``key, content``; output is flushed by size, as for envelopes."""
+    rows: list[dict] = []
+    buffered = 0
     for batch in batches:
-        keys = batch.column("key").to_pylist()
-        texts = [decompress_text(c) for c in batch.column("content").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(keys, type=pa.string()),
-                pa.array([t is not None for t in texts], type=pa.bool_()),
-                pa.array(texts, type=pa.string()),
-            ],
-            schema=_TEXT_ARROW,
-        )
+        for key, content in zip(batch.column("key").to_pylist(), batch.column("content").to_pylist()):
+            text = decompress_text(content)
+            rows.append({"key": key, "decompressed": text is not None, "text": text})
+            buffered += len(text or "")
+            if buffered >= _FLUSH_CHARS:
+                yield pa.RecordBatch.from_pylist(rows, schema=_TEXT_ARROW)
+                rows, buffered = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, schema=_TEXT_ARROW)
 
 
 # Session setting: how many tasks decode a batch of log files.  Unset, files are decoded where they are scanned.

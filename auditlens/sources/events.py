@@ -104,11 +104,10 @@ def events(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return events_from_records(explode_records(env, keep), keep)
 
 
-def audit_view(files: DataFrame, view_name: str = DEFAULT_VIEW) -> DataFrame:
-    """Build the event frame and register it as a replaceable temp view."""
-    ev = events(files)
+def audit_view(ev: DataFrame, view_name: str = DEFAULT_VIEW) -> DataFrame:
+    """Register the event frame as a replaceable temp view, with the SQL helpers."""
     ev.createOrReplaceTempView(view_name)
-    register_sql_helpers(files.sparkSession)
+    register_sql_helpers(ev.sparkSession)
     return ev
 
 
@@ -135,11 +134,12 @@ def run_sql(spark: SparkSession, sql: str, args: dict | None = None) -> DataFram
     return spark.sql(sql, args=args or {})
 
 
-def typed_events(ev: DataFrame, table_name: str | None = None) -> DataFrame:
+def typed_events(ev: DataFrame, table_name: str | None = None, path: str | None = None) -> DataFrame:
     """The 17 declared fields with ``eventTime`` as a UTC ``TIMESTAMP_NTZ``.
 
     With ``table_name`` the result is saved as that table only when the table
-    does not exist yet; an existing table is never overwritten.
+    does not exist yet; an existing table is never overwritten.  ``path``
+    places a new table's files outside the warehouse.
     """
     cols = [
         F.col("event_ts").alias("eventTime") if name == "eventTime" else F.col(name)
@@ -147,7 +147,8 @@ def typed_events(ev: DataFrame, table_name: str | None = None) -> DataFrame:
     ]
     typed = ev.select(*cols, "source_file", "record_index")
     if table_name is not None:
-        typed.write.mode("ignore").saveAsTable(table_name)
+        place = {} if path is None else {"path": path}
+        typed.write.mode("ignore").saveAsTable(table_name, **place)
     return typed
 
 

@@ -48,3 +48,26 @@ def test_forecast_counts_events_without_a_service(spark):
     ev = _events(spark, [{"event_ts": at}, {"event_ts": at}, {"event_ts": at, "eventSource": "s"}])
     found = behaviour.hourly_volume_forecast(ev).where(F.col("eventSource").isNull()).collect()
     assert [row["events"] for row in found] == [2]
+
+
+def test_forecast_spans_a_far_event_time_without_one_huge_row(spark):
+    ev = _events(spark, [{"event_ts": dt.datetime(2026, 3, 1, 10), "eventSource": "s"},
+                         {"event_ts": dt.datetime(2036, 3, 1, 9), "eventSource": "s"}])
+    forecast = behaviour.hourly_volume_forecast(ev)
+    hours = int((dt.datetime(2036, 3, 1, 9) - dt.datetime(2026, 3, 1, 10)).total_seconds() // 3600) + 1
+    assert forecast.agg(F.count("hour"), F.count_distinct("hour"), F.sum("events")).first() == (hours, hours, 2)
+
+
+def test_top_addresses_without_events(spark):
+    assert approx.approx_top_addresses(_events(spark, [])).collect() == []
+    assert approx.approx_top_addresses(_events(spark, [{"eventName": "Get"}])).collect() == []
+
+
+def test_records_keep_the_text_of_their_numbers(spark):
+    numbers = ["0.12345678901234567890123", "1e999", "-0", "1.50", "123456789012345678901234567890", "7"]
+    record = '{"n":[' + ",".join(numbers) + '],"s":"1.50"}'
+    surrogate = '{"n":1.50,"s":"\\ud800"}'
+    for text in (record, surrogate):
+        content = gzip.compress(('{"Records": [' + text + "]}").encode())
+        files = spark.createDataFrame([("k", content)], "key string, content binary")
+        assert decode_envelopes(files).first()["records"] == [text]

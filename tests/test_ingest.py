@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 import brute
 from conftest import data_dir
 from auditlens.plans import ingest as I
+from auditlens.plans import jobs
 from auditlens.plans import reports as P
 from auditlens.schema import EVENT_COLUMNS
 from auditlens.sources import events as E
@@ -149,6 +150,14 @@ def test_typed_table_created_only_when_absent(spark, scratch):
     assert dict(spark.table(name).dtypes)["eventTime"] == "timestamp_ntz"
 
 
+def test_typed_events_job_creates_its_table_once(spark):
+    name = f"typed_{os.getpid()}"
+    first = jobs.typed_events(spark, data_dir("sf0.001"), name).count()
+    assert spark.table(name).count() == first > 0
+    assert jobs.typed_events(spark, data_dir("odd"), name).count() != first
+    assert spark.table(name).count() == first
+
+
 @pytest.mark.parametrize("folder", ["sf0.001"])
 def test_load_events_from_processed_table(spark, scratch, folder):
     objects, files = tables(spark, folder)
