@@ -52,3 +52,8 @@ def response_error_code() -> Column:
 def record_error_code() -> Column:
     """The record's top-level ``errorCode`` (not part of the 17 fields)."""
     return F.get_json_object(F.col("raw_record"), "$.errorCode")
+
+
+def error_code() -> Column:
+    """The record's own error code, or else the one in its response."""
+    return F.coalesce(record_error_code(), response_error_code())

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.functions.identity import identity, principal
+from auditlens.functions.identity import error_code, identity, principal
 from auditlens.functions.times import date_bounds
 from auditlens.operators import investigations as inv
 from auditlens.sources.archive import log_key_parts
@@ -111,11 +111,9 @@ def logging_tampering(ev: DataFrame, event_names=LOGGING_TAMPER_EVENTS) -> DataF
     Every attempt is kept, successful or not; ``errorCode`` tells which
     failed (top-level or in the response).
     """
-    from auditlens.functions.identity import record_error_code, response_error_code
-
     rows = identity(ev).where(F.col("eventName").isin(*event_names))
     return inv.newest_first(
-        rows.withColumn("errorCode", F.coalesce(record_error_code(), response_error_code()))
+        rows.withColumn("errorCode", error_code())
     ).select(
         "eventTime", "eventName", "eventSource", "userType", "userName", "userArn",
         "sourceIPAddress", "awsRegion", "errorCode", "eventID", "source_file", "record_index",
@@ -180,9 +178,7 @@ def error_hotspots(ev: DataFrame, min_errors: int = 5) -> DataFrame:
     over calls, and ``access_denied`` counts the AccessDenied family, the
     usual sign of permission probing.
     """
-    from auditlens.functions.identity import record_error_code, response_error_code
-
-    code = F.coalesce(record_error_code(), response_error_code())
+    code = error_code()
     rows = identity(ev).withColumn("principal", principal()).withColumn("__code", code)
     grouped = rows.groupBy("principal", "eventName").agg(
         F.count(F.lit(1)).alias("calls"),

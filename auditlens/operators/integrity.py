@@ -116,23 +116,12 @@ def _raw_copies(inventory: DataFrame) -> DataFrame:
     return raw.select(F.substring("key", len("raw/") + 1, 1 << 30).alias("key")).distinct()
 
 
-def processed_source_key(col: Column) -> Column:
-    """Map a processed key back to its log key.
-
-    Drops ``processed/``, then turns a final ``.json.json`` into ``.json.gz``
-    or else a final ``.json`` into ``.gz`` (suffix only).
-    """
-    rest = F.substring(col, len("processed/") + 1, 1 << 30)
-    return (
-        F.when(rest.endswith(".json.json"), F.regexp_replace(rest, r"\.json\.json\z", ".json.gz"))
-        .when(rest.endswith(".json"), F.regexp_replace(rest, r"\.json\z", ".gz"))
-        .otherwise(rest)
-    )
-
-
 def _processed_copies(inventory: DataFrame) -> DataFrame:
-    proc = inventory.where(F.col("key").startswith("processed/"))
-    return proc.groupBy(processed_source_key(F.col("key")).alias("key")).agg(
+    """Log keys that have a processed copy: ``x.json.gz`` may lie there as ``x.json.json`` or as ``x.json``."""
+    rest = F.substring("key", len("processed/") + 1, 1 << 30)
+    log_keys = F.array(F.regexp_replace(rest, r"\.json\z", ".gz"), F.concat(rest, F.lit(".gz")))
+    proc = inventory.where(F.col("key").startswith("processed/") & F.col("key").endswith(".json"))
+    return proc.select(F.explode(log_keys).alias("key"), "size").groupBy("key").agg(
         F.max((F.col("size") > 0).cast("int")).alias("__nonempty")
     )
 
@@ -340,10 +329,8 @@ WITH m AS (
 raw_copies AS (SELECT DISTINCT substr(key, 5) AS key FROM zone_inventory WHERE starts_with(key, 'raw/')),
 proc_copies AS (
   SELECT k AS key, bool_or(size > 0) AS nonempty FROM (
-    SELECT CASE WHEN ends_with(r, '.json.json') THEN substr(r, 1, length(r) - 10) || '.json.gz'
-                WHEN ends_with(r, '.json') THEN substr(r, 1, length(r) - 5) || '.gz'
-                ELSE r END AS k, size
-    FROM (SELECT substr(key, 11) AS r, size FROM zone_inventory WHERE starts_with(key, 'processed/'))
+    SELECT unnest([substr(r, 1, length(r) - 5) || '.gz', r || '.gz']) AS k, size
+    FROM (SELECT substr(key, 11) AS r, size FROM zone_inventory WHERE starts_with(key, 'processed/') AND ends_with(key, '.json'))
   ) GROUP BY k
 ),
 reached AS (

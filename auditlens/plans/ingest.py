@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from auditlens.functions.times import date_bounds
 from auditlens.operators.integrity import file_outcomes
@@ -153,6 +154,31 @@ def _finish_swaps(spark: SparkSession, dest: str) -> None:
         _record_swap(spark, swap["staging"], set(swap["days"]), True, dest)
 
 
+def deduplicate_events(ev: DataFrame) -> DataFrame:
+    """Each delivered event once: the event columns and ``copies``, the number of deliveries.
+
+    Events with the same ``eventID`` are copies, whatever else differs; the one
+    from the earliest file stays (by ``last_modified`` where the frame has it,
+    then by file and position).  Events without an id are never copies.  Copies
+    are reduced before the shuffle, so an id delivered very often costs no more
+    than others.
+    """
+    order = [name for name in ("last_modified", "source_file", "record_index") if name in ev.columns]
+    without_id = F.when(F.col("eventID").isNull(), F.struct("source_file", "record_index"))
+    return (
+        ev.groupBy("eventID", without_id.alias("own"))
+        .agg(F.min_by(F.struct(*EVENT_COLUMNS), F.struct(*order)).alias("kept"), F.count(F.lit(1)).alias("copies"))
+        .select("kept.*", "copies")
+    )
+
+
+def write_unique_events(ev: DataFrame, dest: str) -> DataFrame:
+    """Write :func:`deduplicate_events` as a new table partitioned by day, and return it."""
+    # Days are brought together for the write, and busy days are split again.
+    _write_events(deduplicate_events(ev).hint("rebalance", "event_date"), dest, mode="errorifexists")
+    return ev.sparkSession.read.schema(T.StructType([*EVENT_SCHEMA.fields, T.StructField("copies", T.LongType())])).parquet(dest)
+
+
 def merge_status(status: DataFrame, status_path: str) -> None:
     """Write per-file status rows, replacing earlier rows of the same keys and keeping all others."""
     spark = status.sparkSession

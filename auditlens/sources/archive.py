@@ -26,11 +26,17 @@ TABLE_SCHEMAS = {
     "log_files": "key string, size bigint, last_modified timestamp, content binary",
     "log_objects": "key string, size bigint, etag string, last_modified timestamp",
     "zone_inventory": "key string, size bigint, last_modified timestamp, storage_class string",
+    "signin_files": "key string, size bigint, last_modified timestamp, content binary",
 }
 
 
+def bucket_folder(place: str) -> str:
+    """The folder a bucket's ARN names; any other path or URI stays as it is."""
+    return f"s3a://{place.rsplit(':::', 1)[1]}" if place.startswith("arn:") else place
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A Parquet table stored as ``<folder>/<name>.parquet``.
+    """A Parquet table stored as ``<folder>/<name>.parquet``; the folder may be a bucket's ARN.
 
     The archive tables are read with their known schema, so no job is spent
     inferring it from file footers.
@@ -38,7 +44,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reader = spark.read
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return reader.parquet(f"{bucket_folder(folder).rstrip('/')}/{name}.parquet")
 
 
 def archive_files(spark: SparkSession, root: str, pattern: str = "*.gz") -> DataFrame:
@@ -48,7 +54,7 @@ def archive_files(spark: SparkSession, root: str, pattern: str = "*.gz") -> Data
     the same keys.  ``binaryFile`` skips zero-byte files and names starting
     with ``_`` or ``.``; reconcile against a listing to see those.
     """
-    root_uri = root.rstrip("/") + "/"
+    root_uri = bucket_folder(root).rstrip("/") + "/"
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
