@@ -24,7 +24,7 @@ from auditlens.sources.decode import decode_envelopes
 from auditlens.sources.events import RECORDS_PER_ROW, events_from_records, explode_records
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
+def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this run created."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -113,8 +113,8 @@ def merge_by_source_file(new_events: DataFrame, handled_keys: DataFrame, dest: s
         staging = scratch_path(spark, "ingest-stage")
         _write_events(kept.unionByName(new_rows), staging, mode="overwrite")
         _swap_in(spark, staging, days, dest)
-        _remove_own(spark, staging)
-    _remove_own(spark, incoming)
+        remove_own(spark, staging)
+    remove_own(spark, incoming)
 
 
 SWAP_SCHEMA = "staging string, days array<date>, done boolean"
@@ -191,7 +191,7 @@ def merge_status(status: DataFrame, status_path: str) -> None:
     spark.read.schema(new.schema).parquet(staging).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("folder_day").parquet(status_path)
-    _remove_own(spark, staging)
+    remove_own(spark, staging)
 
 
 def _write_events(ev: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
@@ -259,7 +259,7 @@ def ingest_archive(
         new_events = events_from_records(explode_records(valid))
         merge_by_source_file(new_events, status.select("key"), dest)
     finally:
-        _remove_own(spark, decoded_path)
+        remove_own(spark, decoded_path)
     if status_path is not None:
         merge_status(status, status_path)
     if report_path is not None:
@@ -322,7 +322,7 @@ def ingest_new_files(files: DataFrame, inventory: DataFrame, dest: str,
         new_events = events_from_records(explode_records(decoded.where(F.col("status") == "ok")))
         merge_by_source_file(new_events, status.select("key"), dest)
     finally:
-        _remove_own(spark, decoded_path)
+        remove_own(spark, decoded_path)
     if status_path is not None:
         merge_status(status, status_path)
     return status

@@ -9,7 +9,8 @@ left off:
 * ingest and validation use ``foreachBatch`` with writes keyed by batch id
   or merged by source file, so a replayed batch changes nothing;
 * usage, timeline and address totals are streaming aggregations whose state
-  lives in the state store, written out as a snapshot each trigger;
+  lives in the state store; each trigger writes only the totals it changed,
+  to a folder of its own, and readers take the latest total of each key;
 * sign-in alerts use the file sink, which commits each batch exactly once;
 * totals and alerts drop later deliveries of a file key they have already
   counted (one state row per key).
@@ -26,8 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from auditlens.functions.identity import identity, response_error_code
 from auditlens.operators.investigations import login_or_error
-from auditlens.plans.ingest import merge_by_source_file
-from auditlens.session import path_exists
+from auditlens.plans.ingest import merge_by_source_file, remove_own
+from auditlens.schema import ENVELOPE_SCHEMA
+from auditlens.session import path_exists, scratch_path
 from auditlens.sources.decode import decode_envelopes
 from auditlens.sources.events import RECORDS_PER_ROW, events, events_from_records, explode_records
 
@@ -73,8 +75,10 @@ def stream_ingest(spark: SparkSession, landing: str, dest: str, quarantine: str,
     restart or a file delivered again leaves the same table.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = latest_delivery(batch)
-        env = decode_envelopes(files, chunk=RECORDS_PER_ROW).persist()
+        # Decoded once, and kept in the shared folder, where it outlives a lost executor.
+        decoded = scratch_path(spark, "stream-decoded")
+        decode_envelopes(latest_delivery(batch), chunk=RECORDS_PER_ROW).write.parquet(decoded)
+        env = spark.read.schema(ENVELOPE_SCHEMA).parquet(decoded)
         try:
             (
                 env.where(F.col("status") != "ok")
@@ -85,7 +89,7 @@ def stream_ingest(spark: SparkSession, landing: str, dest: str, quarantine: str,
             new_events = events_from_records(explode_records(env.where(F.col("status") == "ok")))
             merge_by_source_file(new_events, env.select("key"), dest)
         finally:
-            env.unpersist()
+            remove_own(spark, decoded)
 
     files = arriving_files(spark, landing, max_files_per_trigger)
     return _start(files.writeStream.foreachBatch(handle), checkpoint, available_now)
@@ -102,14 +106,11 @@ def stream_envelope_validation(spark: SparkSession, landing: str, statuses: str,
         status = envelope_status(files).join(files.select("key", "last_modified"), "key").withColumn(
             "batch_id", F.lit(batch_id).cast("long")
         )
-        status = status.persist()
-        try:
-            status.write.mode("overwrite").parquet(f"{statuses.rstrip('/')}/batch_id={batch_id}")
-            status.where(F.col("status") != "ok").write.mode("overwrite").parquet(
-                f"{quarantine.rstrip('/')}/batch_id={batch_id}"
-            )
-        finally:
-            status.unpersist()
+        written = f"{statuses.rstrip('/')}/batch_id={batch_id}"
+        status.write.mode("overwrite").parquet(written)
+        spark.read.schema(status.schema).parquet(written).where(F.col("status") != "ok").write.mode("overwrite").parquet(
+            f"{quarantine.rstrip('/')}/batch_id={batch_id}"
+        )
 
     files = arriving_files(spark, landing, max_files_per_trigger)
     return _start(files.writeStream.foreachBatch(handle), checkpoint, available_now)
@@ -125,13 +126,20 @@ def current_statuses(spark: SparkSession, statuses: str) -> DataFrame:
 # ------------------------------------------------------------ running totals
 
 
-def _snapshot_writer(path: str):
-    def write(snapshot: DataFrame, batch_id: int) -> None:
-        snapshot.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(path)
+def _write_changes(path: str):
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
     return write
 
 
+def _latest_totals(spark: SparkSession, path: str, *keys: str) -> DataFrame:
+    # Counts only grow and time spans only widen, so the extremes are the latest totals.
+    changes = spark.read.parquet(path)
+    spans = {"events": F.max, "first_event": F.min, "last_event": F.max}
+    return changes.groupBy(*keys).agg(*[latest(name).alias(name) for name, latest in spans.items() if name in changes.columns])
+
+
 def stream_service_usage(spark: SparkSession, landing: str, state_table: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep per-service usage current as files arrive.
@@ -146,12 +154,12 @@ def stream_service_usage(spark: SparkSession, landing: str, state_table: str, ch
         F.min("event_ts").alias("first_event"),
         F.max("event_ts").alias("last_event"),
     )
-    writer = state.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(state_table))
+    writer = state.writeStream.outputMode("update").foreachBatch(_write_changes(state_table))
     return _start(writer, checkpoint, available_now)
 
 
 def service_usage_from_state(spark: SparkSession, state_table: str) -> DataFrame:
-    state = spark.read.parquet(state_table)
+    state = _latest_totals(spark, state_table, "eventSource", "eventName", "userName")
     out = state.groupBy("eventSource").agg(
         F.sum("events").alias("event_count"),
         F.count_distinct("eventName").alias("unique_events"),
@@ -170,12 +178,12 @@ def stream_hourly_timeline(spark: SparkSession, landing: str, state_table: str,
     state = ev.groupBy(
         "event_date", F.hour("event_ts").cast("int").alias("event_hour"), "eventSource"
     ).agg(F.count(F.lit(1)).alias("events"))
-    writer = state.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(state_table))
+    writer = state.writeStream.outputMode("update").foreachBatch(_write_changes(state_table))
     return _start(writer, checkpoint, available_now)
 
 
 def hourly_timeline_from_state(spark: SparkSession, state_table: str) -> DataFrame:
-    state = spark.read.parquet(state_table)
+    state = _latest_totals(spark, state_table, "event_date", "event_hour", "eventSource")
     out = state.groupBy("event_date", "event_hour").agg(
         F.sum("events").alias("event_count"),
         F.count_distinct("eventSource").alias("unique_services"),
@@ -208,16 +216,18 @@ def stream_address_alerts(spark: SparkSession, landing: str, state_table: str, a
     """Alert once when an address first exceeds the volume or region thresholds.
 
     State is one row per (address, region) with its count.  After each
-    trigger the totals per address are recomputed from the state snapshot;
+    trigger the totals per address are recomputed from the latest state;
     addresses over a threshold that have not alerted yet are appended to
     ``alerts`` (one folder per batch id, so a replay rewrites, never repeats).
     """
     ev = events(first_deliveries(arriving_files(spark, landing, max_files_per_trigger)))
     state = ev.groupBy("sourceIPAddress", "awsRegion").agg(F.count(F.lit(1)).alias("events"))
 
-    def handle(snapshot: DataFrame, batch_id: int) -> None:
-        snapshot.write.mode("overwrite").parquet(state_table)
-        totals = address_totals(spark.read.parquet(state_table))
+    write_changes = _write_changes(state_table)
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        write_changes(changed, batch_id)
+        totals = address_totals(spark, state_table)
         over = totals.where((F.col("event_count") > events_over) | (F.col("regions_accessed") > regions_over))
         fresh = over
         if path_exists(spark, alerts):
@@ -231,12 +241,12 @@ def stream_address_alerts(spark: SparkSession, landing: str, state_table: str, a
             f"{alerts.rstrip('/')}/batch_id={batch_id}"
         )
 
-    writer = state.writeStream.outputMode("complete").foreachBatch(handle)
+    writer = state.writeStream.outputMode("update").foreachBatch(handle)
     return _start(writer, checkpoint, available_now)
 
 
-def address_totals(state: DataFrame) -> DataFrame:
-    return state.groupBy("sourceIPAddress").agg(
+def address_totals(spark: SparkSession, state_table: str) -> DataFrame:
+    return _latest_totals(spark, state_table, "sourceIPAddress", "awsRegion").groupBy("sourceIPAddress").agg(
         F.sum("events").alias("event_count"),
         F.count_distinct("awsRegion").alias("regions_accessed"),
     )
@@ -244,7 +254,7 @@ def address_totals(state: DataFrame) -> DataFrame:
 
 def alerted_addresses(spark: SparkSession, state_table: str, alerts: str) -> DataFrame:
     """Alerted addresses with their final totals over the whole stream."""
-    totals = address_totals(spark.read.parquet(state_table))
+    totals = address_totals(spark, state_table)
     alerted = spark.read.parquet(alerts).select("sourceIPAddress").distinct()
     return totals.join(
         alerted, totals["sourceIPAddress"].eqNullSafe(alerted["sourceIPAddress"]), "left_semi"

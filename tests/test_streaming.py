@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
+import gzip
+import json
 import os
 
 import pytest
@@ -105,3 +108,20 @@ def test_stream_alerts(spark, scratch):
     got = sorted(((r[0], r[1], r[2]) for r in S.alerted_addresses(spark, state, addr_alerts).collect()), key=repr)
     want = jobs.anomalous_behavior(spark, data_dir(FOLDER)).select("sourceIPAddress", "event_count", "regions_accessed")
     assert got == sorted(((r[0], r[1], r[2]) for r in want.collect()), key=repr)
+
+
+def test_a_trigger_writes_only_the_totals_it_changes(spark, scratch):
+    landing, usage = os.path.join(scratch, "landing"), os.path.join(scratch, "usage")
+
+    def deliver(key, service):
+        body = gzip.compress(json.dumps({"Records": [{"eventSource": service, "eventName": "A"}]}).encode())
+        row = [(key, len(body), dt.datetime(2026, 3, 1), bytearray(body))]
+        spark.createDataFrame(row, S.LOG_FILE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        S.stream_service_usage(spark, landing, usage, os.path.join(scratch, "cp")).awaitTermination()
+
+    for key, service in (("1", "a"), ("2", "b"), ("3", "b")):
+        deliver(key, service)
+    written = spark.read.parquet(usage).where("events > 0").orderBy("batch_id").select("eventSource", "events").collect()
+    assert [tuple(r) for r in written] == [("a", 1), ("b", 1), ("b", 2)]
+    totals = S.service_usage_from_state(spark, usage).select("eventSource", "event_count").collect()
+    assert sorted(tuple(r) for r in totals) == [("a", 1), ("b", 2)]
