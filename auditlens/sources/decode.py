@@ -111,6 +111,12 @@ def _compact(value, ensure_ascii: bool = False) -> str:
     return _MARKED_NUMBER.sub(r"\1", text) if _NUMBER_MARK in text else text
 
 
+def _only(record, fields: tuple[str, ...] | None):
+    if fields is None or not isinstance(record, dict):
+        return record
+    return {name: record[name] for name in fields if name in record}
+
+
 def _records_array(rows: list) -> pa.Array:
     try:
         return pa.array(rows, type=pa.list_(pa.string()))
@@ -127,7 +133,7 @@ def _records_array(rows: list) -> pa.Array:
 
 
 def _envelope_batches(batches, keep_records: bool = True, carry: tuple[str, ...] = (),
-                      chunk: int | None = None):
+                      chunk: int | None = None, fields: tuple[str, ...] | None = None):
     """Decode Arrow batches of ``key, content`` (plus carried columns).
 
     One output row per file, or - with ``chunk`` - one row per run of at most
@@ -148,13 +154,13 @@ def _envelope_batches(batches, keep_records: bool = True, carry: tuple[str, ...]
             pa.array(rows["first_index"], type=pa.int32()),
             _records_array(rows["records"]),
         ]
-        fields = list(_ENVELOPE_ARROW)
+        columns = list(_ENVELOPE_ARROW)
         for name in carry:
             arrays.append(pa.array(carried[name], type=types[name]))
-            fields.append(pa.field(name, types[name]))
+            columns.append(pa.field(name, types[name]))
         for values in list(rows.values()) + list(carried.values()):
             values.clear()
-        return pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
+        return pa.RecordBatch.from_arrays(arrays, schema=pa.schema(columns))
 
     for batch in batches:
         extra = {name: batch.column(name).to_pylist() for name in carry}
@@ -167,7 +173,7 @@ def _envelope_batches(batches, keep_records: bool = True, carry: tuple[str, ...]
             if recs is None or not keep_records:
                 pieces = [(None, None)]
             else:
-                texts = [_compact(r) for r in recs]
+                texts = [_compact(_only(r, fields)) for r in recs]
                 step = chunk or max(len(texts), 1)
                 pieces = [(start, texts[start:start + step]) for start in range(0, max(len(texts), 1), step)]
             for first, texts in pieces:
@@ -219,7 +225,8 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition(int(tasks))
 
 
-def decode_envelopes(files: DataFrame, carry: tuple[str, ...] = (), chunk: int | None = None) -> DataFrame:
+def decode_envelopes(files: DataFrame, carry: tuple[str, ...] = (), chunk: int | None = None,
+                     fields: tuple[str, ...] | None = None) -> DataFrame:
     """One row per log file: ``key, status, record_count, records``.
 
     ``files`` needs ``key`` and ``content`` columns.  ``status`` is the first
@@ -230,16 +237,17 @@ def decode_envelopes(files: DataFrame, carry: tuple[str, ...] = (), chunk: int |
     file-level facts reach the records without a join.  With ``chunk``, a
     file's records come as several rows of at most ``chunk`` records each,
     ``first_index`` giving each row's offset, so no single row grows with the
-    size of one file.
+    size of one file.  With ``fields``, only these top-level fields of a record
+    are written out again, which saves most of the work where few are needed.
     """
     pairs = spread_files(files.select("key", "content", *carry))
     schema = T.StructType(
         list(ENVELOPE_SCHEMA.fields) + [files.schema[name] for name in carry]
     )
-    if not carry and chunk is None:
+    if not carry and chunk is None and fields is None:
         return pairs.mapInArrow(_envelope_batches, schema)
     return pairs.mapInArrow(
-        functools.partial(_envelope_batches, carry=tuple(carry), chunk=chunk), schema
+        functools.partial(_envelope_batches, carry=tuple(carry), chunk=chunk, fields=fields), schema
     )
 
 

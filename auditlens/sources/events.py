@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from auditlens.functions.times import EVENT_TIME_PATTERN, date_bounds
 from auditlens.schema import DECLARED_FIELDS, EVENT_COLUMNS, RECORD_TEXT_SCHEMA
@@ -69,7 +70,7 @@ def explode_records(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     )
 
 
-def events_from_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def events_from_records(records: DataFrame, keep: tuple[str, ...] = (), fields: tuple[str, ...] | None = None) -> DataFrame:
     """Project object records into the audit event frame.
 
     The 17 declared fields are read as text in one ``from_json`` pass with an
@@ -77,31 +78,38 @@ def events_from_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     null as NULL), so no inference pass is made; ``raw_record`` keeps the
     whole record, so unknown fields survive there.  ``event_ts`` is the UTC
     time of an exact-form ``eventTime`` (else NULL) and ``event_date`` its
-    day.  Non-object elements of ``Records`` give no row.
+    day.  Non-object elements of ``Records`` give no row.  With ``fields``, the
+    frame has only these declared fields and no ``raw_record``.
     """
+    names = [name for name in DECLARED_FIELDS if fields is None or name in fields]
+    whole = ["raw_record"] if fields is None else []
+    schema = T.StructType([field for field in RECORD_TEXT_SCHEMA if field.name in (*names, "eventTime")])
     parsed = records.where(F.col("record").startswith("{")).select(
-        F.from_json("record", RECORD_TEXT_SCHEMA).alias("__r"),
+        F.from_json("record", schema).alias("__r"),
         F.col("record").alias("raw_record"),
         "source_file",
         "record_index",
         *keep,
     )
     # One projection, sent as a single expression list.
-    fields = [f"__r.{name} AS {name}" for name in DECLARED_FIELDS]
-    with_ts = parsed.selectExpr(*fields, "raw_record", f"{EVENT_TS_SQL} AS event_ts", "source_file",
+    columns = [f"__r.{name} AS {name}" for name in names]
+    with_ts = parsed.selectExpr(*columns, *whole, f"{EVENT_TS_SQL} AS event_ts", "source_file",
                                 "record_index", *keep)
-    return with_ts.selectExpr(*DECLARED_FIELDS, "raw_record", "event_ts", "to_date(event_ts) AS event_date",
+    return with_ts.selectExpr(*names, *whole, "event_ts", "to_date(event_ts) AS event_date",
                               "source_file", "record_index", *keep)
 
 
-def events(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def events(files: DataFrame, keep: tuple[str, ...] = (), fields: tuple[str, ...] | None = None) -> DataFrame:
     """The audit event frame of a log file frame (decode, explode, project).
 
     ``keep`` names columns of ``files`` (such as ``last_modified``) to carry
     onto every event; they pass through the decode with their file.
+    ``fields`` names the declared fields a query needs: the frame then has
+    only these, with the event's time and place, and is decoded faster.
     """
-    env = decode_envelopes(files, carry=tuple(keep), chunk=RECORDS_PER_ROW)
-    return events_from_records(explode_records(env, keep), keep)
+    needed = None if fields is None else (*fields, "eventTime")
+    env = decode_envelopes(files, carry=tuple(keep), chunk=RECORDS_PER_ROW, fields=needed)
+    return events_from_records(explode_records(env, keep), keep, fields)
 
 
 def audit_view(ev: DataFrame, view_name: str = DEFAULT_VIEW) -> DataFrame:
