@@ -58,7 +58,8 @@ def _mod_97(hit: str) -> str:
     )
 
 
-_PART = "(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2}))"
+# 0 to 255 with any leading zeros, which may be all of it; the proposing pattern has made sure of a digit.
+_PART = "(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})?)"
 
 KINDS = (
     Kind("email", "@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",

@@ -219,7 +219,7 @@ def test_personal_data_matches_plain_patterns(real, documents, texts):
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub(r"\D", "", m)) <= 15),
     )
     # Made-up addresses and numbers, a public test card number and an example account number.
-    made_up = ["a@b.co_x@y.com 1.2.3.4.5 256.1.1.1 0001.2.3.255 é😀 +1 (555) 123-4567 4111 1111 1111 1111",
+    made_up = ["a@b.co_x@y.com 1.2.3.4.5 256.1.1.1 0001.2.3.255 10.0.0.1 0.0.0.0 1.000.0256.1 é😀 +1 (555) 123-4567 4111 1111 1111 1111",
                "account GB82 WEST 1234 5698 7654 32 or GB83 WEST 1234 5698 7654 32", "b" * 100_000 + "@" + "c." * 20_000 + "d"]
     rows = [(texts[r["doc_id"]], r) for r in pii.find_personal_data(real).collect()]
     rows += [(made_up[r["doc_id"]], r) for r in pii.find_personal_data(documents(made_up)).collect()]
