@@ -32,6 +32,7 @@ class Kind:
     confirmed: str  # SQL over the match `hit`
     words: str
     score: float
+    step: int = 0  # if set, the pattern takes only so many characters, its group 1 is the match, and matches that fail hide no others
 
 
 def _digits(hit: str = "hit") -> str:
@@ -61,6 +62,16 @@ def _mod_97(hit: str) -> str:
 # 0 to 255 with any leading zeros, which may be all of it; the proposing pattern has made sure of a digit.
 _PART = "(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})?)"
 
+# Account numbers have a fixed length in each country, so a word or number that follows isn't part of them.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items())
+
 KINDS = (
     Kind("email", "@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
          "true", "mail|contact|write|reach", 0.8),
@@ -70,8 +81,8 @@ KINDS = (
          f"length({_digits()}) BETWEEN 12 AND 19 AND {_luhn('hit')}", "card|credit|visa|payment", 0.7),
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]",
          f"length({_digits()}) BETWEEN 9 AND 15", "phone|call|tel|mobile|fax", 0.6),
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
-         _mod_97("hit"), "iban|account|bank|transfer", 0.7),
+    Kind("iban", "[A-Z]{2}[0-9]{2}", f"(?<![A-Za-z0-9])(?=({_IBAN})(?![A-Za-z0-9]))[A-Z]{{2}}[0-9]{{2}}",
+         _mod_97("hit"), "iban|account|bank|transfer", 0.7, step=4),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -88,14 +99,17 @@ def _spans(kind: Kind, order: int) -> Column:
         f"named_struct('start', {start}, 'place', {order}, 'kind', '{kind.name}', 'end', {start} + length(p.hit),"
         f" 'score', IF({supported}, {min(1.0, kind.score + 0.2):.1f}D, {kind.score:.1f}D))"
     )
+    confirmed = kind.confirmed.replace("hit", "p.hit")
+    if kind.step:
+        confirmed = f"{start} >= coalesce(try_element_at(a.out, -1).end, 0) AND {confirmed}"
     empty = "CAST(array() AS array<struct<start:int,place:int,kind:string,end:int,score:double>>)"
     walked = (
         f"aggregate(filter(zip_with(split(text, {_quoted(kind.pattern)}, -1),"
-        f" regexp_extract_all(text, {_quoted(kind.pattern)}, 0), (gap, hit) -> named_struct('gap', gap, 'hit', hit)),"
+        f" regexp_extract_all(text, {_quoted(kind.pattern)}, {1 if kind.step else 0}), (gap, hit) -> named_struct('gap', gap, 'hit', hit)),"
         " p -> p.hit IS NOT NULL),"
         f" named_struct('at', 0, 'out', {empty}),"
-        f" (a, p) -> named_struct('at', {start} + length(p.hit), 'out',"
-        f" IF({kind.confirmed.replace('hit', 'p.hit')}, concat(a.out, array({span})), a.out)),"
+        f" (a, p) -> named_struct('at', {start} + {kind.step or 'length(p.hit)'}, 'out',"
+        f" IF({confirmed}, concat(a.out, array({span})), a.out)),"
         " a -> a.out)"
     )
     return F.expr(f"IF(text RLIKE {_quoted(kind.needs)}, {walked}, {empty})")

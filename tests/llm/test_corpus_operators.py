@@ -230,6 +230,19 @@ def test_personal_data_matches_plain_patterns(real, documents, texts):
     assert sum(row["n_iban"] for _, row in rows[-3:]) == 1
 
 
+def test_account_numbers_end_where_their_country_ends_them(documents):
+    # Example account numbers from public documentation, in made-up sentences.
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"
+    cases = {
+        f"{german} BIC: COBADEFFXXX": [german], f"Paid to {german} 12 May": [german], f"({norwegian} OSLO 2024 A B C)": [norwegian],
+        f"{german} {british} {norwegian}": [german, british, norwegian], f"SE12 {german} 00 11 22": [german],
+        f"{german}0 and {german[:-1]}1 and X{german}": [], f"{german}": [german],
+    }
+    for row in pii.find_personal_data(documents(list(cases))).collect():
+        text = list(cases)[row["doc_id"]]
+        assert [text[s["start"] : s["end"]] for s in row["findings"] if s["kind"] == "iban"] == cases[text]
+
+
 def test_page_text_without_menus_and_templates(spark):
     page = (
         "<html><body class='has-sidebar'><nav>menu {n}</nav><div class='ad'>buy {n}</div><article><h1>T {n} &amp; co</h1>"
