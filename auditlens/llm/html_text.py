@@ -31,6 +31,7 @@ BLOCKS = PROSE | frozenset(
     "address article aside body details dialog div dl fieldset figure footer form header hr html main menu nav ol"
     " section table tbody tfoot thead tr ul".split()
 )
+CONTENTS = frozenset(("article", "main"))
 NEVER = frozenset(
     "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas"
     " audio video dialog menu".split()
@@ -113,41 +114,92 @@ def _walk(root: Node, ruled_out: bool = True) -> Iterator[Node]:
             stack += [part for part in reversed(node.parts) if isinstance(part, Node)]
 
 
+def _digest(node: Node) -> int:
+    whole = blake2b(node.name.encode(), digest_size=8)
+    for part in node.parts:
+        whole.update(b"\0" + part.strip().encode("utf-8", "replace") if isinstance(part, str) else b"\1" + part.digest.to_bytes(8, "little", signed=True))
+    return int.from_bytes(whole.digest(), "little", signed=True)
+
+
 def hash_subtrees(root: Node) -> None:
     """Give every element the hash of its name and all it contains."""
     for node in reversed(list(_walk(root))):
-        whole = blake2b(node.name.encode(), digest_size=8)
-        for part in node.parts:
-            whole.update(b"\0" + part.strip().encode("utf-8", "replace") if isinstance(part, str) else b"\1" + part.digest.to_bytes(8, "little", signed=True))
-        node.digest = int.from_bytes(whole.digest(), "little", signed=True)
+        node.digest = _digest(node)
 
 
-def _length(node: Node) -> int:
-    return sum(len(part) for inner in _walk(node) for part in inner.parts if isinstance(part, str))
+def _length(node: Node, besides: str = "") -> int:
+    """How much text an element has, without white space, ruled out elements and those named ``besides``."""
+    length, stack = 0, [node]
+    while stack:
+        for part in stack.pop().parts:
+            if isinstance(part, str):
+                length += sum(map(len, part.split()))
+            elif not part.ruled_out and part.name != besides:
+                stack.append(part)
+    return length
+
+
+def _outermost(root: Node, names: tuple[str, ...], within: frozenset[str]) -> list[Node]:
+    """Elements of these names that lie in no other such one; of ruled out elements, only those named ``within`` are seen."""
+    found, stack = [], root.parts[::-1]
+    while stack:
+        part = stack.pop()
+        if isinstance(part, str) or part.ruled_out and part.name not in within:
+            continue
+        if part.name in names:
+            found.append(part)
+        else:
+            stack += reversed(part.parts)
+    return found
+
 
+def contents(root: Node) -> list[Node]:
+    """The elements that hold the page's main text, in page order; none if the page names none.
 
-def article(root: Node) -> Node | None:
-    """The element the page itself names as its main content, the longest if there are several."""
-    for ruled_out in (False, True):
-        for name in ("article", "main"):
-            found = [node for node in _walk(root, ruled_out) if node.name == name]
-            if found:
-                return max(found, key=_length)
-    return None
+    They are all articles, but <main> as a whole where most of its text
+    stands outside articles.  Articles beside such a <main> are left out
+    unless one is longer than it.  Ruled out elements count only if there are
+    no others and they hold more text than the rest of the page.
+    """
+    for within in (frozenset(), CONTENTS, CONTENTS | BLOCKS):
+        found, mains = [], []
+        for top in _outermost(root, ("article", "main"), within):
+            inner = _outermost(top, ("article",), within) if top.name == "main" else []
+            if top.name == "main" and (not inner or _length(top, "article") > sum(map(_length, inner))):
+                mains.append(top)
+                inner = []
+            found += inner or [top]
+        beside = [_length(node) for node in found if node.name == "article"]
+        if mains and beside and sum(map(_length, mains)) >= max(beside):
+            found = mains
+        if found and (not within or sum(map(_length, found)) > _length(root)):
+            return found
+    return []
 
 
 def template_candidates(root: Node) -> tuple[int, set[int]]:
     """The hash of the page's content, and the hashes of blocks that may belong to the site's template."""
     hash_subtrees(root)
-    content = article(root)
-    own = {node.digest for node in _walk(content) if node.name in PROSE or node is content} if content else set()
+    found = contents(root)
+    own = {node.digest for content in found for node in _walk(content) if node.name in PROSE}
     blocks = {node.digest for node in _walk(root) if node.name in BLOCKS and node is not root and node.parts}
-    return (content or root).digest, blocks - own
+    if len(found) == 1:
+        return found[0].digest, blocks - own - {found[0].digest}
+    if found:
+        root = Node("html")
+        root.parts = found
+        root.digest = _digest(root)
+    return root.digest, blocks - own
 
 
 def main_text(root: Node, template: frozenset[int] | set[int]) -> str:
-    """Text blocks of the article in page order, without ruled out elements and the site's template."""
-    content = article(root)
+    """Text blocks of the page's contents in order, without ruled out elements and the site's template.
+
+    An article that stands on many pages is template too, unless the page has no other.
+    """
+    found = contents(root)
+    kept = [node for node in found if node.digest not in template] or found or [root]
+    chosen = frozenset(kept)
     blocks: list[str] = []
     line: list[str] = []
 
@@ -157,15 +209,15 @@ def main_text(root: Node, template: frozenset[int] | set[int]) -> str:
             blocks.append(text)
         line.clear()
 
-    stack: list = [content or root]
+    stack: list = kept[::-1]
     while stack:
         part = stack.pop()
         if part is None:
             end_block()
         elif isinstance(part, str):
             line.append(part)
-        elif part is not content and (
-            part.ruled_out or part.digest in template or (content is None and part.name == "header")
+        elif part not in chosen and (
+            part.ruled_out or part.digest in template or (not found and part.name == "header")
         ):
             continue
         elif part.name == "br":

@@ -257,6 +257,27 @@ def test_page_text_without_menus_and_templates(spark):
     assert (found[30]["text"], found[31]["text"], found[32]["text"]) == ("", "plain text &", "")
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<article><p>one</article><div><article><p>two, longer</article></div><article class=promo>buy</article>", "one\ntwo, longer"),
+    ("<main><h1>News</h1><article>first story</article><article>second</article></main>", "first story\nsecond"),
+    ("<main><p>the whole body</p><p>goes on</p></main><article>a teaser</article>", "the whole body\ngoes on"),
+    ("<main><p>the whole body</p><p>goes on</p><article>a teaser</article></main>", "the whole body\ngoes on\na teaser"),
+    ("<main>top</main><article>an article much longer than that</article>", "top\nan article much longer than that"),
+    ("<div>a body in no named element</div><div class=comments><article>I agree</article></div>", "a body in no named element"),
+    ("<article class=topic-social>one</article><article class=topic-social>two</article>", "one\ntwo"),
+])
+def test_page_text_is_read_from_all_its_contents(html, text):
+    assert html_text.main_text(html_text.parse(html), frozenset()) == text
+
+
+def test_an_article_on_every_page_is_template(spark):
+    page = "<article>Story {n}</article><article><p>Join our club</p></article>"
+    rows = [(n, f"http://host/{n}", page.replace("{n}", str(n))) for n in range(20)]
+    rows.append((20, "http://host/club", "<article><p>Join our club</p></article>"))
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {n: f"Story {n}" for n in range(20)} | {20: "Join our club"}
+
+
 def test_pipeline_stages_keep_the_document_columns(spark, real):
     import corpus_pipeline
 
