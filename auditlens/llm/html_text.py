@@ -36,13 +36,21 @@ NEVER = frozenset(
     "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas"
     " audio video dialog menu".split()
 )
-# Words of class, id and role values that mark what isn't the article; "has-sidebar" and the like only describe a page.
-MARKED = re.compile(
-    r"(?:^|\s)(?!(?:no|has|with|without)[_-])(?:\S*[_-])?(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
+# Words that mark what isn't the article.
+_MARKS = (
+    r"(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
     r"|nav\w*|menu|breadcrumbs?|footer|masthead|sidebar|aside|widget|related|recommended|share|sharing|social|comments?"
-    r"|replies|disqus|login|signup|search|skip|complementary|contentinfo)(?=$|[\s_-])",
-    re.IGNORECASE,
+    r"|replies|disqus|login|signup|search|skip|complementary|contentinfo)"
 )
+# One is enough in a class or role; "has-sidebar" and the like only describe a page.
+MARKED = re.compile(rf"(?:^|\s)(?!(?:no|has|with|without)[_-])(?:\S*[_-])?{_MARKS}(?=$|[\s_-])", re.IGNORECASE)
+# An id is often made from a heading ("related-work"), so all its other words must be ones that name parts of a layout.
+_LAYOUT = (
+    r"(?:site|page|main|global|top|bottom|left|right|header|primary|secondary|area|bar|block|box|buttons?|container|content|form|icons?"
+    r"|inner|items?|links?|list|outer|panel|section|thread|wrap|wrapper|articles|posts|stories|div|gpt|google|[0-9]+)"
+)
+MARKED_ID = re.compile(rf"(?:{_LAYOUT}-)*{_MARKS}(?:-(?:{_LAYOUT}|{_MARKS}))*", re.IGNORECASE)
+NAMED_BY_ID = frozenset("div section header ul ol table td".split())
 CLOSES_P = BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "caption", "html", "body", "summary"}
 # An opening tag on the left ends an open element on the right, as browsers do.
 SIBLINGS = {
@@ -75,6 +83,14 @@ class _TreeBuilder(HTMLParser):
             if self.open[depth].name in within:
                 return
 
+    def _marked_by_id(self, tag: str, attrs: list[tuple[str, str | None]], marks: str) -> bool:
+        name = next((v for k, v in attrs if k == "id" and v), "") if tag in NAMED_BY_ID else ""
+        if not MARKED_ID.fullmatch(name.strip().replace("_", "-")):
+            return False
+        # Inside an article, sections and cells are its own, whatever their id.
+        own = tag in ("section", "td") or "section" in marks.split()
+        return not (own and any(node.name == "article" for node in self.open))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
             return
@@ -82,9 +98,9 @@ class _TreeBuilder(HTMLParser):
             self._close({"p"}, LISTS | {"td", "th", "button"})
         if tag in SIBLINGS:
             self._close(SIBLINGS[tag], LISTS)
-        marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        marks = " ".join(v for k, v in attrs if k in ("class", "role") and v)
         hidden = any(k == "hidden" for k, _ in attrs)
-        node = Node(tag, tag in NEVER or hidden or bool(marks and MARKED.search(marks)))
+        node = Node(tag, tag in NEVER or hidden or bool(marks and MARKED.search(marks)) or self._marked_by_id(tag, attrs, marks))
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)

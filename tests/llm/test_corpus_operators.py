@@ -270,6 +270,18 @@ def test_page_text_is_read_from_all_its_contents(html, text):
     assert html_text.main_text(html_text.parse(html), frozenset()) == text
 
 
+def test_ids_made_from_headings_rule_nothing_out():
+    slugs = "<section id=related-work><h2 id=search-results>Results</h2><p id=share>of it</p></section><div id=social_impact>Impact</div>"
+    words = "<section id=search><h3><span id=Comments>Comments</span></h3></section><div class=section id=sharing>Sharing</div>"
+    layout = "<div id=comments>me too</div><div id=share-buttons>share</div><ul id=related_posts><li>more</ul><section class=related>more</section>"
+    for page, text in (
+        (f"<div id=site-footer>end</div><article>{slugs}{words}{layout}</article>", "Results\nof it\nImpact\nComments\nSharing"),
+        (f"<main>{slugs}{layout}<section id=comments>me too</section></main>", "Results\nof it\nImpact"),
+        (f"<div id=site-footer>end</div>{slugs}{layout}", "Results\nof it\nImpact"),
+    ):
+        assert html_text.main_text(html_text.parse(page), frozenset()) == text
+
+
 def test_an_article_on_every_page_is_template(spark):
     page = "<article>Story {n}</article><article><p>Join our club</p></article>"
     rows = [(n, f"http://host/{n}", page.replace("{n}", str(n))) for n in range(20)]
