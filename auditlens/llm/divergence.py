@@ -27,6 +27,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+WINDOW_HASH = "xxhash64"
 
 
 def _with_repeated_words(rows: DataFrame) -> DataFrame:
@@ -35,24 +36,45 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
     A window becomes one number: its hash, with the lowest bits (as many as
     the number of words needs) replaced by its place.  Sorting these numbers
     brings equal windows together, and each of a neighbouring pair covers
-    three places.  At least 40 bits of the hash are left below 16 million words.
+    three places.
+
+    Windows of different words may share a shortened hash, in very long texts
+    above all, so the words of each pair are compared.  Where they differ,
+    equal windows may have been parted, and all windows with that hash are
+    sorted again by their words.
     """
     place = "(shiftleft(1L, bits) - 1)"
     windows = (
         "sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)), (w, i) -> shiftleft(shiftright("
-        "xxhash64(w, words[i + 1], words[i + 2]), bits), bits) | i))"
+        f"{WINDOW_HASH}(w, words[i + 1], words[i + 2]), bits), bits) | i))"
     )
     pairs = (
         "array_remove(zip_with(windows, slice(windows, 2, size(windows)), (x, y) -> IF(shiftright(x ^ y, bits) = 0,"
         f" shiftleft(x & {place}, 32) | (y & {place}), -1L)), -1L)"
     )
-    covered = ", ".join(f"{at} + {k}" for at in ("shiftright(p, 32)", "(p & 4294967295)") for k in range(3))
+    first, second = "shiftright(p, 32)", "(p & 4294967295)"
+    equal = " AND ".join(f"words[{first} + {k}] = words[{second} + {k}]" for k in range(3))
+    mixed = (
+        f"array_distinct(transform(filter(pairs, p -> NOT ({equal})), p -> shiftright("
+        f"{WINDOW_HASH}(words[{first}], words[{first} + 1], words[{first} + 2]), bits)))"
+    )
+    by_words = (
+        "sort_array(transform(filter(windows, x -> array_contains(mixed, shiftright(x, bits))), x -> struct("
+        + ", ".join(f"words[(x & {place}) + {k}] AS w{k}" for k in range(3)) + f", x & {place} AS at)))"
+    )
+    parted = (
+        f"flatten(transform(array({by_words}), s -> array_remove(zip_with(s, slice(s, 2, size(s)), (x, y) ->"
+        " IF(x.w0 = y.w0 AND x.w1 = y.w1 AND x.w2 = y.w2, shiftleft(x.at, 32) | y.at, -1L)), -1L)))"
+    )
+    repeats = f"IF(size(mixed) = 0, pairs, concat(filter(pairs, p -> {equal}), {parted}))"
+    covered = ", ".join(f"{at} + {k}" for at in (first, second) for k in range(3))
     return (
         rows.withColumn("bits", F.expr("length(bin(size(words)))"))
         .withColumn("windows", F.expr(windows))
         .withColumn("pairs", F.expr(pairs))
-        .withColumn("n_repeat_words", F.expr(f"size(array_distinct(flatten(transform(pairs, p -> array({covered})))))"))
-        .drop("bits", "windows", "pairs")
+        .withColumn("mixed", F.expr(mixed))
+        .withColumn("n_repeat_words", F.expr(f"size(array_distinct(flatten(transform({repeats}, p -> array({covered})))))"))
+        .drop("bits", "windows", "pairs", "mixed")
     )
 
 

@@ -207,6 +207,18 @@ def test_divergence_counts_match_brute_force(real, texts):
         assert row["base_failed"] == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
+def test_repeated_words_are_compared_when_hashes_are_equal(documents, monkeypatch):
+    # Only the highest two bits count, so each text has many different windows with equal hashes.
+    monkeypatch.setattr(divergence, "WINDOW_HASH", "-4611686018427387904L & xxhash64")
+    random.seed(5)
+    texts = [" ".join(random.choices("abcdefgh"[:letters], k=200)) for letters in (1, 3, 6, 8)] + [" ".join(f"w{n}" for n in range(200)), "a b", ""]
+    for row in divergence.text_measures(documents(texts)).collect():
+        words = texts[row["doc_id"]].split()
+        windows = list(zip(words, words[1:], words[2:]))
+        seen = collections.Counter(windows)
+        assert row["n_repeat_words"] == len({k + d for k, w in enumerate(windows) if seen[w] > 1 for d in range(3)})
+
+
 def _luhn(digits):
     return sum(int(c) if k % 2 == 0 else sum(divmod(2 * int(c), 10)) for k, c in enumerate(reversed(digits))) % 10 == 0
 
