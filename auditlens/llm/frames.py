@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auditlens.session import scratch_path
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, with null read as the empty string."""
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, written to the shared folder as Parquet and read again: smaller than a checkpoint where values repeat."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def rank_in_groups(rows: DataFrame, group: str, order: list[str], buckets: int = 1024) -> DataFrame:
     """Add ``rank``: 0, 1, 2, ... within each ``group``, without one task per group.
 

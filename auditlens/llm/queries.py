@@ -15,6 +15,7 @@ from auditlens.llm import (
     ngram_join,
     packing,
     pii,
+    source_audit,
     weak_quality,
 )
 from auditlens.llm.tokens import tokenizer_file
@@ -84,3 +85,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share at least 80% of their five-word runs."""
     return ngram_join.near_duplicates(_documents(spark, folder))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each language's sources differ in their words, and by which."""
+    return source_audit.audit_sources(_documents(spark, folder))
