@@ -20,19 +20,20 @@ def identity(ev: DataFrame) -> DataFrame:
 
     ``userType`` (``ui.type``), ``userName``, ``accessKeyId``, ``userArn``
     (``ui.arn``), ``roleName`` (``ui.sessionContext.sessionIssuer.userName``)
-    and ``issuerArn`` (``ui.sessionContext.sessionIssuer.arn``).
+    and ``issuerArn`` (``ui.sessionContext.sessionIssuer.arn``).  Those that the
+    frame has already, as an ingested table does, stay as they are: a filter on
+    them reaches the table's files.
     """
+    paths = {
+        "userType": "type", "userName": "userName", "accessKeyId": "accessKeyId", "userArn": "arn",
+        "roleName": "sessionContext.sessionIssuer.userName", "issuerArn": "sessionContext.sessionIssuer.arn",
+    }
     schema = IDENTITY_SCHEMA.simpleString()
     return ev.selectExpr(
         *[f"`{c}`" for c in ev.columns], f"from_json(userIdentity, '{schema}') AS {_UI}"
     ).selectExpr(
         *[f"`{c}`" for c in ev.columns],
-        f"{_UI}.type AS userType",
-        f"{_UI}.userName AS userName",
-        f"{_UI}.accessKeyId AS accessKeyId",
-        f"{_UI}.arn AS userArn",
-        f"{_UI}.sessionContext.sessionIssuer.userName AS roleName",
-        f"{_UI}.sessionContext.sessionIssuer.arn AS issuerArn",
+        *[f"{_UI}.{path} AS {name}" for name, path in paths.items() if name not in ev.columns],
     )
 
 

@@ -97,10 +97,6 @@ def top_identities(ev: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("rank", "user_type", "user_name", "activity_count", "unique_actions")
 
 
-def _key_match(access_key_id: str) -> Column:
-    return F.coalesce(F.col("accessKeyId") == F.lit(access_key_id), F.lit(False))
-
-
 def _role_match(role_name: str) -> Column:
     # Literal substring tests: '%' and '_' in a role name are plain characters.
     role = F.lit(role_name)
@@ -114,7 +110,7 @@ def _role_match(role_name: str) -> Column:
 
 def key_rows(ev: DataFrame, access_key_id: str) -> DataFrame:
     """Drill-down rows of one access key: events it signed, with identity columns."""
-    return identity(ev).where(_key_match(access_key_id))
+    return identity(ev).where(F.col("accessKeyId") == F.lit(access_key_id))
 
 
 def role_rows(ev: DataFrame, role_name: str) -> DataFrame:

@@ -182,8 +182,7 @@ def timeline_reconstruction(
         cond = cond | (F.col("sourceIPAddress") == F.lit(ip_address))
     if username is not None:
         cond = cond | (F.col("userName") == F.lit(username))
-    rows = rows.where(F.coalesce(cond, F.lit(False)))
-    return oldest_first(rows).select(
+    return oldest_first(rows.where(cond)).select(
         "eventTime", "eventName", "eventSource", "userName", "sourceIPAddress",
         "userAgent", "requestID", "eventID", *_KEY,
     )

@@ -3,7 +3,7 @@
 The processed table is Parquet partitioned by ``event_date``.  Writes are
 *merges by source file*: the rows of every file a run handles are replaced,
 and rows of other files in the touched partitions are kept.  Because the
-merged partitions are first staged in the shared folder and then swapped in
+days that change are first staged in the shared folder and then swapped in
 with a dynamic partition overwrite, a run can be stopped at any point and
 simply started again; a rerun leaves the table exactly as one clean run
 would, and running twice changes nothing.
@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from auditlens.functions.identity import identity
 from auditlens.functions.times import date_bounds
 from auditlens.operators.integrity import file_outcomes
-from auditlens.schema import ENVELOPE_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA
+from auditlens.schema import ENVELOPE_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, SEARCH_COLUMNS
 from auditlens.session import path_exists, scratch_path
 from auditlens.sources.archive import log_key_parts, manifest
 from auditlens.sources.decode import decode_envelopes
@@ -55,17 +56,26 @@ def events_of_valid_files(files: DataFrame, keys: DataFrame | None = None,
 
 
 def file_index_path(dest: str) -> str:
-    """Beside an event table: which days each source file's rows were written to."""
-    return dest.rstrip("/") + "_file_index"
+    """Beside an event table: which days each source file's rows were written to, by the file's own day."""
+    return dest.rstrip("/") + "_file_days"
 
 
-def _record_files(rows: DataFrame, index: str) -> None:
-    rows.select("source_file", "event_date").distinct().write.mode("append").parquet(index)
+INDEX_SCHEMA = "source_file string, event_date date, folder_day date"
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """The event table at ``path``; a table that a stopped first write left without files is empty."""
-    return spark.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
+def _record_files(rows: DataFrame, index: str, mode: str = "append") -> None:
+    """Note the days of each file's rows; a file's own day is the part of the index that a later merge reads."""
+    found = rows.select("source_file", "event_date").distinct().withColumn("folder_day", log_key_parts(F.col("source_file"))[2])
+    found.repartition("folder_day").write.mode(mode).partitionBy("folder_day").parquet(index)
+
+
+def read_events(spark: SparkSession, path: str, search: bool = False) -> DataFrame:
+    """The event table at ``path``; a table that a stopped first write left without files is empty.
+
+    With ``search``, the frame also has the ``SEARCH_COLUMNS``.
+    """
+    schema = T.StructType([*EVENT_SCHEMA.fields, *(T.StructField(name, T.StringType()) for name in SEARCH_COLUMNS)])
+    return spark.read.schema(schema).parquet(path).select(*EVENT_COLUMNS, *(SEARCH_COLUMNS if search else []))
 
 
 def _days(rows: DataFrame, column: str = "event_date") -> set:
@@ -82,54 +92,57 @@ def _in_days(days: set, column: str = "event_date") -> Column:
 def merge_by_source_file(new_events: DataFrame, handled_keys: DataFrame, dest: str) -> None:
     """Replace the rows of ``handled_keys`` files in ``dest`` with ``new_events``.
 
-    A small file index beside the table (``<dest>_file_index``) records each
-    file's days before its rows are written, so after any stop it covers every
-    row; a table without one gets it from a single scan.  When no handled file
-    has rows yet, the new rows are appended and no existing file is touched.
-    Otherwise the days of the old and the new rows are rewritten: merged in the
-    shared folder, recorded as a pending swap, then swapped in.  A swap that a
-    stop interrupted is finished by the next merge, so other files' rows are
-    never lost.  A day left without rows is emptied.
+    An index beside the table records each file's days before its rows are
+    written, so after any stop it covers every row.  It is complete once its
+    first write has succeeded; until then a merge builds it from the table.
+    When no handled file has rows yet, the new rows are appended, written once,
+    and no existing file is touched.  Otherwise the days of the old and the new
+    rows are rewritten: merged in the shared folder, recorded as a pending swap,
+    then swapped in.  A swap that a stop interrupted is finished by the next
+    merge, so other files' rows are never lost.  A day left without rows is
+    emptied.
+
+    ``new_events`` is read twice, the first time for its days alone, so it
+    should come from decoded files rather than decode them.
     """
     spark = new_events.sparkSession
     index = file_index_path(dest)
-    _finish_swaps(spark, dest)
-    incoming = scratch_path(spark, "ingest-new")
-    _write_events(new_events.select(*EVENT_COLUMNS), incoming, mode="overwrite")
-    new_rows = read_events(spark, incoming)
+    _finish_swap(spark, dest)
     handled = handled_keys.select(F.col("key").alias("source_file")).distinct()
     old_days: set = set()
-    if path_exists(spark, dest):
-        if not path_exists(spark, index):
-            _record_files(read_events(spark, dest), index)
-        known = spark.read.schema("source_file string, event_date date").parquet(index)
+    if not path_exists(spark, dest):
+        _record_files(new_events, index, mode="overwrite")
+    else:
+        if not path_exists(spark, f"{index}/_SUCCESS"):
+            _record_files(read_events(spark, dest), index, mode="overwrite")
+        own_days = _days(handled.select(log_key_parts(F.col("source_file"))[2].alias("day")), "day")
+        known = spark.read.schema(INDEX_SCHEMA).parquet(index).where(_in_days(own_days, "folder_day"))
         old_days = _days(known.join(handled, "source_file", "left_semi"))
-    _record_files(new_rows, index)
+        _record_files(new_events, index)
     if not old_days:
-        _write_events(new_rows, dest, mode="append")
-    else:
-        days = old_days | _days(new_rows)
-        kept = read_events(spark, dest).where(_in_days(days)).join(handled, "source_file", "left_anti")
-        staging = scratch_path(spark, "ingest-stage")
-        _write_events(kept.unionByName(new_rows), staging, mode="overwrite")
-        _swap_in(spark, staging, days, dest)
-        remove_own(spark, staging)
-    remove_own(spark, incoming)
+        _write_events(new_events, dest, mode="append")
+        return
+    days = old_days | _days(new_events)
+    kept = read_events(spark, dest).where(_in_days(days)).join(handled, "source_file", "left_anti")
+    staging = scratch_path(spark, "ingest-stage")
+    _write_events(kept.unionByName(new_events.select(*EVENT_COLUMNS)), staging, mode="overwrite")
+    _record_swap(spark, staging, days, dest)
+    _apply_swap(spark, staging, days, dest)
+    _record_swap(spark, None, set(), dest)
+    remove_own(spark, staging)
 
 
-SWAP_SCHEMA = "staging string, days array<date>, done boolean"
+SWAP_SCHEMA = "staging string, days array<date>"
 
 
-def _record_swap(spark: SparkSession, staging: str, days: set, done: bool, dest: str) -> None:
-    row = spark.createDataFrame([(staging, list(days), done)], SWAP_SCHEMA)
-    row.coalesce(1).write.mode("append").parquet(dest.rstrip("/") + "_swaps")
+def _swap_path(dest: str) -> str:
+    return dest.rstrip("/") + "_swap"
 
 
-def _swap_in(spark: SparkSession, staging: str, days: set, dest: str) -> None:
-    """Replace ``days`` of the table with their staged rows, leaving a record that a later run can finish."""
-    _record_swap(spark, staging, days, False, dest)
-    _apply_swap(spark, staging, days, dest)
-    _record_swap(spark, staging, days, True, dest)
+def _record_swap(spark: SparkSession, staging: str | None, days: set, dest: str) -> None:
+    """Say which swap is under way, if any.  A stop in this write leaves no record, and then none is needed."""
+    row = spark.createDataFrame([(staging, list(days))], SWAP_SCHEMA)
+    row.coalesce(1).write.mode("overwrite").parquet(_swap_path(dest))
 
 
 def _apply_swap(spark: SparkSession, staging: str, days: set, dest: str) -> None:
@@ -142,16 +155,11 @@ def _apply_swap(spark: SparkSession, staging: str, days: set, dest: str) -> None
         nothing.write.mode("overwrite").parquet(f"{dest.rstrip('/')}/event_date={folder}")
 
 
-def _finish_swaps(spark: SparkSession, dest: str) -> None:
-    log = dest.rstrip("/") + "_swaps"
-    if not path_exists(spark, log):
-        return
-    swaps = spark.read.schema(SWAP_SCHEMA).parquet(log).groupBy("staging").agg(
-        F.first("days").alias("days"), F.max("done").alias("done")
-    )
-    for swap in swaps.where("NOT done").collect():
-        _apply_swap(spark, swap["staging"], set(swap["days"]), dest)
-        _record_swap(spark, swap["staging"], set(swap["days"]), True, dest)
+def _finish_swap(spark: SparkSession, dest: str) -> None:
+    if path_exists(spark, _swap_path(dest)):
+        for swap in spark.read.schema(SWAP_SCHEMA).parquet(_swap_path(dest)).where("staging IS NOT NULL").collect():
+            _apply_swap(spark, swap["staging"], set(swap["days"]), dest)
+            _record_swap(spark, None, set(), dest)
 
 
 def deduplicate_events(ev: DataFrame) -> DataFrame:
@@ -195,9 +203,18 @@ def merge_status(status: DataFrame, status_path: str) -> None:
 
 
 def _write_events(ev: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
-    # Sorting within partitions keeps one open file per task and date, with
-    # no shuffle: log files hold events of a few neighbouring days.
-    writer = ev.sortWithinPartitions("event_date", "source_file", "record_index").write.mode(mode)
+    """Write events by day, so that a search for an address, a user or an access key can skip most of the table.
+
+    Rows are sorted by address, which narrows the range of each page, and
+    user names and access keys get Bloom filters.  Sorting within partitions
+    also keeps one open file per task and date, with no shuffle: log files hold
+    events of a few neighbouring days.
+    """
+    others = [name for name in ev.columns if name not in SEARCH_COLUMNS]
+    rows = identity(ev).select(*others, *SEARCH_COLUMNS)
+    writer = rows.sortWithinPartitions("event_date", "sourceIPAddress", "source_file", "record_index").write.mode(mode)
+    for name in SEARCH_COLUMNS:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{name}", "true").option(f"parquet.bloom.filter.expected.ndv#{name}", "20000")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("event_date").parquet(path)

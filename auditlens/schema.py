@@ -83,6 +83,10 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
+# Identity values that an ingested event table also keeps as columns of their
+# own, so that looking for one of them can skip files.
+SEARCH_COLUMNS = ["userName", "accessKeyId"]
+
 # One row per log file after decoding (or per run of records of a large file):
 # its key, the first envelope check it fails (or "ok"), the record count, the
 # position of the row's first record, and the records as compact JSON text.

@@ -210,52 +210,55 @@ def stream_failed_login_alerts(spark: SparkSession, landing: str, alerts: str, c
     return _start(writer, checkpoint, available_now)
 
 
+ADDRESS_TOTALS = "sourceIPAddress string, event_count long, regions_accessed long"
+
+
 def stream_address_alerts(spark: SparkSession, landing: str, state_table: str, alerts: str,
                           checkpoint: str, events_over: int = 100, regions_over: int = 2,
                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Alert once when an address first exceeds the volume or region thresholds.
 
-    State is one row per (address, region) with its count.  After each
-    trigger the totals per address are recomputed from the latest state;
-    addresses over a threshold that have not alerted yet are appended to
-    ``alerts`` (one folder per batch id, so a replay rewrites, never repeats).
+    State is one row per address with its count and its regions, so a trigger
+    decides from the totals it changed, whatever came before.  Of the earlier
+    triggers it reads only the alerts.  Addresses over a threshold that have not
+    alerted yet are appended to ``alerts`` (one folder per batch id, so a replay
+    rewrites, never repeats).
     """
-    ev = events(first_deliveries(arriving_files(spark, landing, max_files_per_trigger)))
-    state = ev.groupBy("sourceIPAddress", "awsRegion").agg(F.count(F.lit(1)).alias("events"))
+    ev = events(first_deliveries(arriving_files(spark, landing, max_files_per_trigger)), fields=("sourceIPAddress", "awsRegion"))
+    state = ev.groupBy("sourceIPAddress").agg(
+        F.count(F.lit(1)).alias("event_count"), F.size(F.collect_set("awsRegion")).cast("long").alias("regions_accessed")
+    )
 
     write_changes = _write_changes(state_table)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         write_changes(changed, batch_id)
-        totals = address_totals(spark, state_table)
+        totals = spark.read.schema(ADDRESS_TOTALS).parquet(f"{state_table.rstrip('/')}/batch_id={batch_id}")
         over = totals.where((F.col("event_count") > events_over) | (F.col("regions_accessed") > regions_over))
         fresh = over
         if path_exists(spark, alerts):
-            earlier = spark.read.parquet(alerts).where(F.col("batch_id") != batch_id)
+            earlier = spark.read.schema(f"{ADDRESS_TOTALS}, batch_id long").parquet(alerts).where(F.col("batch_id") != batch_id)
             fresh = over.join(
                 earlier.select("sourceIPAddress"),
                 over["sourceIPAddress"].eqNullSafe(earlier["sourceIPAddress"]),
                 "left_anti",
             )
-        fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{alerts.rstrip('/')}/batch_id={batch_id}"
-        )
+        fresh.write.mode("overwrite").parquet(f"{alerts.rstrip('/')}/batch_id={batch_id}")
 
     writer = state.writeStream.outputMode("update").foreachBatch(handle)
     return _start(writer, checkpoint, available_now)
 
 
 def address_totals(spark: SparkSession, state_table: str) -> DataFrame:
-    return _latest_totals(spark, state_table, "sourceIPAddress", "awsRegion").groupBy("sourceIPAddress").agg(
-        F.sum("events").alias("event_count"),
-        F.count_distinct("awsRegion").alias("regions_accessed"),
-    )
+    # Both totals only grow, so the largest are the latest.
+    changes = spark.read.schema(ADDRESS_TOTALS).parquet(state_table)
+    return changes.groupBy("sourceIPAddress").agg(*[F.max(name).alias(name) for name in ("event_count", "regions_accessed")])
 
 
 def alerted_addresses(spark: SparkSession, state_table: str, alerts: str) -> DataFrame:
     """Alerted addresses with their final totals over the whole stream."""
     totals = address_totals(spark, state_table)
-    alerted = spark.read.parquet(alerts).select("sourceIPAddress").distinct()
+    alerted = spark.read.schema(ADDRESS_TOTALS).parquet(alerts).select("sourceIPAddress").distinct()
     return totals.join(
         alerted, totals["sourceIPAddress"].eqNullSafe(alerted["sourceIPAddress"]), "left_semi"
     ).orderBy(F.col("event_count").desc(), F.col("sourceIPAddress").asc_nulls_last())

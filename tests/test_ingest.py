@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 import brute
 from conftest import data_dir
+from auditlens.operators import analyses as A
+from auditlens.operators import investigations as Q
 from auditlens.plans import ingest as I
 from auditlens.plans import jobs
 from auditlens.plans import reports as P
@@ -262,3 +264,80 @@ def test_merge_reads_only_the_touched_days(spark, scratch):
     plan = I.read_events(spark, dest).where(I._in_days({dt.date(2026, 3, 2), None}))
     filters = plan._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1]
     assert "event_date" in filters.split("]")[0]
+
+
+def test_stop_while_the_index_is_built_leaves_no_duplicates(spark, scratch, monkeypatch):
+    # A table that another job wrote has no index yet, and the merge stops in the index's first write.
+    event = {"eventTime": "2026-03-01T10:00:00Z", "eventID": "a1"}
+    files, _ = _landed(spark, [(_log_key("111111111111", "2026-03-01", "a"), _event_file([event]))])
+    events, dest = I.events_of_valid_files(files), os.path.join(scratch, "events")
+    I.write_unique_events(events, dest)
+    record = I._record_files
+
+    def stopped(rows, index, mode="append"):
+        os.makedirs(os.path.join(index, "_temporary", "0"))
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(I, "_record_files", stopped)
+    with pytest.raises(RuntimeError):
+        I.merge_by_source_file(events, files.select("key"), dest)
+    monkeypatch.setattr(I, "_record_files", record)
+    for _ in range(2):
+        I.merge_by_source_file(events, files.select("key"), dest)
+        assert _ids(spark, dest) == ["a1"]
+
+
+def test_stop_in_the_first_write_leaves_no_duplicates(spark, scratch, monkeypatch):
+    event = {"eventTime": "2026-03-01T10:00:00Z"}
+    files, _ = _landed(spark, [(_log_key("111111111111", "2026-03-01", n), _event_file([event | {"eventID": n}])) for n in "ab"])
+    events, dest, write = I.events_of_valid_files(files), os.path.join(scratch, "events"), I._write_events
+
+    def stopped(rows, path, mode, dynamic=False):
+        write(rows.where("eventID = 'a'"), path, mode, dynamic)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(I, "_write_events", stopped)
+    with pytest.raises(RuntimeError):
+        I.merge_by_source_file(events, files.select("key"), dest)
+    monkeypatch.undo()
+    I.merge_by_source_file(events, files.select("key"), dest)
+    assert _ids(spark, dest) == ["a", "b"]
+
+
+def _rows_scanned(df):
+    """Rows that the scans of a query handed on, after it has run."""
+    df.collect()
+    plan, found = df._jdf.queryExecution().executedPlan(), 0
+    plan = plan.executedPlan() if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec" else plan
+    waiting = [plan]
+    while waiting:
+        node = waiting.pop()
+        if node.getClass().getSimpleName() == "FileSourceScanExec":
+            found += node.metrics().apply("numOutputRows").value()
+        if hasattr(node, "plan") and "QueryStage" in node.getClass().getSimpleName():
+            waiting.append(node.plan())
+        children = node.children()
+        waiting += [children.apply(k) for k in range(children.length())]
+    return found
+
+
+def test_looking_for_a_key_or_an_address_skips_files(spark, scratch, small):
+    dest = os.path.join(scratch, "events")
+    objects, files = tables(spark)
+    I.ingest_archive(objects, files, dest, START, END)
+    plain = I.read_events(spark, dest)  # without the columns made for searching
+    total = plain.count()
+    presence = A.access_key_presence(plain, jobs.ACCESS_KEY).collect()
+    timeline = Q.timeline_reconstruction(plain, jobs.ADDRESS, jobs.USER).collect()
+    spark.conf.set(jobs.EVENTS_TABLE_SETTING, dest)
+    try:
+        assert presence[0]["total_events"] > 0 and jobs.access_key_presence(spark, small).collect() == presence
+        assert jobs.timeline_reconstruction(spark, small).collect() == timeline
+        for query, pushed in (
+            (jobs.access_key_presence(spark, small, "AKIANOBODY"), "EqualTo(accessKeyId,AKIANOBODY)"),
+            (jobs.timeline_reconstruction(spark, small, "203.0.113.9", "nobody"), "Or(EqualTo(sourceIPAddress,203.0.113.9),EqualTo(userName,nobody))"),
+        ):
+            assert pushed in query._jdf.queryExecution().executedPlan().toString().replace(", ", ",")
+            assert _rows_scanned(query) < total / 10
+    finally:
+        spark.conf.unset(jobs.EVENTS_TABLE_SETTING)
