@@ -1,18 +1,26 @@
 """Main text of web pages, without what a site's pages share.
 
 A page's elements are hashed with all they contain.  Spark counts on how many
-pages of a host each such subtree stands, pages with the same article
-counting once, and subtrees that recur on many pages are the site's template:
-they are removed.  Elements whose name or class says what they are (menus,
-footers, adverts, forms, ...) are removed as well, since a template's text
-often differs from page to page.  Paragraphs inside the article stay even
-when other pages repeat them.
+pages of a host each such subtree stands, pages with the same article counting
+once, and subtrees that recur on many pages are the site's template: they are
+removed, and what is left is the text.
+
+The text of menus, adverts and footers differs from page to page, but not the
+way they are built.  So outside the article a subtree is known by its shape:
+names, classes and the shapes of its parts, without texts, links and repeats.
+Inside, where every paragraph has the same shape, it is known by its words, and
+counters in boxes of their own don't matter.  Paragraphs of the article stay even when other pages repeat them.
+
+A site with too few pages has no known template.  There, the text is what the
+page names as its article, without elements whose name or class says that they
+are something else.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from html.parser import HTMLParser
 
@@ -32,6 +40,7 @@ BLOCKS = PROSE | frozenset(
     " section table tbody tfoot thead tr ul".split()
 )
 CONTENTS = frozenset(("article", "main"))
+BOXES = BLOCKS - PROSE - CONTENTS
 NEVER = frozenset(
     "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas"
     " audio video dialog menu".split()
@@ -51,6 +60,7 @@ _LAYOUT = (
 )
 MARKED_ID = re.compile(rf"(?:{_LAYOUT}-)*{_MARKS}(?:-(?:{_LAYOUT}|{_MARKS}))*", re.IGNORECASE)
 NAMED_BY_ID = frozenset("div section header ul ol table td".split())
+CONTAINERS = NAMED_BY_ID | {"article"}
 CLOSES_P = BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "caption", "html", "body", "summary"}
 # An opening tag on the left ends an open element on the right, as browsers do.
 SIBLINGS = {
@@ -61,12 +71,13 @@ LISTS = {"ul", "ol", "dl", "table", "menu"}
 
 
 class Node:
-    """An element: its name, whether its marks rule it out, and its parts (texts and elements) in order."""
+    """An element: its name and classes, whether these rule it out, and its parts (texts and elements) in order."""
 
-    __slots__ = ("name", "ruled_out", "parts", "digest")
+    __slots__ = ("name", "marks", "never", "ruled_out", "parts", "digest", "shape")
 
-    def __init__(self, name: str, ruled_out: bool = False):
-        self.name, self.ruled_out, self.parts, self.digest = name, ruled_out, [], 0
+    def __init__(self, name: str, marks: str = "", never: bool = False, marked: bool = False):
+        self.name, self.marks, self.never, self.ruled_out, self.parts = name, marks, never, never or marked, []
+        self.digest = self.shape = 0
 
 
 class _TreeBuilder(HTMLParser):
@@ -91,6 +102,12 @@ class _TreeBuilder(HTMLParser):
         own = tag in ("section", "td") or "section" in marks.split()
         return not (own and any(node.name == "article" for node in self.open))
 
+    def _marked_by_class(self, tag: str, marks: str) -> bool:
+        if not any(node.name in CONTENTS for node in self.open):
+            return bool(MARKED.search(marks))
+        # An article's own parts have classes of all kinds, so only a container with nothing but a layout's name is ruled out.
+        return tag in CONTAINERS and any(MARKED_ID.fullmatch(mark.replace("_", "-")) for mark in marks.split())
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
             return
@@ -100,7 +117,8 @@ class _TreeBuilder(HTMLParser):
             self._close(SIBLINGS[tag], LISTS)
         marks = " ".join(v for k, v in attrs if k in ("class", "role") and v)
         hidden = any(k == "hidden" for k, _ in attrs)
-        node = Node(tag, tag in NEVER or hidden or bool(marks and MARKED.search(marks)) or self._marked_by_id(tag, attrs, marks))
+        marked = bool(marks) and self._marked_by_class(tag, marks) or self._marked_by_id(tag, attrs, marks)
+        node = Node(tag, marks, tag in NEVER or hidden, marked)
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -130,17 +148,36 @@ def _walk(root: Node, ruled_out: bool = True) -> Iterator[Node]:
             stack += [part for part in reversed(node.parts) if isinstance(part, Node)]
 
 
+_NUMBERS = re.compile("[0-9]+")
+
+
 def _digest(node: Node) -> int:
     whole = blake2b(node.name.encode(), digest_size=8)
+    # Counters ("12 shares") stand in boxes of their own, not in paragraphs.
+    box = node.name in BOXES and not any(part.name in BLOCKS for part in node.parts if isinstance(part, Node))
     for part in node.parts:
-        whole.update(b"\0" + part.strip().encode("utf-8", "replace") if isinstance(part, str) else b"\1" + part.digest.to_bytes(8, "little", signed=True))
+        if isinstance(part, str):
+            whole.update(b"\0" + (_NUMBERS.sub("0", part) if box else part).strip().encode("utf-8", "replace"))
+        else:
+            whole.update(b"\1" + part.digest.to_bytes(8, "little", signed=True))
     return int.from_bytes(whole.digest(), "little", signed=True)
 
 
+def _shape(node: Node) -> int:
+    parts = sorted({part.shape for part in node.parts if isinstance(part, Node)})
+    return hash((_name_hash(f"{node.name} {node.marks}"), *parts))
+
+
+@lru_cache(maxsize=100_000)
+def _name_hash(name: str) -> int:
+    # Python's own hash of a text differs from process to process; that of numbers doesn't.
+    return int.from_bytes(blake2b(name.encode("utf-8", "replace"), digest_size=7).digest(), "little")
+
+
 def hash_subtrees(root: Node) -> None:
-    """Give every element the hash of its name and all it contains."""
+    """Give every element the hash of its words and that of its shape."""
     for node in reversed(list(_walk(root))):
-        node.digest = _digest(node)
+        node.digest, node.shape = _digest(node), _shape(node)
 
 
 def _length(node: Node, besides: str = "") -> int:
@@ -193,29 +230,42 @@ def contents(root: Node) -> list[Node]:
     return []
 
 
+def _around(root: Node, chosen: list[Node]) -> set[Node]:
+    """The elements that hold a chosen one."""
+    inside, around = set(chosen), set()
+    for node in reversed(list(_walk(root))):
+        if any(part in inside or part in around for part in node.parts if isinstance(part, Node)):
+            around.add(node)
+    return around
+
+
 def template_candidates(root: Node) -> tuple[int, set[int]]:
     """The hash of the page's content, and the hashes of blocks that may belong to the site's template."""
     hash_subtrees(root)
     found = contents(root)
     own = {node.digest for content in found for node in _walk(content) if node.name in PROSE}
-    blocks = {node.digest for node in _walk(root) if node.name in BLOCKS and node is not root and node.parts}
+    blocks = {node.digest for node in _walk(root) if node.name in BLOCKS and node is not root and node.parts} - own
+    if found:
+        inside = {node for content in found for node in _walk(content)}
+        blocks |= {node.shape for node in set(_walk(root)) - inside - _around(root, found) if node.name in BLOCKS}
     if len(found) == 1:
-        return found[0].digest, blocks - own - {found[0].digest}
+        return found[0].digest, blocks - {found[0].digest}
     if found:
         root = Node("html")
         root.parts = found
         root.digest = _digest(root)
-    return root.digest, blocks - own
+    return root.digest, blocks
 
 
 def main_text(root: Node, template: frozenset[int] | set[int]) -> str:
-    """Text blocks of the page's contents in order, without ruled out elements and the site's template.
+    """Text blocks of the page in order, without the site's template; of its contents alone if no template is known.
 
     An article that stands on many pages is template too, unless the page has no other.
     """
     found = contents(root)
     kept = [node for node in found if node.digest not in template] or found or [root]
     chosen = frozenset(kept)
+    around = _around(root, kept) if found and template else frozenset()
     blocks: list[str] = []
     line: list[str] = []
 
@@ -225,24 +275,30 @@ def main_text(root: Node, template: frozenset[int] | set[int]) -> str:
             blocks.append(text)
         line.clear()
 
-    stack: list = kept[::-1]
+    def left_out(part: Node, inside: bool) -> bool:
+        if part in chosen or part in around:
+            return False
+        if inside:
+            return part.ruled_out or part.digest in template or (not found and part.name == "header")
+        return part.never or part.shape in template or part.digest in template or part in found
+
+    # Each part comes with whether it lies inside the contents.
+    stack: list = [(root, False)] if around else [(node, True) for node in reversed(kept)]
     while stack:
-        part = stack.pop()
+        part, inside = stack.pop()
         if part is None:
             end_block()
         elif isinstance(part, str):
             line.append(part)
-        elif part not in chosen and (
-            part.ruled_out or part.digest in template or (not found and part.name == "header")
-        ):
+        elif part is not root and left_out(part, inside):
             continue
         elif part.name == "br":
             line.append(" ")
         else:
             if part.name in BLOCKS:
                 end_block()
-                stack.append(None)
-            stack += reversed(part.parts)
+                stack.append((None, inside))
+            stack += [(below, inside or part in chosen) for below in reversed(part.parts)]
     end_block()
     return "\n".join(blocks)
 
@@ -252,7 +308,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
 
     A subtree belongs to a host's template when it stands on at least
     ``min_pages`` of its pages with different content, and on ``min_share``
-    of them.  White space inside a block becomes one space and blocks are
+    of them; a host without any such subtree has no known template.  White space inside a block becomes one space and blocks are
     joined by a line break.  A null or empty page has an empty text; a null
     url is a host of its own; rows that repeat a page are answered one by
     one; an empty table gives no rows; other columns are ignored.

@@ -294,6 +294,25 @@ def test_ids_made_from_headings_rule_nothing_out():
         assert html_text.main_text(html_text.parse(page), frozenset()) == text
 
 
+def test_classes_of_an_articles_own_parts_rule_nothing_out():
+    page = (
+        "<article><h2 class=related-work>Related work</h2><p class=social-history>He smokes</p><pre>x = 1 <span class='hljs-comment'># one</span>"
+        " <span class='token comment'># two</span></pre><figure class=share-of-gdp>GDP</figure><div class='share-buttons'>Post it</div></article>"
+    )
+    assert html_text.main_text(html_text.parse(page), frozenset()) == "Related work\nHe smokes\nx = 1 # one # two\nGDP"
+
+
+def test_template_is_known_by_its_shape(spark):
+    # No name or class says what the boxes are, and their words differ on every page.
+    page = "<div class=k1><i>{a}</i></div><div><article><p>Story {a}</p><div class=k2>Read on: 10{n}</div></article></div><div class=k3><p>{a}<p>{b}</div>"
+    rows = [(n, f"http://host/{n}", page.format(n=n, a=f"word{chr(97 + n)}", b="more " * n)) for n in range(20)]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {n: f"Story word{chr(97 + n)}" for n in range(20)}
+    root = html_text.parse(rows[3][2])
+    html_text.hash_subtrees(root)
+    assert html_text.main_text(root, {1}) == "wordd\nStory wordd\nRead on: 103\nwordd\nmore more more"
+
+
 def test_an_article_on_every_page_is_template(spark):
     page = "<article>Story {n}</article><article><p>Join our club</p></article>"
     rows = [(n, f"http://host/{n}", page.replace("{n}", str(n))) for n in range(20)]
