@@ -28,6 +28,7 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 WINDOW_HASH = "xxhash64"
+SENT_LANGUAGES = 1000  # references of up to so many languages go to every task; more are joined by a shuffle
 
 
 def _with_repeated_words(rows: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ def _distance(p: str, q: str) -> str:
     return f"sqrt(greatest(0D, aggregate(zip_with({p}, {q}, (x, y) -> ({half.format('x')} + {half.format('y')}) / 2), 0D, (a, b) -> a + b)))"
 
 
-def language_references(measures: DataFrame, max_languages: int = 1000) -> DataFrame:
+def language_references(measures: DataFrame) -> DataFrame:
     """Per language, the mean shares over its documents that pass the base rules.
 
     The reference of null serves documents without a language, and languages
@@ -148,11 +149,7 @@ def language_references(measures: DataFrame, max_languages: int = 1000) -> DataF
         F.array(*[F.avg(F.col(column)[k]) for k in range(size)]).alias(f"mean_{column}")
         for column, size in (("classes", 6), ("common", len(COMMON_WORDS) + 1))
     ]
-    found = passing.groupBy("language").agg(*means)
-    rows = found.limit(max_languages + 1).collect()
-    if len(rows) > max_languages:
-        raise ValueError(f"more than {max_languages} languages")
-    return measures.sparkSession.createDataFrame(rows, found.schema)
+    return cut_lineage(passing.groupBy("language").agg(*means))
 
 
 def quality_by_divergence(docs: DataFrame, id_column: str = "doc_id", text: str = "text", language: str = "lang",
@@ -172,7 +169,10 @@ def quality_by_divergence(docs: DataFrame, id_column: str = "doc_id", text: str
     overall = references.where("language IS NULL").select(
         F.col("mean_classes").alias("all_classes"), F.col("mean_common").alias("all_common")
     ).first() or (None, None)
-    shares = measures.join(F.broadcast(references.where("language IS NOT NULL")), "language", "left").select(
+    by_language = references.where("language IS NOT NULL")
+    if by_language.count() <= SENT_LANGUAGES:
+        by_language = F.broadcast(by_language)
+    shares = measures.join(by_language, "language", "left").select(
         "*", F.coalesce("mean_classes", F.lit(overall[0]).cast("array<double>")).alias("reference_classes"),
         F.coalesce("mean_common", F.lit(overall[1]).cast("array<double>")).alias("reference_common"),
         F.when(F.col("n_words") > 0, F.expr(_shares("classes"))).alias("own_classes"),

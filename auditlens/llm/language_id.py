@@ -22,6 +22,7 @@ UNKNOWN = "und"
 N = 3
 SLOTS = 1024  # letters above U+03FF share the slots of their code point modulo SLOTS
 BLOCK = 1 << 21  # characters encoded at once
+LANGUAGES_AT_ONCE = 2000  # prototypes that a task holds
 
 
 def _letter_slots() -> np.ndarray:
@@ -91,7 +92,7 @@ def _groups(texts: pa.Array, size: int = 128) -> Iterator[tuple[int, list[str]]]
 
 
 def learn_languages(docs: DataFrame, text: str = "text", language: str = "lang", dimensions: int = 1024,
-                    seed: int = 7, max_languages: int = 1000) -> dict[str, np.ndarray]:
+                    seed: int = 7) -> dict[str, np.ndarray]:
     """A prototype direction for each language of the labelled rows, learnt from all their whole texts.
 
     Each task sums the directions of its texts per language, so what comes
@@ -115,13 +116,32 @@ def learn_languages(docs: DataFrame, text: str = "text", language: str = "lang",
     labelled = docs.where(F.col(language).isNotNull()).select(F.col(language).cast("string"), whole_text(text))
     summed = labelled.mapInArrow(bundle, "language string, at int, value double").groupBy("language", "at").agg(F.sum("value").alias("value"))
     vectors = summed.groupBy("language").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("v"))
-    rows = vectors.select("language", F.col("v.value").alias("v")).limit(max_languages + 1).collect()
-    if len(rows) > max_languages:
-        raise ValueError(f"more than {max_languages} languages")
-    learnt = {r["language"]: np.array(r["v"]) for r in rows}
+    found = vectors.select("language", F.col("v.value").cast("array<float>").alias("v")).toArrow()
+    learnt = {}
+    for batch in found.to_batches():
+        learnt |= zip(batch["language"].to_pylist(), batch["v"].flatten().to_numpy().reshape(-1, dimensions))
     return {name: v / np.linalg.norm(v) for name, v in sorted(learnt.items()) if np.linalg.norm(v) > 0}
 
 
+def _compare(rows: DataFrame, names: list[str], matrix: np.ndarray, dimensions: int, seed: int) -> DataFrame:
+    """Give each text the nearest of these languages, if it is nearer than the one that it has."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _encoder(dimensions, seed).directions
+        for batch in batches:
+            languages, scores = batch.column(2).to_pylist(), batch.column(3).to_numpy().copy()
+            for at, texts in _groups(batch.column(1)):
+                vectors = encode(texts)
+                cosines = vectors @ matrix
+                best = cosines.argmax(axis=1)
+                nearest = cosines[np.arange(len(best)), best]
+                for k in np.flatnonzero(vectors.any(axis=1) & (nearest > scores[at : at + len(texts)])):
+                    languages[at + k], scores[at + k] = names[best[k]], nearest[k]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(languages, pa.string()), pa.array(scores)], batch.schema.names)
+
+    return rows.mapInArrow(compare, rows.schema)
+
+
 def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], id_column: str = "doc_id",
                       text: str = "text", dimensions: int = 1024, seed: int = 7) -> DataFrame:
     """``doc_id, lang_pred, score``: the language whose prototype is nearest to the whole text.
@@ -130,25 +150,13 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col
     or have no letter are ``und`` with score 0, as all texts are without
     prototypes; of equally near languages the first by name is given.  Rows
     are judged one by one, whatever their id, and other columns are ignored.
+    Texts are compared with ``LANGUAGES_AT_ONCE`` prototypes at a time.
     """
     names = list(prototypes)
-    matrix = np.array([prototypes[n] for n in names], np.float32).reshape(len(names), dimensions).T
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(dimensions, seed).directions
-        for batch in batches:
-            languages, scores = [], []
-            for _, texts in _groups(batch.column(1)):
-                vectors = encode(texts)
-                known = vectors.any(axis=1) & bool(names)
-                cosines = vectors @ matrix if names else np.zeros((len(texts), 1), np.float32)
-                best = cosines.argmax(axis=1)
-                languages += [names[b] if k else UNKNOWN for b, k in zip(best, known)]
-                scores.append(np.where(known, np.clip(cosines[np.arange(len(best)), best], 0, 1), 0))
-            flat = np.concatenate(scores).astype(np.float64) if scores else np.zeros(0)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(languages, pa.string()), pa.array(flat)], ["doc_id", "lang_pred", "score"]
-            )
-
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), whole_text(text))
-    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    rows = docs.select(
+        F.col(id_column).cast("long").alias("doc_id"), whole_text(text).alias("text"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(-2.0).alias("score")
+    )
+    for at in range(0, len(names), LANGUAGES_AT_ONCE):
+        some = names[at : at + LANGUAGES_AT_ONCE]
+        rows = _compare(rows, some, np.array([prototypes[n] for n in some], np.float32).T, dimensions, seed)
+    return rows.select("doc_id", "lang_pred", F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))

@@ -92,7 +92,12 @@ def _quoted(pattern: str) -> str:
 
 
 def _spans(kind: Kind, order: int) -> Column:
-    """Confirmed spans of one kind: ``start, place, kind, end, score``, sorted by start."""
+    """Confirmed spans of one kind: ``start, place, kind, end, score``, sorted by start.
+
+    Lists grow by copying, so matches are walked in runs of about the square
+    root of their number: a text with very many matches takes hardly longer
+    for each of them.
+    """
     start = "a.at + length(p.gap)"
     supported = f"lower(right(p.gap, {CONTEXT})) RLIKE {_quoted(kind.words)}"
     span = (
@@ -100,17 +105,26 @@ def _spans(kind: Kind, order: int) -> Column:
         f" 'score', IF({supported}, {min(1.0, kind.score + 0.2):.1f}D, {kind.score:.1f}D))"
     )
     confirmed = kind.confirmed.replace("hit", "p.hit")
+    after = "0"  # where the last confirmed match ends, if others may overlap it
     if kind.step:
-        confirmed = f"{start} >= coalesce(try_element_at(a.out, -1).end, 0) AND {confirmed}"
+        confirmed = f"{start} >= a.after AND {confirmed}"
+        after = f"IF({confirmed}, {start} + length(p.hit), a.after)"
     empty = "CAST(array() AS array<struct<start:int,place:int,kind:string,end:int,score:double>>)"
-    walked = (
-        f"aggregate(filter(zip_with(split(text, {_quoted(kind.pattern)}, -1),"
+    matches = (
+        f"filter(zip_with(split(text, {_quoted(kind.pattern)}, -1),"
         f" regexp_extract_all(text, {_quoted(kind.pattern)}, {1 if kind.step else 0}), (gap, hit) -> named_struct('gap', gap, 'hit', hit)),"
-        " p -> p.hit IS NOT NULL),"
-        f" named_struct('at', 0, 'out', {empty}),"
-        f" (a, p) -> named_struct('at', {start} + {kind.step or 'length(p.hit)'}, 'out',"
-        f" IF({confirmed}, concat(a.out, array({span})), a.out)),"
-        " a -> a.out)"
+        " p -> p.hit IS NOT NULL)"
+    )
+    size = "greatest(1, int(sqrt(size(m))))"
+    run = (
+        f"aggregate(slice(m, r * {size} + 1, {size}), named_struct('at', w.at, 'after', w.after, 'out', {empty}),"
+        f" (a, p) -> named_struct('at', {start} + {kind.step or 'length(p.hit)'}, 'after', {after},"
+        f" 'out', IF({confirmed}, concat(a.out, array({span})), a.out)),"
+        " a -> named_struct('at', a.at, 'after', a.after, 'runs', concat(w.runs, array(a.out))))"
+    )
+    walked = (
+        f"flatten(transform(array({matches}), m -> aggregate(sequence(0, size(m) div {size}),"
+        f" named_struct('at', 0, 'after', 0, 'runs', array({empty})), (w, r) -> {run}, w -> flatten(w.runs))))"
     )
     return F.expr(f"IF(text RLIKE {_quoted(kind.needs)}, {walked}, {empty})")
 

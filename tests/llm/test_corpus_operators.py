@@ -6,6 +6,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -188,6 +189,18 @@ def test_languages_of_held_out_documents(real):
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_more_languages_than_a_task_holds(spark, documents, monkeypatch):
+    monkeypatch.setattr(language_id, "LANGUAGES_AT_ONCE", 600)
+    monkeypatch.setattr(divergence, "SENT_LANGUAGES", 600)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(n, f"{letters[n % 26]}{letters[n // 26 % 26]}{letters[n // 676]} " * 120, f"lang{n}", "s", 0, "x") for n in range(1500)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    prototypes = language_id.learn_languages(docs)
+    found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_language(docs, prototypes).collect()}
+    assert len(prototypes) == 1500 and sum(found[n] == f"lang{n}" for n in range(1500)) > 1400
+    assert divergence.quality_by_divergence(docs).count() == 1500
+
+
 def test_quality_agrees_with_labels_it_never_saw(spark, real):
     labels = spark.read.parquet(f"{data_dir('sf0.01')}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     judged = weak_quality.score_quality(real).join(labels, "doc_id")
@@ -242,6 +255,18 @@ def test_personal_data_matches_plain_patterns(real, documents, texts):
     assert sum(row["n_iban"] for _, row in rows[-3:]) == 1
 
 
+def test_very_many_findings_take_hardly_longer_each(documents):
+    def seconds(n):
+        docs = documents([" ".join(f"a{k}@b.org" for k in range(n))]).repartition(1).cache()
+        docs.count()
+        began = time.perf_counter()
+        assert pii.find_personal_data(docs).first()["n_email"] == n
+        return time.perf_counter() - began
+
+    seconds(1000)
+    assert seconds(200_000) < 30 * max(seconds(20_000), 0.2)
+
+
 def test_account_numbers_end_where_their_country_ends_them(documents):
     # Example account numbers from public documentation, in made-up sentences.
     german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"
