@@ -167,11 +167,84 @@ def test_length_histogram_answers_every_limit(spark):
         assert row["truncated_total"] + (limit - row["n_tokens"]) * row["documents_over"] == sum(min(n, limit) for n in lengths)
 
 
-def test_shortages_go_to_siblings_first():
+def plain_share_out(total, weights, room):
+    """Split ``total`` by ``weights``; what a member has no room for goes to the others."""
+    given, open_ = {k: 0.0 for k in weights}, {k for k in weights if weights[k] > 0 and room[k] > 0}
+    left = min(total, sum(room[k] for k in open_))
+    while open_ and left > 1e-9:
+        scale = left / sum(weights[k] for k in open_)
+        full = {k for k in open_ if given[k] + weights[k] * scale >= room[k]}
+        for k in full or open_:
+            more = room[k] - given[k] if k in full else weights[k] * scale
+            given[k] += more
+            left -= more
+        if not full:
+            break
+        open_ -= full
+    return given
+
+
+def plain_leaf_budgets(tokens, total, weights=None, smoothing=0.7, max_epochs=1):
+    """Tokens to take from each leaf of the tree.
+
+    A node's weight is given in ``weights`` by its path, or else its tokens to
+    the power ``smoothing``, which lifts small sources.  A node holds
+    ``max_epochs`` times its tokens.  Budgets run from the root down, and each
+    node asks its children for no more than they hold: a leaf's shortage falls
+    to its siblings, and to its parent's siblings only when those are full too.
+    """
+    held = collections.defaultdict(float)
+    children = collections.defaultdict(set)
+    for leaf, n in tokens.items():
+        for depth in range(len(leaf) + 1):
+            held[leaf[:depth]] += n
+            if depth:
+                children[leaf[: depth - 1]].add(leaf[:depth])
+    budgets, level = {}, {(): min(total, held[()] * max_epochs)}
+    while level:
+        below = {}
+        for node, budget in level.items():
+            if node not in children:
+                budgets[node] = budget
+                continue
+            own = sorted(children[node])
+            wanted = {k: (weights or {}).get(k, held[k] ** smoothing) for k in own}
+            below |= plain_share_out(budget, wanted, {k: held[k] * max_epochs for k in own})
+        level = below
+    return {leaf: budgets.get(leaf, 0.0) for leaf in tokens}
+
+
+@pytest.fixture
+def leaf_budgets(spark):
+    def budgets(tokens, total, weights=None, **options):
+        leaves = spark.createDataFrame([(list(path), n) for path, n in tokens.items()], "leaf array<string>, tokens long")
+        depth = len(next(iter(tokens)))
+        return {tuple(r["leaf"]): r["budget"] for r in mixing.leaf_budgets(leaves, depth, total, weights, **options).collect()}
+
+    return budgets
+
+
+def test_shortages_go_to_siblings_first(leaf_budgets):
     tokens = {("a", "x"): 10, ("a", "y"): 1000, ("b", "z"): 1000}
     weights = {("a",): 1, ("b",): 1, ("a", "x"): 1, ("a", "y"): 1, ("b", "z"): 1}
-    assert mixing.leaf_budgets(tokens, 400, weights) == pytest.approx({("a", "x"): 10, ("a", "y"): 190, ("b", "z"): 200})
-    assert mixing.leaf_budgets({("a", "x"): 50, ("b", "z"): 900}, 400, {("a",): 1, ("b",): 1}) == pytest.approx({("a", "x"): 50, ("b", "z"): 350})
+    assert leaf_budgets(tokens, 400, weights) == pytest.approx({("a", "x"): 10, ("a", "y"): 190, ("b", "z"): 200})
+    assert leaf_budgets({("a", "x"): 50, ("b", "z"): 900}, 400, {("a",): 1, ("b",): 1}) == pytest.approx({("a", "x"): 50, ("b", "z"): 350})
+
+
+def test_budgets_match_a_plain_division(leaf_budgets):
+    draw = random.Random(5)
+    tokens = {(f"d{n % 4}", f"l{n % 7}", f"s{n}"): draw.choice([0, 3, 50, 1000, 20_000]) for n in range(300)}
+    weights = {("d1",): 0, ("d2",): 5000, ("d3", "l3"): 10**6}
+    for share, epochs in ((0.3, 1), (1.5, 2), (1, 1)):
+        total = share * sum(tokens.values())
+        assert leaf_budgets(tokens, total, weights, max_epochs=epochs) == pytest.approx(plain_leaf_budgets(tokens, total, weights, max_epochs=epochs), abs=1e-6)
+
+
+def test_more_leaves_than_a_task_is_sent(documents, monkeypatch):
+    docs = documents(["two words"] * 300).withColumn("source", F.concat(F.lit("s"), "doc_id"))
+    every = mixing.mix_sources(docs, [F.lit("d"), F.col("source")])
+    monkeypatch.setattr(mixing, "SENT_LEAVES", 10)
+    assert every.count() == mixing.mix_sources(docs, [F.lit("d"), F.col("source")]).count() == 300
 
 
 def test_mixture_meets_its_budgets(documents):
