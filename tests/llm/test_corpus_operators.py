@@ -158,6 +158,34 @@ def test_fill_window_finds_the_closest_sum():
         assert all(c <= counts[n] for n, c in chosen.items())
 
 
+def test_copies_and_lengths_match_brute_force(real, texts):
+    groups = collections.defaultdict(list)
+    for i, text in texts.items():
+        groups[text].append(i)
+    for row in exact_dedup.exact_duplicates(real, min_copies=2).collect():
+        same = groups[texts[row["doc_id"]]]
+        assert (row["keep_id"], row["group_size"], row["kept"]) == (max(same), len(same), row["doc_id"] == max(same))
+
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    counts = collections.Counter(len(e.ids) for e in tokenizer.encode_batch(list(texts.values()), add_special_tokens=False))
+    found = length_histogram.token_length_histogram(real, tokenizer_file()).collect()
+    assert {r["n_tokens"]: r["documents"] for r in found} == counts
+
+
+def test_odd_and_empty_rows_of_packing_lengths_and_pages(spark, odd_documents):
+    lengths = length_histogram.token_length_histogram(odd_documents, tokenizer_file()).collect()
+    assert sum(r["documents"] for r in lengths) == odd_documents.count()
+    pieces = packing.pack_documents(odd_documents, tokenizer_file()).agg(F.sum("length")).first()[0]
+    assert pieces == sum(r["n_tokens"] * r["documents"] for r in lengths) + odd_documents.count()
+    pages = odd_documents.select(F.col("doc_id").alias("page_id"), F.col("source").alias("url"), F.col("text").alias("html"), "text")
+    assert html_text.extract_main_text(pages).count() == odd_documents.count()
+    nothing = odd_documents.limit(0)
+    assert length_histogram.token_length_histogram(nothing, tokenizer_file()).count() == packing.pack_documents(nothing, tokenizer_file()).count() == 0
+    assert html_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_length_histogram_answers_every_limit(spark):
     lengths = [0, 3, 3, 5, 2000, 2001, 9000]
     rows = length_histogram.length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long")).collect()
