@@ -58,8 +58,7 @@ def _fingerprint():
 
 def security_digest_daily(ev: DataFrame) -> DataFrame:
     """Per event day, how many events each row-level investigation selects."""
-    rows = identity(ev).where(F.col("event_ts").isNotNull())
-    digest = rows.groupBy("event_date").agg(
+    digest = ev.where(F.col("event_ts").isNotNull()).groupBy("event_date").agg(
         F.count(F.lit(1)).alias("all_events"),
         F.count_if(F.coalesce(inv.login_or_error(), F.lit(False))).alias("failed_logins"),
         F.count_if(F.coalesce(inv.escalation(), F.lit(False))).alias("privilege_escalation"),
