@@ -142,37 +142,38 @@ def hourly_volume_forecast(ev: DataFrame, lookback_days: int = 7, burst_sigmas:
                            min_expected: float = 1.0) -> DataFrame:
     """Expected events per service and UTC hour, with gaps and bursts flagged.
 
-    Each service's hours are filled from its first to its last active hour, so
-    silent hours are explicit zeros; they are made month by month, so no row
-    grows with a span that one absurd event time stretches.  The
-    forecast for an hour is the mean of the same hour of day over the
-    previous ``lookback_days`` days; a gap is a silent hour whose forecast is
-    at least ``min_expected``; a burst exceeds the forecast by more than
+    A service has a row for every hour from its first to its last active one,
+    silent hours included, except those more than ``lookback_days`` days after
+    its latest event: nothing is expected there, and so one absurd event time
+    adds no more than a week of rows.  The forecast for an hour is the mean of
+    the same hour of day over the previous ``lookback_days`` days, silent ones
+    counting as 0; a gap is a silent hour whose forecast is at least
+    ``min_expected``; a burst exceeds the forecast by more than
     ``burst_sigmas`` standard deviations (floored at 1).
     """
     rows = ev.where(F.col("event_ts").isNotNull())
-    hour = F.date_trunc("hour", F.col("event_ts"))
-    # Service-hours are few next to events; materialise them once so the span
-    # and the fill both read the aggregate, not the archive.
-    counts = cut_lineage(rows.groupBy("eventSource", hour.alias("hour")).agg(F.count(F.lit(1)).alias("events")))
-    spans = counts.groupBy("eventSource").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    first_month, last_month = F.date_trunc("month", "lo"), F.date_trunc("month", "hi")
-    months = spans.withColumn("month", F.explode(F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))))
-    month_end = F.col("month") + F.expr("INTERVAL 1 MONTH") - F.expr("INTERVAL 1 HOUR")
-    hours = F.sequence(F.greatest("lo", "month"), F.least(F.col("hi"), month_end), F.expr("INTERVAL 1 HOUR"))
-    grid = months.select("eventSource", F.explode(hours).alias("hour"))
-    # Null-safe: events without a service have a forecast of their own.
-    seen = counts.select(F.col("eventSource").alias("service"), F.col("hour").alias("at"), "events")
-    match = grid["eventSource"].eqNullSafe(seen["service"]) & (grid["hour"] == seen["at"])
-    filled = grid.join(seen, match, "left").drop("service", "at").fillna(0, subset=["events"])
-    filled = filled.withColumn("hour_of_day", F.hour("hour")).withColumn("day", F.to_date("hour"))
-    same_hour = (
-        Window.partitionBy("eventSource", "hour_of_day").orderBy("day").rowsBetween(-lookback_days, -1)
+    hour = F.floor(F.unix_timestamp("event_ts") / 3600)
+    counts = rows.groupBy("eventSource", hour.alias("at")).agg(F.count(F.lit(1)).alias("events"))
+    # Each active hour brings the silent ones up to the next, as far as its events are looked back at.
+    service = Window.partitionBy("eventSource")
+    following = F.coalesce(F.lead("at").over(service.orderBy("at")), F.col("at") + 1)
+    last = F.least(following - 1, F.col("at") + 24 * lookback_days)
+    filled = (
+        counts.withColumns({"first": F.min("at").over(service), "last": last})
+        .select("eventSource", "first", "events", F.posexplode(F.sequence("at", "last")).alias("silent", "at"))
+        .withColumns({"events": F.when(F.col("silent") == 0, F.col("events")).otherwise(0), "day": F.floor(F.col("at") / 24)})
     )
+    same_hour = Window.partitionBy("eventSource", F.pmod("at", F.lit(24))).orderBy("day").rangeBetween(-lookback_days, -1)
+    # Days without a row had no events, so totals are shared among all days since the first.
+    history = F.least(F.lit(lookback_days), F.floor((F.col("at") - F.col("first")) / 24))
     out = (
-        filled.withColumn("forecast", F.avg("events").over(same_hour))
-        .withColumn("__sd", F.greatest(F.coalesce(F.stddev_pop("events").over(same_hour), F.lit(0.0)), F.lit(1.0)))
-        .withColumn("history", F.count(F.lit(1)).over(same_hour))
+        filled.withColumns({
+            "hour": F.timestamp_seconds(F.col("at") * 3600), "history": history,
+            "sum": F.coalesce(F.sum("events").over(same_hour), F.lit(0)),
+            "squares": F.coalesce(F.sum(F.col("events").cast("double") * F.col("events")).over(same_hour), F.lit(0.0)),
+        })
+        .withColumn("forecast", F.when(F.col("history") > 0, F.col("sum") / F.col("history")))
+        .withColumn("__sd", F.sqrt(F.greatest(F.col("squares") / F.col("history") - F.col("forecast") * F.col("forecast"), F.lit(1.0))))
     )
     flag = (
         F.when(F.col("forecast").isNull(), None)

@@ -50,12 +50,15 @@ def test_forecast_counts_events_without_a_service(spark):
     assert [row["events"] for row in found] == [2]
 
 
-def test_forecast_spans_a_far_event_time_without_one_huge_row(spark):
-    ev = _events(spark, [{"event_ts": dt.datetime(2026, 3, 1, 10), "eventSource": "s"},
-                         {"event_ts": dt.datetime(2036, 3, 1, 9), "eventSource": "s"}])
-    forecast = behaviour.hourly_volume_forecast(ev)
-    hours = int((dt.datetime(2036, 3, 1, 9) - dt.datetime(2026, 3, 1, 10)).total_seconds() // 3600) + 1
-    assert forecast.agg(F.count("hour"), F.count_distinct("hour"), F.sum("events")).first() == (hours, hours, 2)
+def test_a_far_event_time_adds_a_week_of_silent_hours(spark):
+    first, far = dt.datetime(2026, 3, 1, 10), dt.datetime(9036, 3, 1, 9)
+    ev = _events(spark, [{"event_ts": first, "eventSource": "s"}, {"event_ts": far, "eventSource": "s"}])
+    rows = {row["hour"]: row for row in behaviour.hourly_volume_forecast(ev).collect()}
+    assert set(rows) == {far, *(first + dt.timedelta(hours=h) for h in range(7 * 24 + 1))}
+    next_day, latest = rows[first + dt.timedelta(days=1)], rows[first + dt.timedelta(days=7)]
+    assert (next_day["events"], next_day["forecast"], next_day["history"], next_day["flag"]) == (0, 1.0, 1, "gap")
+    assert (latest["forecast"], latest["history"], latest["flag"]) == (1 / 7, 7, "normal")
+    assert (rows[far]["events"], rows[far]["forecast"], rows[far]["history"]) == (1, 0.0, 7)
 
 
 def test_top_addresses_without_events(spark):
