@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.times import date_bounds
+from auditlens.session import matches_path
 
 # Keys of delivered audit logs: AWSLogs/<account>/CloudTrail/<region>/YYYY/MM/DD/<name>
 LOG_KEY_PATTERN = (
@@ -29,6 +30,8 @@ TABLE_SCHEMAS = {
     "signin_files": "key string, size bigint, last_modified timestamp, content binary",
 }
 
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def bucket_folder(place: str) -> str:
     """The folder a bucket's ARN names; any other path or URI stays as it is."""
@@ -47,20 +50,39 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(f"{bucket_folder(folder).rstrip('/')}/{name}.parquet")
 
 
-def archive_files(spark: SparkSession, root: str, pattern: str = "*.gz") -> DataFrame:
-    """Log file frame of every file under ``root`` matching ``pattern``.
+def day_folders(start, end=None, account: str = "*", region: str = "*") -> list[str]:
+    """Path patterns of the delivery folders of an inclusive range of days, one for each month."""
+    lo, hi = date_bounds(start, end)
+    months: dict[str, list[str]] = {}
+    for k in range((hi - lo).days + 1):
+        day = lo + dt.timedelta(days=k)
+        months.setdefault(f"{day:%Y/%m}", []).append(f"{day:%d}")
+    return [f"AWSLogs/{account}/CloudTrail/{region}/{month}/{{{','.join(days)}}}" for month, days in months.items()]
+
+
+def archive_files(spark: SparkSession, root: str, pattern: str = "*.gz", start=None, end=None,
+                  account: str = "*", region: str = "*") -> DataFrame:
+    """Log file frame of the files under ``root`` matching ``pattern``.
+
+    With ``start``, only the folders of that range of delivery days are listed
+    (of one account or region, if given), however large the archive is; a
+    range without folders gives no rows.  Without it, everything under
+    ``root`` is.
 
     Keys are paths relative to ``root``, so a local copy and the bucket give
     the same keys.  ``binaryFile`` skips zero-byte files and names starting
     with ``_`` or ``.``; reconcile against a listing to see those.
     """
     root_uri = bucket_folder(root).rstrip("/") + "/"
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
-        .load(root_uri)
-    )
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+    if start is None:
+        if (account, region) != ("*", "*"):
+            raise ValueError("an account or region needs a range of days")
+        files = reader.load(root_uri)
+    else:
+        folders = [root_uri + folder for folder in day_folders(start, end, account, region)]
+        found = [folder for folder in folders if matches_path(spark, folder)]
+        files = reader.load(found) if found else spark.createDataFrame([], BINARY_FILES)
     # Paths come back as file:/... or scheme://...; keep the part below root.
     rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(_strip_scheme(root_uri)), "")
     return files.select(
@@ -71,13 +93,14 @@ def archive_files(spark: SparkSession, root: str, pattern: str = "*.gz") -> Data
     )
 
 
-def list_archive(spark: SparkSession, root: str, pattern: str = "*.gz") -> DataFrame:
-    """Listing of an archive folder: ``key, size, etag, last_modified``.
+def list_archive(spark: SparkSession, root: str, pattern: str = "*.gz", start=None, end=None,
+                 account: str = "*", region: str = "*") -> DataFrame:
+    """Listing of an archive folder, or of a range of its days: ``key, size, etag, last_modified``.
 
     Only the file index is read (``content`` is pruned away), so this lists
     without fetching bytes.  ``etag`` is NULL: file systems have none.
     """
-    files = archive_files(spark, root, pattern)
+    files = archive_files(spark, root, pattern, start, end, account, region)
     return files.select("key", "size", F.lit(None).cast("string").alias("etag"), "last_modified")
 
 
