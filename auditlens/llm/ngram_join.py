@@ -7,6 +7,10 @@ candidate groups.  Inside each group every pair is verified on the full
 n-gram sets, in blocks of bounded size, and only sums leave a task: how many
 links each document has, and which linked cluster it belongs to.  No pair is
 ever a row, so large groups of copies stay cheap to move.
+
+A large group may be a chain, in which few documents ever met.  Where that is
+less work, only documents that met are compared: each band's meetings are a group
+of their own, and a pair counts in the first band that it met in.
 """
 
 from __future__ import annotations
@@ -155,17 +159,33 @@ def _clusters(linked: np.ndarray, keys: np.ndarray) -> np.ndarray:
             return root
 
 
+def _met_before(left: np.ndarray, right: np.ndarray, band: int) -> np.ndarray:
+    """Which pairs of rows of band values agree in a band before this one."""
+    met = np.zeros((len(left), len(right)), bool)
+    for k in range(band):
+        met |= left[:, k, None] == right[None, :, k]
+    return met
+
+
 def verify_group(group: pd.DataFrame, n: int, similarity: float) -> pd.DataFrame:
     """Links and clusters among the members of one candidate group, or between two of its blocks."""
-    out = []
-    for (_, i, j), members in group.groupby(["component", "i", "j"], sort=False):
+    out = [pd.DataFrame({name: np.zeros(0, np.int64) for name in ("gram_set", "root", "links")})]
+    for (_, band, i, j), members in group.groupby(["component", "band", "i", "j"], sort=False):
         members = members.drop_duplicates("gram_set")
-        sets, keys = [gram_set(t, n) for t in members["text"]], members["gram_set"].to_numpy()
-        sizes, copies, block = np.array([len(s) for s in sets]), members["copies"].to_numpy(), members["block"].to_numpy()
+        keys, copies, block = (members[name].to_numpy() for name in ("gram_set", "copies", "block"))
         left = np.flatnonzero(block == i)
         right = left if i == j else np.flatnonzero(block == j)
+        known = np.zeros((len(left), len(right)), bool)
+        if band > 0:
+            values = np.stack(members["bands"].to_list())
+            known = _met_before(values[left], values[right], band)
+            if known.all():
+                continue
+        sets = [gram_set(t, n) for t in members["text"]]
+        sizes = np.array([len(s) for s in sets])
         shared = shared_grams([sets[k] for k in left], [sets[k] for k in right]).astype(np.float64)
         close = shared >= (similarity - 1e-12) * (sizes[left][:, None] + sizes[right][None, :] - shared)
+        close &= ~known
         linked = np.zeros((len(keys), len(keys)), bool)
         linked[np.ix_(left, right)] = close
         linked |= linked.T
@@ -182,6 +202,43 @@ def _candidate_groups(signed: DataFrame) -> DataFrame:
     return connected_components(edges).select(F.col("node").alias("gram_set"), "component")
 
 
+def _measured(members: DataFrame, *group: str) -> DataFrame:
+    """Per group, its n-grams and the number of blocks that its verification takes."""
+    blocks = F.ceil(F.greatest(F.sum("grams") / BLOCK_GRAMS, F.count(F.lit(1)) / BLOCK_DOCUMENTS)).cast("int")
+    return members.groupBy(*group).agg(blocks.alias("blocks"), F.sum("grams").alias("all_grams"), F.count(F.lit(1)).alias("members"))
+
+
+def groups_to_verify(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of all groups whose pairs are verified: columns of ``sets``, the group and its measures.
+
+    A group is named by ``component`` and ``band``.  Band -1 stands for a whole
+    candidate group.  A candidate group of several blocks is parted into the
+    meetings of its members in each band, if these have fewer n-grams to send to
+    their blocks in all; ``bands`` then tells which other bands a pair met in.
+    """
+    groups = cut_lineage(_candidate_groups(signed).join(sets, "gram_set"))
+    sizes = cut_lineage(_measured(groups, "component"))
+    whole = groups.join(sizes, "component").withColumns({"band": F.lit(-1), "bands": F.lit(None).cast("array<long>")})
+    large = sizes.where("blocks > 1")
+    if large.isEmpty():
+        return whole
+    bands = signed.groupBy("gram_set").agg(F.first("bands").alias("bands"))
+    members = groups.join(large.select("component"), "component").join(bands, "gram_set")
+    met = members.select("component", "gram_set", "grams", F.posexplode("bands").alias("band", "value"))
+    meetings = cut_lineage(_measured(met, "component", "band", "value").where("members > 1"))
+    parted = cut_lineage(
+        meetings.groupBy("component").agg(F.sum(F.col("all_grams") * F.col("blocks")).alias("work")).join(large, "component")
+        .where(F.col("work") < F.col("all_grams") * F.col("blocks")).select("component")
+    )
+    if parted.isEmpty():
+        return whole
+    by_band = (
+        members.join(parted, "component").select("*", F.posexplode("bands").alias("band", "value"))
+        .join(meetings, ["component", "band", "value"]).withColumn("component", F.col("value"))
+    )
+    return whole.join(parted, "component", "left_anti").unionByName(by_band.select(whole.columns))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", n: int = 5,
                     similarity: float = 0.8, recall: float = 0.9999) -> DataFrame:
     """One row per document: ``doc_id, text_key, class_id, class_size, links, kept``.
@@ -202,21 +259,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
         F.count(F.lit(1)).alias("copies"), F.first("grams").alias("grams"),
         F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_key")).alias("sample"),
     )
-    groups = cut_lineage(_candidate_groups(signed.where("gram_set IS NOT NULL")).join(sets, "gram_set"))
-    blocks = F.ceil(F.greatest(F.sum("grams") / BLOCK_GRAMS, F.count(F.lit(1)) / BLOCK_DOCUMENTS)).cast("int")
-    sizes = cut_lineage(groups.groupBy("component").agg(blocks.alias("blocks"), F.sum("grams").alias("all_grams")))
-    bundles = 1 + int((sizes.where("blocks = 1").agg(F.sum("all_grams")).first()[0] or 0) // BUNDLE_GRAMS)
+    groups = groups_to_verify(signed.where("gram_set IS NOT NULL"), sets)
+    bundles = 1 + int((groups.where("blocks = 1").agg(F.sum("grams")).first()[0] or 0) // BUNDLE_GRAMS)
 
     # Small groups share tasks; a large one is dealt to a task for each pair of its blocks.
     own = F.pmod(F.xxhash64("gram_set"), F.col("blocks")).cast("int")
-    dealt = groups.join(sizes, "component").withColumn("block", own).withColumn(
+    dealt = groups.withColumn("block", own).withColumn(
         "bundle", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(bundles))).otherwise(F.col("component"))
     )
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(whole_text(text)).alias("text_key"), whole_text(text).alias("text"))
     members = dealt.select("*", "sample.doc_id", "sample.text_key").join(
         texts, dealt["sample.doc_id"].eqNullSafe(texts["doc_id"]) & (dealt["sample.text_key"] == texts["text_key"])
     ).select(
-        "bundle", "component", "gram_set", "copies", "block", "blocks", "text",
+        "bundle", "component", "band", "bands", "gram_set", "copies", "block", "blocks", "text",
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
     ).withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
     verified = cut_lineage(

@@ -120,6 +120,26 @@ def test_large_groups_are_verified_in_blocks(documents, monkeypatch):
     assert {(r["class_id"], r["class_size"], r["links"]) for r in rows} == {(0, 40, 39)}
 
 
+def test_a_chain_costs_work_in_proportion_to_its_length(documents, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", 10)
+    work = []
+    groups_to_verify = ngram_join.groups_to_verify
+
+    def measured(*args):
+        groups = groups_to_verify(*args)
+        work.append(groups.agg(F.sum("blocks")).first()[0])
+        return groups
+
+    monkeypatch.setattr(ngram_join, "groups_to_verify", measured)
+    for length in (400, 800):
+        # Each text shares 81 of 99 runs of five words with the next one, and too few with others.
+        texts = [" ".join(f"w{n}" for n in range(9 * k, 9 * k + 94)) for k in range(length)]
+        rows = {row["doc_id"]: row for row in ngram_join.near_duplicates(documents(texts)).collect()}
+        assert {row["class_id"] for row in rows.values()} == {0}
+        assert [rows[k]["links"] for k in range(length)] == [1, *[2] * (length - 2), 1]
+    assert work[1] < 2.2 * work[0] and work[0] < 400 * 400 / 10
+
+
 def test_packing_is_an_exact_round_trip(real, texts):
     from tokenizers import Tokenizer
 
