@@ -23,7 +23,7 @@ def _in_range(start, end) -> Column:
     return F.coalesce(F.col("event_date").between(F.lit(lo), F.lit(hi)), F.lit(False))
 
 
-def _ranked(df: DataFrame, n: int, *order: Column) -> DataFrame:
+def ranked(df: DataFrame, n: int, *order: Column) -> DataFrame:
     """Top ``n`` rows by ``order`` with a 1-based ``rank`` column.
 
     The sort and limit run as one top-k operator; the rank window only sees
@@ -59,8 +59,8 @@ def top_services(ev: DataFrame, n: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("event_count"),
         F.count_distinct("eventName").alias("unique_events"),
     )
-    ranked = _ranked(grouped, n, F.col("event_count").desc(), F.col("eventSource").asc_nulls_last())
-    return ranked.select("rank", "eventSource", "event_count", "unique_events")
+    top = ranked(grouped, n, F.col("event_count").desc(), F.col("eventSource").asc_nulls_last())
+    return top.select("rank", "eventSource", "event_count", "unique_events")
 
 
 def hourly_timeline(ev: DataFrame) -> DataFrame:
@@ -87,14 +87,14 @@ def top_identities(ev: DataFrame, n: int = 10) -> DataFrame:
             F.count_distinct("eventName").alias("unique_actions"),
         )
     )
-    ranked = _ranked(
+    top = ranked(
         grouped,
         n,
         F.col("activity_count").desc(),
         F.col("user_type").asc_nulls_last(),
         F.col("user_name").asc_nulls_last(),
     )
-    return ranked.select("rank", "user_type", "user_name", "activity_count", "unique_actions")
+    return top.select("rank", "user_type", "user_name", "activity_count", "unique_actions")
 
 
 def _role_match(role_name: str) -> Column:
@@ -173,8 +173,8 @@ def top_actions(activity: DataFrame, n: int = 10) -> DataFrame:
         .groupBy("eventName")
         .agg(F.count(F.lit(1)).alias("event_count"))
     )
-    ranked = _ranked(counts, n, F.col("event_count").desc(), F.col("eventName").asc())
-    return ranked.select("rank", "eventName", "event_count")
+    top = ranked(counts, n, F.col("event_count").desc(), F.col("eventName").asc())
+    return top.select("rank", "eventName", "event_count")
 
 
 def source_ip_breakdown(activity: DataFrame) -> DataFrame:

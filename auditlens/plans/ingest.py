@@ -83,7 +83,7 @@ def _days(rows: DataFrame, column: str = "event_date") -> set:
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
-def _in_days(days: set, column: str = "event_date") -> Column:
+def in_days(days: set, column: str = "event_date") -> Column:
     # A static filter, so that only these partitions are read; None is the partition of undated rows.
     dated = F.col(column).isin([day for day in days if day is not None])
     return dated | F.col(column).isNull() if None in days else dated
@@ -116,14 +116,14 @@ def merge_by_source_file(new_events: DataFrame, handled_keys: DataFrame, dest: s
         if not path_exists(spark, f"{index}/_SUCCESS"):
             _record_files(read_events(spark, dest), index, mode="overwrite")
         own_days = _days(handled.select(log_key_parts(F.col("source_file"))[2].alias("day")), "day")
-        known = spark.read.schema(INDEX_SCHEMA).parquet(index).where(_in_days(own_days, "folder_day"))
+        known = spark.read.schema(INDEX_SCHEMA).parquet(index).where(in_days(own_days, "folder_day"))
         old_days = _days(known.join(handled, "source_file", "left_semi"))
         _record_files(new_events, index)
     if not old_days:
         _write_events(new_events, dest, mode="append")
         return
     days = old_days | _days(new_events)
-    kept = read_events(spark, dest).where(_in_days(days)).join(handled, "source_file", "left_anti")
+    kept = read_events(spark, dest).where(in_days(days)).join(handled, "source_file", "left_anti")
     staging = scratch_path(spark, "ingest-stage")
     _write_events(kept.unionByName(new_events.select(*EVENT_COLUMNS)), staging, mode="overwrite")
     _record_swap(spark, staging, days, dest)
@@ -192,7 +192,7 @@ def merge_status(status: DataFrame, status_path: str) -> None:
     spark = status.sparkSession
     new = status.withColumn("run_time", F.current_timestamp())
     if path_exists(spark, status_path):
-        old = spark.read.schema(new.schema).parquet(status_path).where(_in_days(_days(status, "folder_day"), "folder_day"))
+        old = spark.read.schema(new.schema).parquet(status_path).where(in_days(_days(status, "folder_day"), "folder_day"))
         new = old.select(new.columns).join(status.select("key"), "key", "left_anti").select(new.columns).unionByName(new)
     staging = scratch_path(spark, "status-stage")
     new.write.mode("overwrite").parquet(staging)

@@ -261,7 +261,7 @@ def test_merge_reads_only_the_touched_days(spark, scratch):
     files, listing = _landed(spark, [(_log_key("111111111111", "2026-03-01", "a"), _event_file([event]))])
     dest = os.path.join(scratch, "events")
     I.ingest_archive(listing, files, dest, "2026-03-01")
-    plan = I.read_events(spark, dest).where(I._in_days({dt.date(2026, 3, 2), None}))
+    plan = I.read_events(spark, dest).where(I.in_days({dt.date(2026, 3, 2), None}))
     filters = plan._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1]
     assert "event_date" in filters.split("]")[0]
 
