@@ -1,6 +1,8 @@
-"""Daily summaries: what happened on each day, in far fewer rows than events.
+"""Daily summaries: each day's distinct calls, users and addresses, with counts.
 
-A summary keeps the distinct values themselves, so summaries of any days can be
+A summary grows with what is distinct in a day, not with how often it happens,
+so it is much smaller than the events of a busy day, but not of a quiet one.
+It keeps the distinct values themselves, so summaries of any days can be
 put together and still give exact distinct counts.  The functions below answer
 from summaries what their namesakes in ``analyses`` and ``investigations``
 answer from events.
