@@ -125,3 +125,17 @@ def test_a_trigger_writes_only_the_totals_it_changes(spark, scratch):
     assert [tuple(r) for r in written] == [("a", 1), ("b", 1), ("b", 2)]
     totals = S.service_usage_from_state(spark, usage).select("eventSource", "event_count").collect()
     assert sorted(tuple(r) for r in totals) == [("a", 1), ("b", 2)]
+
+
+def test_a_stream_has_no_more_state_partitions_than_the_cluster_runs_at_once(spark, scratch):
+    before = spark.conf.get(S.SHUFFLE_PARTITIONS)
+    spark.conf.set(S.SHUFFLE_PARTITIONS, "40")
+    try:
+        landing, checkpoint = os.path.join(scratch, "landing"), os.path.join(scratch, "cp")
+        stage(spark, landing, [0])
+        S.stream_service_usage(spark, landing, os.path.join(scratch, "usage"), checkpoint).awaitTermination()
+        assert spark.conf.get(S.SHUFFLE_PARTITIONS) == "40"
+    finally:
+        spark.conf.set(S.SHUFFLE_PARTITIONS, before)
+    partitions = [name for name in os.listdir(os.path.join(checkpoint, "state", "0")) if name.isdigit()]
+    assert 0 < len(partitions) <= spark.sparkContext.defaultParallelism
