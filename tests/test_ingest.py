@@ -341,3 +341,22 @@ def test_looking_for_a_key_or_an_address_skips_files(spark, scratch, small):
             assert _rows_scanned(query) < total / 10
     finally:
         spark.conf.unset(jobs.EVENTS_TABLE_SETTING)
+
+
+def test_decoded_records_stay_in_place_when_rejected_files_are_dropped(spark, scratch, monkeypatch):
+    plans = []
+    monkeypatch.setattr(I, "merge_by_source_file", lambda rows, *_: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        I.ingest_archive(*tables(spark), os.path.join(scratch, "events"), START, END)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
+def test_copies_are_reduced_without_the_fields_of_their_records(spark):
+    _, files = tables(spark)
+    plan = I.deduplicate_events(I.events_of_valid_files(files))._jdf.queryExecution().executedPlan().toString()
+    reduced = [line for line in plan.splitlines() if "min_by(" in line]
+    assert reduced and not any("userAgent" in line for line in reduced)
