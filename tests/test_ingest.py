@@ -360,3 +360,18 @@ def test_copies_are_reduced_without_the_fields_of_their_records(spark):
     plan = I.deduplicate_events(I.events_of_valid_files(files))._jdf.queryExecution().executedPlan().toString()
     reduced = [line for line in plan.splitlines() if "min_by(" in line]
     assert reduced and not any("userAgent" in line for line in reduced)
+
+
+def test_a_resumed_ingest_rewrites_only_days_that_differ(spark, scratch):
+    objects, files = tables(spark)
+    dest = os.path.join(scratch, "events")
+    I.ingest_archive(objects, files, dest, START, MIDDLE)
+    want = table_keys(spark, dest)
+    clean = set(glob.glob(f"{dest}/event_date=*/part-*"))
+    # One event is in the table twice, as a stopped run may leave it.
+    again = spark.read.parquet(dest).select(*EVENT_COLUMNS).where("event_date = '2026-03-05'").limit(1)
+    again.write.mode("append").partitionBy("event_date").parquet(dest)
+    I.resume_ingest(objects, files, dest, START, MIDDLE)
+    assert table_keys(spark, dest) == want
+    rewritten = {os.path.basename(os.path.dirname(path)) for path in clean if not os.path.exists(path)}
+    assert rewritten == {"event_date=2026-03-05"}
