@@ -37,25 +37,24 @@ def duplicate_event_ids(records: DataFrame) -> DataFrame:
     the key order or spacing: copies are compared through their canonical
     variant form (keys sorted at every level, numbers normalised).
     """
-    grouped = (
-        records.where(F.col("eventID").isNotNull())
-        .groupBy("eventID")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("source_file").alias("files"),
-            # Canonical text compared through a 64-bit hash plus length, so
-            # the shuffle carries two numbers per copy instead of the record.
-            (F.min(_fingerprint()) == F.max(_fingerprint())).alias("identical"),
-        )
+    # Canonical text is compared through a 64-bit hash plus length, taken before
+    # the grouping: a task groups a few numbers per copy, never whole records.
+    canonical = records.where(F.col("eventID").isNotNull()).select(
+        "eventID", "source_file", F.to_json(F.try_parse_json("record")).alias("canonical")
+    )
+    copies = canonical.select(
+        "eventID", "source_file", F.xxhash64("canonical").alias("hash"), F.length("canonical").alias("chars")
+    )
+    grouped = copies.groupBy("eventID").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("source_file").alias("files"),
+        (
+            F.min("hash").eqNullSafe(F.max("hash")) & F.min("chars").eqNullSafe(F.max("chars"))
+        ).alias("identical"),
     )
     return grouped.where(F.col("copies") > 1)
 
 
-def _fingerprint():
-    canonical = F.to_json(F.try_parse_json("record"))
-    return F.struct(F.xxhash64(canonical).alias("h"), F.length(canonical).alias("n"))
-
-
 def security_digest_daily(ev: DataFrame) -> DataFrame:
     """Per event day, how many events each row-level investigation selects."""
     digest = ev.where(F.col("event_ts").isNotNull()).groupBy("event_date").agg(
